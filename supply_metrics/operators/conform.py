@@ -108,23 +108,34 @@ def valid_quantity() -> F.Column:
 def matched_lines(order_lines: DataFrame, shipments: DataFrame,
                   order_batch_links: DataFrame) -> DataFrame:
     """Surviving lines matched 1:1 to their surviving shipment and batch link."""
-    orders = order_survivors(order_lines).drop(EXTRACTED_AT)
-    ships = shipment_survivors(shipments).drop(EXTRACTED_AT)
-    links = link_survivors(order_batch_links).drop(EXTRACTED_AT)
-    return orders.join(ships, "order_id").join(links, "order_id")
+    return match_survivors(order_survivors(order_lines), shipment_survivors(shipments),
+                           link_survivors(order_batch_links))
+
+
+def match_survivors(orders: DataFrame, ships: DataFrame, links: DataFrame) -> DataFrame:
+    """Join already-deduplicated orders, shipments and links on order_id."""
+    return (orders.drop(EXTRACTED_AT).join(ships.drop(EXTRACTED_AT), "order_id")
+            .join(links.drop(EXTRACTED_AT), "order_id"))
 
 
 def conformed_lines(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                     customers: DataFrame, batches: DataFrame, plants: DataFrame,
                     products: DataFrame, month_days: int = MONTH_DAYS,
                     with_business_unit: bool = False) -> DataFrame:
-    """Valid conformed lines; optionally with the customer's business unit attached.
+    """Valid conformed lines; optionally with the customer's business unit attached."""
+    return validate_lines(matched_lines(order_lines, shipments, order_batch_links), customers,
+                          batches, plants, products, month_days, with_business_unit)
+
+
+def validate_lines(lines: DataFrame, customers: DataFrame, batches: DataFrame,
+                   plants: DataFrame, products: DataFrame, month_days: int = MONTH_DAYS,
+                   with_business_unit: bool = False) -> DataFrame:
+    """Keep matched lines that pass every integrity and quantity check.
 
     The customer check is an inner join on the unique customer key, which both
     drops unknown customers and, when asked, attaches the business unit in the
     same join instead of a second lookup.
     """
-    lines = matched_lines(order_lines, shipments, order_batch_links)
     cust_cols = ["customer_id", "business_unit"] if with_business_unit else ["customer_id"]
     lines = lines.join(customers.select(*cust_cols), "customer_id", "inner")
     lines = lines.join(batches.select("batch_id"), "batch_id", "left_semi")

@@ -191,17 +191,7 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
 def _merge_fact(spark: SparkSession, silver_dir: str, name: str, schema, key: str,
                 touched: DataFrame, fresh: DataFrame) -> None:
     """Replace the stored rows of touched keys by their fresh rows, month by month."""
-    stored = storage.read_stored(spark, silver_dir, name, schema)
-    fresh = fresh.select(*schema.fieldNames()).checkpoint()
-    old_months = stored.join(touched, key, "left_semi").select(MONTH)
-    months = [r[MONTH] for r in old_months.unionByName(fresh.select(MONTH)).distinct().collect()]
-    if not months:
-        return
-    kept = stored.where(F.col(MONTH).isin(months)).join(touched, key, "left_anti")
-    content = kept.unionByName(fresh).checkpoint()
-    present = [r[MONTH] for r in content.select(MONTH).distinct().collect()]
-    storage.overwrite_months(content, silver_dir, name, months, present)
-
+    storage.merge_by_key(spark, silver_dir, name, schema, key, MONTH, touched, fresh)
 
 GOLD_FULL_REBUILD_SQL = CONFORMED_STAR_CTES + """
 SELECT 'order_line' AS fact, month_index, CAST(count(*) AS BIGINT) AS n_rows

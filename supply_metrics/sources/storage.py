@@ -57,27 +57,60 @@ def write_fact(df: DataFrame, layer_dir: str, name: str) -> str:
     return write_table(df, layer_dir, name, MONTH, rebalance=True)
 
 
-def overwrite_months(df: DataFrame, layer_dir: str, name: str, months: Iterable[int],
-                     present: Iterable[int] | None = None) -> None:
-    """Replace the given months of a month-partitioned fact, leaving all other months' files alone.
-
-    ``df`` must hold only rows of those months. Months with rows are replaced
-    by one dynamic-overwrite write; months without rows are emptied by
-    overwriting their folder with an empty result. ``present`` (the months
-    ``df`` has rows for) may be given when the caller knows it cheaply, e.g.
-    from the partition values of the input; otherwise it is computed.
+def overwrite_partitions(df: DataFrame, layer_dir: str, name: str, column: str,
+                         values: Iterable, present: Iterable | None = None) -> None:
+    """Replace the given partitions of a table, leaving every other partition's files alone.
+
+    ``df`` must hold only rows of those partition values. Partitions with rows
+    are replaced by one dynamic-overwrite write; partitions without rows are
+    emptied by overwriting their folder with an empty result. ``present`` (the
+    values ``df`` has rows for) may be given when the caller knows it cheaply,
+    e.g. from the partition values of the input; otherwise it is computed.
     """
-    months = sorted(set(int(m) for m in months))
+    values = sorted(set(values))
     path = table_dir(layer_dir, name)
-    (df.hint("rebalance", MONTH).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+    (df.hint("rebalance", column).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
     if present is None:
-        present = [r[MONTH] for r in df.select(MONTH).distinct().collect()]
+        present = [r[column] for r in df.select(column).distinct().collect()]
     present = set(present)
-    empty = df.limit(0).drop(MONTH)
-    for m in months:
-        if m not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={m}")
+    empty = df.limit(0).drop(column)
+    for v in values:
+        if v not in present:
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={v}")
+
+
+def overwrite_months(df: DataFrame, layer_dir: str, name: str, months: Iterable[int],
+                     present: Iterable[int] | None = None) -> None:
+    """Replace the given months of a month-partitioned fact; other months keep their files."""
+    overwrite_partitions(df, layer_dir, name, MONTH, [int(m) for m in months], present)
+
+
+def merge_by_key(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType, key: str,
+                 partition: str, touched: DataFrame, fresh: DataFrame) -> None:
+    """Replace the stored rows of touched keys by their fresh rows (absent = deleted).
+
+    Only partitions that held a touched key, or receive a fresh row, are
+    rewritten. The inputs and the new partition contents are checkpointed to
+    the shared folder first, because the table being rewritten is also read.
+    Applying the same merge twice gives the same table.
+    """
+    stored = read_stored(spark, layer_dir, name, schema)
+    fresh = fresh.select(*schema.fieldNames()).checkpoint()
+    old = stored.join(touched, key, "left_semi").select(partition)
+    values = [r[partition] for r in old.unionByName(fresh.select(partition)).distinct().collect()]
+    if not values:
+        return
+    kept = stored.where(F.col(partition).isin(values)).join(touched, key, "left_anti")
+    content = kept.unionByName(fresh).checkpoint()
+    present = [r[partition] for r in content.select(partition).distinct().collect()]
+    overwrite_partitions(content, layer_dir, name, partition, values, present)
+
+
+def create_empty(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType,
+                 partition_by: str | None = None) -> str:
+    """Create a table with no rows (so it can be read and merged into before any data arrives)."""
+    return write_table(spark.createDataFrame([], schema), layer_dir, name, partition_by)
 
 
 def month_counts(fact: DataFrame, label: str) -> DataFrame:

@@ -72,6 +72,8 @@ def _norm(v):
         return None
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert(None) if v.tzinfo is not None else v).to_pydatetime()
     try:
         if pd.isna(v):
             return None
