@@ -34,11 +34,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str, run_id: str) -> dict[str, str]:
     """Land the five extracts as they are, plus the run id, replacing the previous landing."""
-    paths = {}
-    for name, schema in schemas.EXTRACTS.items():
+    def land(name, schema):
         df = read_table(spark, raw_dir, name, schema).withColumn(RUN_ID, F.lit(run_id))
-        paths[name] = storage.write_table(df, bronze_dir, name, BRONZE_PARTITIONS.get(name))
-    return paths
+        return lambda: storage.write_table(df, bronze_dir, name, BRONZE_PARTITIONS.get(name))
+
+    return storage.run_concurrently({n: land(n, s) for n, s in schemas.EXTRACTS.items()})
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str, with_run_id: bool = False) -> dict[str, DataFrame]:
@@ -90,20 +90,30 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     stored table, so the batch dedupe runs once.
     """
     b = extracts
-    customers = conform.dim_customer(b["customer_accounts"])
-    storage.write_table(plants.select(*schemas.PLANTS.fieldNames()), silver_dir, "dim_plant")
-    storage.write_table(products.select(*schemas.PRODUCTS.fieldNames()), silver_dir, "dim_product")
-    storage.write_table(customers, silver_dir, "dim_customer")
+    storage.run_concurrently({
+        "dim_plant": lambda: storage.write_table(
+            plants.select(*schemas.PLANTS.fieldNames()), silver_dir, "dim_plant"),
+        "dim_product": lambda: storage.write_table(
+            products.select(*schemas.PRODUCTS.fieldNames()), silver_dir, "dim_product"),
+        "dim_customer": lambda: storage.write_table(
+            conform.dim_customer(b["customer_accounts"]), silver_dir, "dim_customer"),
+        "dim_date": lambda: storage.write_table(
+            conform.dim_date(spark, months, month_days), silver_dir, "dim_date"),
+        "fact_batch_silver": lambda: storage.write_fact(
+            conform.silver_batch(b["batch_records"], plants, products, month_days),
+            silver_dir, "fact_batch_silver"),
+    })
     stored_customers = storage.read_stored(spark, silver_dir, "dim_customer", schemas.DIM_CUSTOMER)
-    storage.write_table(conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit")
-    storage.write_table(conform.dim_date(spark, months, month_days), silver_dir, "dim_date")
-    storage.write_fact(conform.silver_batch(b["batch_records"], plants, products, month_days),
-                       silver_dir, "fact_batch_silver")
     stored_batches = storage.read_stored(spark, silver_dir, "fact_batch_silver",
                                          schemas.FACT_BATCH_SILVER)
     lines = conform.silver_order_line(b["order_lines"], b["shipments"], b["order_batch_links"],
                                       stored_customers, stored_batches, plants, products, month_days)
-    storage.write_fact(lines, silver_dir, "fact_order_line_silver")
+    storage.run_concurrently({
+        "dim_business_unit": lambda: storage.write_table(
+            conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit"),
+        "fact_order_line_silver": lambda: storage.write_fact(
+            lines, silver_dir, "fact_order_line_silver"),
+    })
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
@@ -137,10 +147,13 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
     s = read_silver(spark, silver_dir)
     lines, batches = gold_facts(s["fact_order_line_silver"], s["fact_batch_silver"],
                                 s["dim_customer"])
-    storage.write_fact(lines, gold_dir, "fact_order_line_gold")
-    storage.write_fact(batches, gold_dir, "fact_batch_gold")
+    jobs = {
+        "fact_order_line_gold": lambda: storage.write_fact(lines, gold_dir, "fact_order_line_gold"),
+        "fact_batch_gold": lambda: storage.write_fact(batches, gold_dir, "fact_batch_gold"),
+    }
     for name in schemas.DIMENSIONS:
-        storage.write_table(s[name], gold_dir, name)
+        jobs[name] = lambda name=name: storage.write_table(s[name], gold_dir, name)
+    storage.run_concurrently(jobs)
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:

@@ -35,8 +35,10 @@ def full_rebuild(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
     s = pipeline.read_silver(spark, silver_dir)
     lines, batches = pipeline.gold_facts(s["fact_order_line_silver"], s["fact_batch_silver"],
                                          s["dim_customer"])
-    storage.write_fact(lines, gold_dir, FACTS["order_line"])
-    storage.write_fact(batches, gold_dir, FACTS["batch"])
+    storage.run_concurrently({
+        "order_line": lambda: storage.write_fact(lines, gold_dir, FACTS["order_line"]),
+        "batch": lambda: storage.write_fact(batches, gold_dir, FACTS["batch"]),
+    })
 
 
 def latest_silver_month(spark: SparkSession, silver_dir: str) -> int | None:
@@ -65,9 +67,16 @@ def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
     lines, batches = pipeline.gold_facts(silver_lines, silver_batches, s["dim_customer"])
     # Gold rows are 1:1 with silver rows, so a month has gold rows exactly when
     # its silver partition has rows.
-    for fact, silver, gold in (("order_line", silver_lines, lines), ("batch", silver_batches, batches)):
-        present = [r[MONTH] for r in silver.select(MONTH).distinct().collect()]
-        storage.overwrite_months(gold, gold_dir, FACTS[fact], months, present)
+    def replace(fact, silver, gold):
+        def job():
+            present = [r[MONTH] for r in silver.select(MONTH).distinct().collect()]
+            storage.overwrite_months(gold, gold_dir, FACTS[fact], months, present)
+        return job
+
+    storage.run_concurrently({
+        "order_line": replace("order_line", silver_lines, lines),
+        "batch": replace("batch", silver_batches, batches),
+    })
     return months
 
 

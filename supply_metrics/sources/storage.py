@@ -20,7 +20,8 @@ gives the same stored tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,3 +132,19 @@ def month_digest(fact: DataFrame) -> DataFrame:
     h2 = F.hash(*cols).cast("decimal(38,0)")
     return fact.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h1"),
                                    F.sum(h2).alias("h2"))
+
+
+def run_concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent write jobs at the same time and return their results by name.
+
+    Spark schedules jobs submitted from separate threads side by side, so
+    small tables (dimensions, copies) do not wait for the large ones and
+    a job with few tasks does not leave the rest of the cluster idle. The
+    first failure is raised after every job has finished.
+    """
+    if len(jobs) <= 1:
+        return {n: fn() for n, fn in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {n: pool.submit(fn) for n, fn in jobs.items()}
+        wait(list(futures.values()))
+        return {n: f.result() for n, f in futures.items()}
