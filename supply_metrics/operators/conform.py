@@ -23,10 +23,13 @@ side: broadcast while it is under the broadcast threshold, a shuffled join
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supply_metrics.functions.columns import MONTH_DAYS, month_of, with_nan_as_null
+from supply_metrics.operators.skew import salted_join
 from supply_metrics.operators.survivor import EXTRACTED_AT, survivors
 
 BATCH_DAY_COLUMNS = ["batch_mfg_end_day", "batch_release_day"]
@@ -121,24 +124,30 @@ def match_survivors(orders: DataFrame, ships: DataFrame, links: DataFrame) -> Da
 def conformed_lines(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                     customers: DataFrame, batches: DataFrame, plants: DataFrame,
                     products: DataFrame, month_days: int = MONTH_DAYS,
-                    with_business_unit: bool = False) -> DataFrame:
+                    with_business_unit: bool = False, hot_customers: Sequence = (),
+                    hot_batches: Sequence = ()) -> DataFrame:
     """Valid conformed lines; optionally with the customer's business unit attached."""
     return validate_lines(matched_lines(order_lines, shipments, order_batch_links), customers,
-                          batches, plants, products, month_days, with_business_unit)
+                          batches, plants, products, month_days, with_business_unit,
+                          hot_customers, hot_batches)
 
 
 def validate_lines(lines: DataFrame, customers: DataFrame, batches: DataFrame,
                    plants: DataFrame, products: DataFrame, month_days: int = MONTH_DAYS,
-                   with_business_unit: bool = False) -> DataFrame:
+                   with_business_unit: bool = False, hot_customers: Sequence = (),
+                   hot_batches: Sequence = ()) -> DataFrame:
     """Keep matched lines that pass every integrity and quantity check.
 
     The customer check is an inner join on the unique customer key, which both
     drops unknown customers and, when asked, attaches the business unit in the
-    same join instead of a second lookup.
+    same join instead of a second lookup. Customers and batches that hold a
+    large share of the lines (``hot_*``, see :mod:`skew`) are salted.
     """
     cust_cols = ["customer_id", "business_unit"] if with_business_unit else ["customer_id"]
-    lines = lines.join(customers.select(*cust_cols), "customer_id", "inner")
-    lines = lines.join(batches.select("batch_id"), "batch_id", "left_semi")
+    lines = salted_join(lines, customers.select(*cust_cols), "customer_id", "inner",
+                        hot_customers, "order_id")
+    lines = salted_join(lines, batches.select("batch_id"), "batch_id", "left_semi",
+                        hot_batches, "order_id")
     lines = known(known(lines, plants, "plant_id"), products, "product_id")
     lines = lines.where(valid_quantity())
     extra = ["business_unit"] if with_business_unit else []
@@ -149,7 +158,9 @@ def validate_lines(lines: DataFrame, customers: DataFrame, batches: DataFrame,
 
 def silver_order_line(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                       customers: DataFrame, batches: DataFrame, plants: DataFrame,
-                      products: DataFrame, month_days: int = MONTH_DAYS) -> DataFrame:
+                      products: DataFrame, month_days: int = MONTH_DAYS,
+                      hot_customers: Sequence = (), hot_batches: Sequence = ()) -> DataFrame:
     """Conformed order-line fact, one row per kept order id."""
     return conformed_lines(order_lines, shipments, order_batch_links, customers, batches,
-                           plants, products, month_days)
+                           plants, products, month_days, hot_customers=hot_customers,
+                           hot_batches=hot_batches)

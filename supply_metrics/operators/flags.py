@@ -7,9 +7,13 @@ shipped quantity reaches the ordered one and is never a backorder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supply_metrics.operators.skew import salted_join
+
 LINE_FLAGS = ["shipped", "on_time_delivery", "in_full_delivery", "otif", "backorder"]
 
 
@@ -31,10 +35,11 @@ def flag_lines(lines_with_unit: DataFrame) -> DataFrame:
     return lines_with_unit.select("*", *[c.alias(n) for n, c in flags.items()])
 
 
-def gold_order_line(silver_lines: DataFrame, customers: DataFrame) -> DataFrame:
+def gold_order_line(silver_lines: DataFrame, customers: DataFrame,
+                    hot_customers: Sequence = ()) -> DataFrame:
     """Silver lines plus the customer's business unit (may be NULL) and the flags."""
-    enriched = silver_lines.join(customers.select("customer_id", "business_unit"),
-                                 "customer_id", "left")
+    enriched = salted_join(silver_lines, customers.select("customer_id", "business_unit"),
+                           "customer_id", "left", hot_customers, "order_id")
     return flag_lines(enriched.select(*silver_lines.columns, "business_unit"))
 
 

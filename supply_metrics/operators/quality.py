@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from supply_metrics.functions.columns import month_of, with_nan_as_null
 from supply_metrics.functions.measures import MEASURES
 from supply_metrics.operators import conform
+from supply_metrics.operators.skew import salted_join
 from supply_metrics.operators.survivor import EXTRACTED_AT, is_survivor
 
 ACCOUNTING_REASONS = ["duplicate", "no_shipment", "no_link", "customer", "batch", "domain",
@@ -41,17 +42,20 @@ def _with_all(names: Sequence[str], counts: DataFrame, name_col: str, value_col:
 
 def row_accounting(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                    customers: DataFrame, batches: DataFrame, plants: DataFrame,
-                   products: DataFrame) -> DataFrame:
+                   products: DataFrame, hot_customers: Sequence = (),
+                   hot_batches: Sequence = ()) -> DataFrame:
     """Give every raw order-line row its first failing reason, or 'kept', and count them."""
     rows = is_survivor(with_nan_as_null(order_lines, conform.ORDER_DAY_COLUMNS), "order_id")
     ships = conform.shipment_survivors(shipments).select("order_id", "qty_shipped",
                                                          F.lit(True).alias("_has_ship"))
     links = conform.link_survivors(order_batch_links).select("order_id", "batch_id",
                                                              F.lit(True).alias("_has_link"))
-    x = (rows.join(ships, "order_id", "left").join(links, "order_id", "left")
-         .join(_marker(customers, "customer_id", "customer_id", "_cust"), "customer_id", "left")
-         .join(_marker(batches, "batch_id", "batch_id", "_batch"), "batch_id", "left")
-         .join(_marker(plants, "plant_id", "plant_id", "_plant"), "plant_id", "left")
+    x = rows.join(ships, "order_id", "left").join(links, "order_id", "left")
+    x = salted_join(x, _marker(customers, "customer_id", "customer_id", "_cust"), "customer_id",
+                    "left", hot_customers, "order_id")
+    x = salted_join(x, _marker(batches, "batch_id", "batch_id", "_batch"), "batch_id", "left",
+                    hot_batches, "order_id")
+    x = (x.join(_marker(plants, "plant_id", "plant_id", "_plant"), "plant_id", "left")
          .join(_marker(products, "product_id", "product_id", "_product"), "product_id", "left"))
     reason = (F.when(~F.col("is_survivor"), "duplicate")
               .when(F.col("_has_ship").isNull(), "no_shipment")
@@ -180,12 +184,13 @@ def duplicate_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
         F.count_if(F.col("versions") >= 2).alias("n_conflicting_keys"))
 
 
-def line_batch_mismatch(lines: DataFrame, batches: DataFrame) -> DataFrame:
+def line_batch_mismatch(lines: DataFrame, batches: DataFrame, hot_batches: Sequence = ()) -> DataFrame:
     """Conformed lines whose plant or product differs from their batch's."""
     b = batches.select("batch_id", F.col("plant_id").alias("batch_plant_id"),
                        F.col("product_id").alias("batch_product_id"))
     j = lines.select("order_id", "batch_id", F.col("plant_id").alias("line_plant_id"),
-                     F.col("product_id").alias("line_product_id")).join(b, "batch_id")
+                     F.col("product_id").alias("line_product_id"))
+    j = salted_join(j, b, "batch_id", "inner", hot_batches, "order_id")
     differs = (~F.col("line_plant_id").eqNullSafe(F.col("batch_plant_id"))
                | ~F.col("line_product_id").eqNullSafe(F.col("batch_product_id")))
     return j.where(differs).select("order_id", "batch_id", "line_plant_id", "batch_plant_id",

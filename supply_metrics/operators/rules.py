@@ -7,9 +7,13 @@ plants, products), which Spark broadcasts on their measured size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supply_metrics.operators.skew import salted_join
+
 # QC outcome by number of deviations: none passes, one or two pass
 # conditionally, three or more fail.
 QC_PASS = "Pass"
@@ -78,7 +82,7 @@ def promise_check(lines: DataFrame, products: DataFrame, lead_times: DataFrame)
 
 
 def lane_check(lines: DataFrame, plants: DataFrame, customers: DataFrame,
-               lanes: DataFrame) -> DataFrame:
+               lanes: DataFrame, hot_customers: Sequence = ()) -> DataFrame:
     """Expected delivery day of shipped lines from the plant-to-customer lane transit time.
 
     The customer's region is matched to the lanes' own spelling of the region,
@@ -93,8 +97,8 @@ def lane_check(lines: DataFrame, plants: DataFrame, customers: DataFrame,
     plant = plants.select("plant_id", F.col("region").alias("plant_region"))
     lane = (lanes.groupBy("plant_region", "customer_region")
             .agg(F.min("transit_days").alias("transit_days")))
-    x = (shipped.join(plant, "plant_id", "left").join(cust, "customer_id", "left")
-         .join(lane, ["plant_region", "customer_region"], "left"))
+    x = salted_join(shipped.join(plant, "plant_id", "left"), cust, "customer_id", "left",
+                    hot_customers, "order_id").join(lane, ["plant_region", "customer_region"], "left")
     expected = F.col("ship_date_day") + F.col("transit_days")
     return x.select(
         "order_id", "plant_region", "customer_region", "transit_days", "ship_date_day",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supply_metrics.functions.columns import MONTH_DAYS
 from supply_metrics.functions.measures import BATCH, ORDER_LINE
-from supply_metrics.operators import conform, flags
+from supply_metrics.operators import conform, flags, skew
 from supply_metrics.sources.extracts import Sources
 
 # attribute -> (dimension, key, column in the dimension)
@@ -69,12 +69,23 @@ class Star:
     def gold_batch(self) -> DataFrame:
         return flags.gold_batch(self.silver_batch)
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers holding a large share of the raw order lines (salted in joins)."""
+        return skew.hot_keys(self.sources.order_lines.select("customer_id"), "customer_id")
+
+    @cached_property
+    def hot_batches(self) -> list:
+        """Batches linked to a large share of the raw order lines (salted in joins)."""
+        return skew.hot_keys(self.sources.order_batch_links.select("batch_id"), "batch_id")
+
     @cached_property
     def _lines_with_unit(self) -> DataFrame:
         s = self.sources
         return conform.conformed_lines(
             s.order_lines, s.shipments, s.order_batch_links, self.dim_customer,
-            self.silver_batch, s.plants, s.products, self.month_days, with_business_unit=True)
+            self.silver_batch, s.plants, s.products, self.month_days, with_business_unit=True,
+            hot_customers=self.hot_customers, hot_batches=self.hot_batches)
 
     @cached_property
     def silver_order_line(self) -> DataFrame:
@@ -93,12 +104,13 @@ class Star:
 
 
 def attach(fact_df: DataFrame, fact: str, attributes: list[str],
-           dimensions: dict[str, DataFrame]) -> DataFrame:
+           dimensions: dict[str, DataFrame], hot: dict[str, list] | None = None) -> DataFrame:
     """Add dimension attributes to fact rows by following star relationships.
 
     Attributes already on the fact (its own columns, e.g. ``plant_id`` or
     ``month_index``) are used as they are. Raises :class:`UnreachableAttribute`
-    for an attribute the fact cannot reach.
+    for an attribute the fact cannot reach. ``hot`` maps a join key to its hot
+    values, which are salted (the fact's first column, its key, seeds the salt).
     """
     wanted: dict[str, list[tuple[str, str]]] = {}
     for a in attributes:
@@ -111,8 +123,9 @@ def attach(fact_df: DataFrame, fact: str, attributes: list[str],
             raise UnreachableAttribute(f"{fact} fact has no relationship to {dim} ({a!r})")
         wanted.setdefault(dim, []).append((col, a))
     out = fact_df
+    salt_from = fact_df.columns[0]
     for dim, cols in wanted.items():
         key = ATTRIBUTES[cols[0][1]][1]
         lookup = dimensions[dim].select(key, *[dimensions[dim][c].alias(a) for c, a in cols])
-        out = out.join(lookup, key, "left")
+        out = skew.salted_join(out, lookup, key, "left", (hot or {}).get(key, ()), salt_from)
     return out

@@ -70,7 +70,8 @@ def kpi_lines_by_region_family(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delivery measures by customer region and product family via the star."""
     star = Star.read(spark, raw_dir)
     lines = attach(star.gold_order_line, ORDER_LINE, ["customer_region", "family"],
-                   {"customer": star.dim_customer, "product": star.sources.products})
+                   {"customer": star.dim_customer, "product": star.sources.products},
+                   hot={"customer_id": star.hot_customers})
     return measures_by(lines.withColumnRenamed("customer_region", "region"), ORDER_LINE,
                        ["region", "family"])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from supply_metrics import schemas
 from supply_metrics.functions.columns import MONTH_DAYS
-from supply_metrics.operators import conform, flags, quality
+from supply_metrics.operators import conform, flags, quality, skew
 from supply_metrics.plans.kpis import KPI_ALL_SQL, snapshot
 from supply_metrics.plans.star_sql import CONFORMED_STAR_CTES
 from supply_metrics.session import fresh_dir
@@ -106,8 +106,11 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     stored_customers = storage.read_stored(spark, silver_dir, "dim_customer", schemas.DIM_CUSTOMER)
     stored_batches = storage.read_stored(spark, silver_dir, "fact_batch_silver",
                                          schemas.FACT_BATCH_SILVER)
-    lines = conform.silver_order_line(b["order_lines"], b["shipments"], b["order_batch_links"],
-                                      stored_customers, stored_batches, plants, products, month_days)
+    lines = conform.silver_order_line(
+        b["order_lines"], b["shipments"], b["order_batch_links"], stored_customers,
+        stored_batches, plants, products, month_days,
+        hot_customers=skew.hot_keys(b["order_lines"].select("customer_id"), "customer_id"),
+        hot_batches=skew.hot_keys(b["order_batch_links"].select("batch_id"), "batch_id"))
     storage.run_concurrently({
         "dim_business_unit": lambda: storage.write_table(
             conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit"),
@@ -139,7 +142,9 @@ def silver_build(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def gold_facts(silver_lines: DataFrame, silver_batches: DataFrame,
                customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return flags.gold_order_line(silver_lines, customers), flags.gold_batch(silver_batches)
+    """Both gold facts from silver; customers holding many lines are salted in the lookup."""
+    hot = skew.hot_keys(silver_lines.select("customer_id"), "customer_id")
+    return flags.gold_order_line(silver_lines, customers, hot), flags.gold_batch(silver_batches)
 
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:

@@ -22,7 +22,8 @@ def dq_row_accounting(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star.read(spark, raw_dir)
     s = star.sources
     return quality.row_accounting(s.order_lines, s.shipments, s.order_batch_links,
-                                  star.dim_customer, star.silver_batch, s.plants, s.products)
+                                  star.dim_customer, star.silver_batch, s.plants, s.products,
+                                  star.hot_customers, star.hot_batches)
 
 
 def dq_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def dq_duplicate_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dq_line_batch_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Conformed lines whose plant or product differs from their batch's."""
     star = Star.read(spark, raw_dir)
-    return quality.line_batch_mismatch(star.silver_order_line, star.silver_batch)
+    return quality.line_batch_mismatch(star.silver_order_line, star.silver_batch,
+                                       star.hot_batches)
 
 
 def customer_unit_changes(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def measure_query(star: Star, measures: Sequence[str] | None = None, by: Sequenc
             if not _reaches(fact, a, df.columns):
                 raise UnreachableAttribute(f"{fact} measures cannot be grouped by {a!r}")
         applied = {a: v for a, v in filters.items() if _reaches(fact, a, df.columns)}
-        df = attach(df, fact, list(dict.fromkeys(by + list(applied))), dims)
+        df = attach(df, fact, list(dict.fromkeys(by + list(applied))), dims,
+                    hot={"customer_id": star.hot_customers})
         for a, v in applied.items():
             df = df.where(F.col(a).isNull() if v is None else F.col(a) == F.lit(v))
         prepared[fact] = df

@@ -30,7 +30,7 @@ def rule_lane_transit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Expected delivery day of shipped lines from lane transit times, against actual."""
     star = Star.read(spark, raw_dir)
     return rules.lane_check(star.gold_order_line, star.sources.plants, star.dim_customer,
-                            star.sources.lanes)
+                            star.sources.lanes, star.hot_customers)
 
 
 RULE_QC_OUTCOME_SQL = CONFORMED_STAR_CTES + """
