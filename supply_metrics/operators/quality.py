@@ -19,7 +19,7 @@ from supply_metrics.functions.columns import month_of, with_nan_as_null
 from supply_metrics.functions.measures import MEASURES
 from supply_metrics.operators import conform
 from supply_metrics.operators.skew import salted_join
-from supply_metrics.operators.survivor import EXTRACTED_AT, is_survivor
+from supply_metrics.operators.survivor import EXTRACTED_AT
 
 ACCOUNTING_REASONS = ["duplicate", "no_shipment", "no_link", "customer", "batch", "domain",
                       "quantity", "kept"]
@@ -44,8 +44,14 @@ def row_accounting(order_lines: DataFrame, shipments: DataFrame, order_batch_lin
                    customers: DataFrame, batches: DataFrame, plants: DataFrame,
                    products: DataFrame, hot_customers: Sequence = (),
                    hot_batches: Sequence = ()) -> DataFrame:
-    """Give every raw order-line row its first failing reason, or 'kept', and count them."""
-    rows = is_survivor(with_nan_as_null(order_lines, conform.ORDER_DAY_COLUMNS), "order_id")
+    """Give every raw order-line row its first failing reason, or 'kept', and count them.
+
+    Only the survivor of each order id is classified; every other raw row is a
+    duplicate, counted as raw rows minus survivors inside the same aggregate.
+    So no step ever needs all copies of one order id together: the dedupe
+    keeps one row per key in each map task before its shuffle.
+    """
+    rows = conform.order_survivors(order_lines).drop(EXTRACTED_AT)
     ships = conform.shipment_survivors(shipments).select("order_id", "qty_shipped",
                                                          F.lit(True).alias("_has_ship"))
     links = conform.link_survivors(order_batch_links).select("order_id", "batch_id",
@@ -57,15 +63,18 @@ def row_accounting(order_lines: DataFrame, shipments: DataFrame, order_batch_lin
                     hot_batches, "order_id")
     x = (x.join(_marker(plants, "plant_id", "plant_id", "_plant"), "plant_id", "left")
          .join(_marker(products, "product_id", "product_id", "_product"), "product_id", "left"))
-    reason = (F.when(~F.col("is_survivor"), "duplicate")
-              .when(F.col("_has_ship").isNull(), "no_shipment")
+    reason = (F.when(F.col("_has_ship").isNull(), "no_shipment")
               .when(F.col("_has_link").isNull(), "no_link")
               .when(F.col("_cust").isNull(), "customer")
               .when(F.col("_batch").isNull(), "batch")
               .when(F.col("_plant").isNull() | F.col("_product").isNull(), "domain")
               .when(~conform.valid_quantity(), "quantity")
               .otherwise("kept"))
-    counts = x.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
+    classified = x.select(reason.alias("reason"), F.lit(1).alias("n"))
+    survivors_out = x.select(F.lit("duplicate").alias("reason"), F.lit(-1).alias("n"))
+    raw_in = order_lines.select(F.lit("duplicate").alias("reason"), F.lit(1).alias("n"))
+    counts = (classified.unionByName(survivors_out).unionByName(raw_in)
+              .groupBy("reason").agg(F.sum("n").alias("n_rows")))
     return _with_all(ACCOUNTING_REASONS, counts, "reason", "n_rows")
 
 

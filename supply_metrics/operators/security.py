@@ -50,9 +50,20 @@ def user_units(access_grants: DataFrame, user: str) -> DataFrame:
             .select("business_unit").distinct())
 
 
+MAX_UNITS_PER_USER = 1000
+
+
 def lines_for_user(lines: DataFrame, access_grants: DataFrame, user: str) -> DataFrame:
-    """Lines whose unit is one of the user's; no grant means no rows, not an error."""
-    return lines.join(user_units(access_grants, user), "business_unit", "left_semi")
+    """Lines whose unit is one of the user's; no grant means no rows, not an error.
+
+    A business unit is a very coarse key (a handful of values, each holding a
+    large share of the lines), so the filter is not a join: the user's units,
+    checked to be few, come back to the driver and become an IN list.
+    """
+    units = [r[0] for r in user_units(access_grants, user).limit(MAX_UNITS_PER_USER + 1).collect()]
+    if len(units) > MAX_UNITS_PER_USER:
+        raise ValueError(f"user {user!r} holds more than {MAX_UNITS_PER_USER} business units")
+    return lines.where(F.col("business_unit").isin(units)) if units else lines.limit(0)
 
 
 def single_unit_roles(access_grants: DataFrame) -> DataFrame:

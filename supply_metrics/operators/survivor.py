@@ -35,9 +35,3 @@ def survivors(df: DataFrame, key: str | Sequence[str], latest: str = EXTRACTED_A
     return (df.withColumn("_survivor_rank", F.row_number().over(w))
               .filter(F.col("_survivor_rank") == 1)
               .drop("_survivor_rank"))
-
-
-def is_survivor(df: DataFrame, key: str, latest: str = EXTRACTED_AT) -> DataFrame:
-    """Every row with a boolean ``is_survivor`` column, for accounting of dropped copies."""
-    w = Window.partitionBy(key).orderBy(*survivor_order(df, [key], latest))
-    return df.withColumn("is_survivor", F.row_number().over(w) == 1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics import schemas
-from supply_metrics.operators import conform
+from supply_metrics.operators import conform, skew
 from supply_metrics.operators.quality import DEFAULT_CUTOFF
 from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.plans import pipeline
@@ -185,7 +185,10 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     late_ids = (_late(e["order_lines"], since).select("order_id")
                 .unionByName(_late(e["shipments"], since).select("order_id"))
                 .unionByName(_late(e["order_batch_links"], since).select("order_id")))
-    by_customer = e["order_lines"].join(late_customers, "customer_id", "left_semi").select("order_id")
+    hot = skew.hot_keys(e["order_lines"].select("customer_id"), "customer_id")
+    by_customer = skew.salted_join(e["order_lines"].select("order_id", "customer_id"),
+                                   late_customers, "customer_id", "left_semi", hot,
+                                   "order_id").select("order_id")
     by_batch = e["order_batch_links"].join(late_batches, "batch_id", "left_semi").select("order_id")
     touched = late_ids.unionByName(by_customer).unionByName(by_batch).distinct().checkpoint()
     batches = storage.read_stored(spark, silver_dir, "fact_batch_silver", schemas.FACT_BATCH_SILVER)
