@@ -19,8 +19,9 @@ def nan_as_null(column: str | Column) -> Column:
     Spark orders NaN above every number, so ``x <= NaN`` would be true; turning
     NaN into NULL first keeps comparisons and NULL-aware aggregates honest.
     """
-    c = F.col(column) if isinstance(column, str) else column
-    return F.nanvl(c, F.lit(None).cast("double"))
+    if isinstance(column, str):
+        return F.expr(f"nanvl(`{column}`, CAST(NULL AS DOUBLE))")
+    return F.nanvl(column, F.lit(None).cast("double"))
 
 
 def with_nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,8 +30,9 @@ def with_nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def month_of(day: str | Column, month_days: int = MONTH_DAYS) -> Column:
     """Month bucket of a day number: floor(day / month_days); negative before day 0."""
-    d = F.col(day) if isinstance(day, str) else day
-    return F.floor(d / F.lit(month_days)).cast("int")
+    if isinstance(day, str):
+        return F.expr(f"CAST(floor(`{day}` / {int(month_days)}) AS INT)")
+    return F.floor(day / F.lit(month_days)).cast("int")
 
 
 def pct(numerator: Column, denominator: Column) -> Column:

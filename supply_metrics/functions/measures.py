@@ -17,13 +17,12 @@ batches with at least one deviation, not deviations.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supply_metrics.functions.columns import pct
 
 ORDER_LINE = "order_line"
 BATCH = "batch"
@@ -31,32 +30,35 @@ BATCH = "batch"
 
 @dataclass(frozen=True)
 class Measure:
+    """A named aggregate over the in-scope rows of one fact.
+
+    ``sql`` is the aggregate as Spark SQL text with ``{scope}`` standing for
+    the boolean that selects the fact's rows.
+    """
+
     name: str
     fact: str
-    definition: Callable[[Column], Column]
+    sql: str
     description: str = ""
 
-    def column(self, scope: Column | None = None) -> Column:
-        s = F.lit(True) if scope is None else scope
-        return self.definition(s).alias(self.name)
+    def expression(self, scope: str = "true") -> str:
+        return self.sql.format(scope=scope)
 
+    def column(self, scope: str | None = None) -> Column:
+        return F.expr(self.expression(scope or "true")).alias(self.name)
 
-def _share(flag: str) -> Callable[[Column], Column]:
-    return lambda scope: pct(F.count_if(scope & F.col(flag)), F.count_if(scope))
 
-
-def _ratio_of_sums(numerator: str, denominator: str) -> Callable[[Column], Column]:
-    return lambda scope: pct(
-        F.sum(F.when(scope, F.col(numerator))), F.sum(F.when(scope, F.col(denominator)))
-    )
+def _share(flag: str) -> str:
+    return f"try_divide(100.0D * count_if(({{scope}}) AND {flag}), count_if({{scope}}))"
 
 
-def _mean(column: str) -> Callable[[Column], Column]:
-    return lambda scope: F.avg(F.when(scope, F.col(column)))
+def _ratio_of_sums(numerator: str, denominator: str) -> str:
+    return (f"try_divide(100.0D * sum(CASE WHEN {{scope}} THEN {numerator} END), "
+            f"sum(CASE WHEN {{scope}} THEN {denominator} END))")
 
 
-def _count() -> Callable[[Column], Column]:
-    return lambda scope: F.count_if(scope)
+def _mean(column: str) -> str:
+    return f"avg(CASE WHEN {{scope}} THEN {column} END)"
 
 
 MEASURES: dict[str, Measure] = {m.name: m for m in [
@@ -79,8 +81,8 @@ MEASURES: dict[str, Measure] = {m.name: m for m in [
 ]}
 
 COUNTS: dict[str, Measure] = {
-    ORDER_LINE: Measure("n_order_lines", ORDER_LINE, _count(), "Number of order lines"),
-    BATCH: Measure("n_batches", BATCH, _count(), "Number of batches"),
+    ORDER_LINE: Measure("n_order_lines", ORDER_LINE, "count_if({scope})", "Number of order lines"),
+    BATCH: Measure("n_batches", BATCH, "count_if({scope})", "Number of batches"),
 }
 
 LINE_MEASURES = [m for m in MEASURES if MEASURES[m].fact == ORDER_LINE]
@@ -96,7 +98,7 @@ INPUT_COLUMNS = {
 
 
 def measure_columns(fact: str, names: Sequence[str] | None = None,
-                    scope: Column | None = None, count_first: bool = False,
+                    scope: str | None = None, count_first: bool = False,
                     with_count: bool = True) -> list[Column]:
     """Aggregate columns of one fact's measures (all of them by default) and its count."""
     chosen = [n for n in (names or MEASURES) if MEASURES[n].fact == fact]
@@ -119,7 +121,7 @@ def measures_by(fact_df: DataFrame, fact: str, by: Iterable[str | Column] = (),
 
 def tag_fact(df: DataFrame, fact: str, keep: Iterable[str] = ()) -> DataFrame:
     """Project a fact onto the registry's inputs plus ``keep``, with a fact discriminator."""
-    return df.select(F.lit(fact).alias("fact"), *keep, *INPUT_COLUMNS[fact])
+    return df.selectExpr(f"'{fact}' AS fact", *[f"`{c}`" for c in keep], *INPUT_COLUMNS[fact])
 
 
 def both_facts(lines: DataFrame, batches: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -138,7 +140,7 @@ def both_facts(lines: DataFrame, batches: DataFrame, keep: Iterable[str] = ()) -
 def snapshot_columns(line_names: Sequence[str] | None = None,
                      batch_names: Sequence[str] | None = None) -> list[Column]:
     """Aggregates over :func:`both_facts`: line measures, line count, batch measures, batch count."""
-    is_line = F.col("fact") == F.lit(ORDER_LINE)
-    is_batch = F.col("fact") == F.lit(BATCH)
+    is_line = f"fact = '{ORDER_LINE}'"
+    is_batch = f"fact = '{BATCH}'"
     return [*measure_columns(ORDER_LINE, line_names or LINE_MEASURES, is_line),
             *measure_columns(BATCH, batch_names or BATCH_MEASURES, is_batch)]

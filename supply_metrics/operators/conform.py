@@ -92,20 +92,20 @@ def silver_batch(batch_records: DataFrame, plants: DataFrame, products: DataFram
     """Conformed batch fact: valid survivors with cycle times and start month."""
     b = known(known(batch_survivors(batch_records), plants, "plant_id"), products, "product_id")
     return b.select(
-        *[c for c in SILVER_BATCH_COLUMNS[:9]],
-        (F.col("batch_mfg_end_day") - F.col("batch_start_day")).alias("batch_mfg_cycle_days"),
-        (F.col("batch_release_day") - F.col("batch_mfg_end_day")).alias("batch_release_cycle_days"),
+        *SILVER_BATCH_COLUMNS[:9],
+        F.expr("batch_mfg_end_day - batch_start_day").alias("batch_mfg_cycle_days"),
+        F.expr("batch_release_day - batch_mfg_end_day").alias("batch_release_cycle_days"),
         month_of("batch_start_day", month_days).alias("month_index"),
     )
 
 
+VALID_QUANTITY_SQL = ("coalesce(qty_ordered > 0 AND qty_shipped >= 0 "
+                      "AND qty_shipped <= qty_ordered, false)")
+
+
 def valid_quantity() -> F.Column:
     """qty_ordered > 0 and 0 <= qty_shipped <= qty_ordered; NULL fails."""
-    return F.coalesce(
-        (F.col("qty_ordered") > 0) & (F.col("qty_shipped") >= 0)
-        & (F.col("qty_shipped") <= F.col("qty_ordered")),
-        F.lit(False),
-    )
+    return F.expr(VALID_QUANTITY_SQL)
 
 
 def matched_lines(order_lines: DataFrame, shipments: DataFrame,

@@ -17,22 +17,23 @@ from supply_metrics.operators.skew import salted_join
 LINE_FLAGS = ["shipped", "on_time_delivery", "in_full_delivery", "otif", "backorder"]
 
 
-def line_flag_columns() -> dict[str, Column]:
-    shipped = F.coalesce(F.col("qty_shipped") > 0, F.lit(False))
-    on_time = F.coalesce(
-        shipped & F.col("delivery_date_day").isNotNull() & F.col("promised_date_day").isNotNull()
-        & (F.col("delivery_date_day") <= F.col("promised_date_day")),
-        F.lit(False))
-    in_full = F.coalesce(F.col("qty_shipped") >= F.col("qty_ordered"), F.lit(False))
-    backorder = F.coalesce(F.col("qty_shipped") == 0, F.lit(False))
-    return {"shipped": shipped, "on_time_delivery": on_time, "in_full_delivery": in_full,
-            "otif": on_time & in_full, "backorder": backorder}
+# The five delivery flags as Spark SQL expressions over a conformed line.
+LINE_FLAG_SQL = {
+    "shipped": "coalesce(qty_shipped > 0, false)",
+    "on_time_delivery": "coalesce(qty_shipped > 0 AND delivery_date_day IS NOT NULL "
+                        "AND promised_date_day IS NOT NULL "
+                        "AND delivery_date_day <= promised_date_day, false)",
+    "in_full_delivery": "coalesce(qty_shipped >= qty_ordered, false)",
+    "otif": "coalesce(qty_shipped > 0 AND delivery_date_day IS NOT NULL "
+            "AND promised_date_day IS NOT NULL AND delivery_date_day <= promised_date_day, false) "
+            "AND coalesce(qty_shipped >= qty_ordered, false)",
+    "backorder": "coalesce(qty_shipped = 0, false)",
+}
 
 
 def flag_lines(lines_with_unit: DataFrame) -> DataFrame:
     """Add the five delivery flags in one projection (no chained withColumn)."""
-    flags = line_flag_columns()
-    return lines_with_unit.select("*", *[c.alias(n) for n, c in flags.items()])
+    return lines_with_unit.selectExpr("*", *[f"{sql} AS {n}" for n, sql in LINE_FLAG_SQL.items()])
 
 
 def gold_order_line(silver_lines: DataFrame, customers: DataFrame,
@@ -43,10 +44,9 @@ def gold_order_line(silver_lines: DataFrame, customers: DataFrame,
     return flag_lines(enriched.select(*silver_lines.columns, "business_unit"))
 
 
-def deviation_flag() -> Column:
-    return F.coalesce(F.col("deviation_count") > 0, F.lit(False))
+DEVIATION_FLAG_SQL = "coalesce(deviation_count > 0, false)"
 
 
 def gold_batch(silver_batches: DataFrame) -> DataFrame:
     """Silver batches plus deviation_flag (false when the count is NULL)."""
-    return silver_batches.select("*", deviation_flag().alias("deviation_flag"))
+    return silver_batches.selectExpr("*", f"{DEVIATION_FLAG_SQL} AS deviation_flag")

@@ -24,6 +24,7 @@ from supply_metrics.functions.columns import MONTH_DAYS
 from supply_metrics.functions.measures import BATCH, ORDER_LINE
 from supply_metrics.operators import conform, flags, skew
 from supply_metrics.sources.extracts import Sources
+from supply_metrics.sources.storage import run_concurrently
 
 # attribute -> (dimension, key, column in the dimension)
 ATTRIBUTES = {
@@ -69,15 +70,23 @@ class Star:
     def gold_batch(self) -> DataFrame:
         return flags.gold_batch(self.silver_batch)
 
+    @cached_property
+    def _hot(self) -> dict[str, list]:
+        s = self.sources
+        return run_concurrently({
+            "customer_id": lambda: skew.hot_keys(s.order_lines.select("customer_id"), "customer_id"),
+            "batch_id": lambda: skew.hot_keys(s.order_batch_links.select("batch_id"), "batch_id"),
+        })
+
     @cached_property
     def hot_customers(self) -> list:
         """Customers holding a large share of the raw order lines (salted in joins)."""
-        return skew.hot_keys(self.sources.order_lines.select("customer_id"), "customer_id")
+        return self._hot["customer_id"]
 
     @cached_property
     def hot_batches(self) -> list:
         """Batches linked to a large share of the raw order lines (salted in joins)."""
-        return skew.hot_keys(self.sources.order_batch_links.select("batch_id"), "batch_id")
+        return self._hot["batch_id"]
 
     @cached_property
     def _lines_with_unit(self) -> DataFrame:

@@ -16,22 +16,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXTRACTED_AT = "extracted_at"
 
 
-def survivor_order(df: DataFrame, key: Sequence[str], latest: str = EXTRACTED_AT) -> list[Column]:
-    """Ordering that puts the survivor of each key first."""
-    rest = [c for c in df.columns if c not in set(key) | {latest}]
-    return [F.col(latest).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest]]
+def survivor_order(columns: Sequence[str], key: Sequence[str], latest: str = EXTRACTED_AT) -> str:
+    """SQL ordering that puts the survivor of each key first."""
+    rest = [c for c in columns if c not in set(key) | {latest}]
+    return ", ".join(f"`{c}` DESC NULLS LAST" for c in [latest, *rest])
+
+
+def survivor_rank(columns: Sequence[str], key: Sequence[str], latest: str = EXTRACTED_AT) -> Column:
+    """row_number() over the key, survivor first."""
+    keys = ", ".join(f"`{k}`" for k in key)
+    return F.expr(f"row_number() OVER (PARTITION BY {keys} "
+                  f"ORDER BY {survivor_order(columns, key, latest)})")
 
 
 def survivors(df: DataFrame, key: str | Sequence[str], latest: str = EXTRACTED_AT) -> DataFrame:
     """One row per key value under the survivor rule; all columns kept."""
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*survivor_order(df, keys, latest))
-    return (df.withColumn("_survivor_rank", F.row_number().over(w))
-              .filter(F.col("_survivor_rank") == 1)
+    return (df.withColumn("_survivor_rank", survivor_rank(df.columns, keys, latest))
+              .where("_survivor_rank = 1")
               .drop("_survivor_rank"))

@@ -35,7 +35,7 @@ def scorecard(lines: DataFrame) -> DataFrame:
     placeholder = spark.range(1).select(
         F.lit(None).cast("int").alias("month_index"), F.lit(False).alias("in_scope"))
     stacked = real.unionByName(placeholder, allowMissingColumns=True)
-    scope = F.col("in_scope")
+    scope = "in_scope"
     out = stacked.rollup("month_index").agg(
         (F.grouping("month_index") == 1).alias("is_total"),
         *measure_columns(ORDER_LINE, SCORECARD_MEASURES, scope))

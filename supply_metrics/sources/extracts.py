@@ -7,8 +7,6 @@ Catalyst prunes columns and pushes filters straight into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,30 +25,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-@dataclass(frozen=True)
 class Sources:
-    """Lazy handles on the five extracts and the master data of one folder."""
-
-    customer_accounts: DataFrame
-    batch_records: DataFrame
-    order_lines: DataFrame
-    shipments: DataFrame
-    order_batch_links: DataFrame
-    plants: DataFrame
-    products: DataFrame
-    family_lead_times: DataFrame
-    lanes: DataFrame
-    access_grants: DataFrame
-    kpi_targets: DataFrame
+    """Lazy handles on the five extracts and the master data of one folder.
+
+    A table is resolved (its files listed) the first time it is used, so a job
+    touching three tables never lists the other eight.
+    """
+
+    TABLES = list(schemas.EXTRACTS) + list(schemas.MASTER)
+
+    def __init__(self, spark: SparkSession, raw_dir: str, tables: dict[str, DataFrame] | None = None):
+        self._spark = spark
+        self._raw_dir = raw_dir
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     @classmethod
     def read(cls, spark: SparkSession, raw_dir: str) -> "Sources":
-        names = list(schemas.EXTRACTS) + list(schemas.MASTER)
-        return cls(**{n: read_table(spark, raw_dir, n) for n in names})
+        return cls(spark, raw_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in Sources.TABLES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._raw_dir, name)
+        return self._tables[name]
 
     def extracts(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in schemas.EXTRACTS}
 
     def replace(self, **tables: DataFrame) -> "Sources":
         """A copy with some tables swapped, e.g. extracts cut at a point in time."""
-        return Sources(**{**self.__dict__, **tables})
+        return Sources(self._spark, self._raw_dir, {**self._tables, **tables})
