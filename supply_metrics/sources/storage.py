@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,25 +88,37 @@ def overwrite_months(df: DataFrame, layer_dir: str, name: str, months: Iterable[
     overwrite_partitions(df, layer_dir, name, MONTH, [int(m) for m in months], present)
 
 
+@dataclass(frozen=True)
+class Merged:
+    """What a merge rewrote: the partition values, those left with rows, and their new rows."""
+
+    values: list
+    present: list
+    content: DataFrame | None
+
+
 def merge_by_key(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType, key: str,
-                 partition: str, touched: DataFrame, fresh: DataFrame) -> None:
+                 partition: str, touched: DataFrame, fresh: DataFrame) -> Merged:
     """Replace the stored rows of touched keys by their fresh rows (absent = deleted).
 
     Only partitions that held a touched key, or receive a fresh row, are
-    rewritten. The inputs and the new partition contents are checkpointed to
-    the shared folder first, because the table being rewritten is also read.
-    Applying the same merge twice gives the same table.
+    rewritten. The fresh rows and the new partition contents are checkpointed
+    to the shared folder first, because the table being rewritten is also
+    read. Applying the same merge twice gives the same table. Returns the
+    rewritten partitions and their new contents (materialized), so callers
+    can derive aggregates of exactly those partitions without re-reading.
     """
     stored = read_stored(spark, layer_dir, name, schema)
     fresh = fresh.select(*schema.fieldNames()).checkpoint()
     old = stored.join(touched, key, "left_semi").select(partition)
     values = [r[partition] for r in old.unionByName(fresh.select(partition)).distinct().collect()]
     if not values:
-        return
+        return Merged([], [], None)
     kept = stored.where(F.col(partition).isin(values)).join(touched, key, "left_anti")
     content = kept.unionByName(fresh).checkpoint()
     present = [r[partition] for r in content.select(partition).distinct().collect()]
     overwrite_partitions(content, layer_dir, name, partition, values, present)
+    return Merged(values, present, content)
 
 
 def create_empty(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType,

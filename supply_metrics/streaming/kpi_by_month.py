@@ -84,19 +84,15 @@ def process_batch(spark: SparkSession, table_dir: str, customers: DataFrame, bat
 
     def run(batch: DataFrame, batch_id: int) -> None:
         state = batch.checkpoint()
-        touched = state.select("order_id")
-        stored = storage.read_stored(spark, table_dir, LINES, line_schema)
-        old_months = stored.join(touched, "order_id", "left_semi").select(MONTH)
-        fresh = lines_from_state(state, customers, batches, plants, products).checkpoint()
-        months = [r[MONTH] for r in old_months.unionByName(fresh.select(MONTH)).distinct().collect()]
-        storage.merge_by_key(spark, table_dir, LINES, line_schema, "order_id", MONTH, touched, fresh)
-        if not months:
+        fresh = lines_from_state(state, customers, batches, plants, products)
+        merged = storage.merge_by_key(spark, table_dir, LINES, line_schema, "order_id", MONTH,
+                                      state.select("order_id"), fresh)
+        if not merged.values:
             return
-        lines = storage.read_stored(spark, table_dir, LINES, line_schema)
-        kpis = measures_by(lines.where(F.col(MONTH).isin(months)), ORDER_LINE, [MONTH])
-        kpis = kpis.select(*KPI_COLUMNS).checkpoint()
-        present = [r[MONTH] for r in kpis.select(MONTH).collect()]
-        storage.overwrite_partitions(kpis, table_dir, KPIS, MONTH, months, present)
+        # merged.content holds every line of the rewritten months, so their
+        # measures come from it directly.
+        kpis = measures_by(merged.content, ORDER_LINE, [MONTH]).select(*KPI_COLUMNS)
+        storage.overwrite_partitions(kpis, table_dir, KPIS, MONTH, merged.values, merged.present)
 
     return run
 
