@@ -33,8 +33,3 @@ def month_of(day: str | Column, month_days: int = MONTH_DAYS) -> Column:
     if isinstance(day, str):
         return F.expr(f"CAST(floor(`{day}` / {int(month_days)}) AS INT)")
     return F.floor(day / F.lit(month_days)).cast("int")
-
-
-def pct(numerator: Column, denominator: Column) -> Column:
-    """100 * numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(F.lit(100.0) * numerator, denominator)

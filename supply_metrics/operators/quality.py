@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supply_metrics.functions.columns import month_of, with_nan_as_null
+from supply_metrics.functions.columns import month_of
 from supply_metrics.functions.measures import MEASURES
 from supply_metrics.operators import conform
 from supply_metrics.operators.skew import salted_join

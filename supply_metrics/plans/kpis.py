@@ -76,6 +76,17 @@ def kpi_lines_by_region_family(spark: SparkSession, raw_dir: str) -> DataFrame:
                        ["region", "family"])
 
 
+def kpi_lines_by_plant_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery measures per plant and order month: the trend behind the plant page."""
+    return measures_by(Star.read(spark, raw_dir).gold_order_line, ORDER_LINE,
+                       ["plant_id", "month_index"])
+
+
+def kpi_batch_by_plant_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Batch quality measures per plant and batch start month."""
+    return measures_by(Star.read(spark, raw_dir).gold_batch, BATCH, ["plant_id", "month_index"])
+
+
 def top_customers(lines: DataFrame, n: int = 20) -> DataFrame:
     """The n customers with most lines (ties by id), ranked, with their measures.
 
@@ -178,3 +189,9 @@ SELECT 'order_line' AS fact, max(month_index) AS latest_month FROM gold_order_li
 UNION ALL
 SELECT 'batch' AS fact, max(month_index) AS latest_month FROM gold_batch
 """
+KPI_LINES_BY_PLANT_MONTH_SQL = CONFORMED_STAR_CTES + f"""
+SELECT plant_id, month_index, {LINE_MEASURES_SQL} FROM gold_order_line GROUP BY plant_id, month_index
+"""
+KPI_BATCH_BY_PLANT_MONTH_SQL = CONFORMED_STAR_CTES + f"""
+SELECT plant_id, month_index, {BATCH_MEASURES_SQL} FROM gold_batch GROUP BY plant_id, month_index
+"""

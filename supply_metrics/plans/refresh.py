@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from supply_metrics import schemas
 from supply_metrics.operators import conform, skew
-from supply_metrics.operators.quality import DEFAULT_CUTOFF
 from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.plans import pipeline
 from supply_metrics.plans.star_sql import CONFORMED_STAR_CTES

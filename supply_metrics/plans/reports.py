@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics.functions.measures import (
-    BATCH, LINE_MEASURES, MEASURES, ORDER_LINE, both_facts, measure_columns, measures_by,
+    BATCH, MEASURES, ORDER_LINE, both_facts, measure_columns, measures_by,
     snapshot_columns,
 )
 from supply_metrics.operators import security

@@ -24,6 +24,8 @@ CASES = [
     (kpis.kpi_lines_by_region_family, kpis.KPI_LINES_BY_REGION_FAMILY_SQL),
     (kpis.top_customers_by_lines, kpis.TOP_CUSTOMERS_BY_LINES_SQL),
     (kpis.latest_month, kpis.LATEST_MONTH_SQL),
+    (kpis.kpi_lines_by_plant_month, kpis.KPI_LINES_BY_PLANT_MONTH_SQL),
+    (kpis.kpi_batch_by_plant_month, kpis.KPI_BATCH_BY_PLANT_MONTH_SQL),
 ]
 
 
