@@ -70,10 +70,13 @@ def row_accounting(order_lines: DataFrame, shipments: DataFrame, order_batch_lin
               .when(F.col("_plant").isNull() | F.col("_product").isNull(), "domain")
               .when(~conform.valid_quantity(), "quantity")
               .otherwise("kept"))
-    classified = x.select(reason.alias("reason"), F.lit(1).alias("n"))
-    survivors_out = x.select(F.lit("duplicate").alias("reason"), F.lit(-1).alias("n"))
+    # Each survivor counts +1 for its reason and -1 for 'duplicate'; each raw row
+    # counts +1 for 'duplicate'. One pass over the survivors, one over the raw rows.
+    per_survivor = x.select(F.inline(F.array(
+        F.struct(reason.alias("reason"), F.lit(1).alias("n")),
+        F.struct(F.lit("duplicate").alias("reason"), F.lit(-1).alias("n")))))
     raw_in = order_lines.select(F.lit("duplicate").alias("reason"), F.lit(1).alias("n"))
-    counts = (classified.unionByName(survivors_out).unionByName(raw_in)
+    counts = (per_survivor.unionByName(raw_in)
               .groupBy("reason").agg(F.sum("n").alias("n_rows")))
     return _with_all(ACCOUNTING_REASONS, counts, "reason", "n_rows")
 
