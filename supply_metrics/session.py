@@ -2,7 +2,7 @@
 
 Callers normally bring their own session; :func:`recommended_conf` lists the
 settings the plans assume (adaptive execution with skew-join splitting and
-partition coalescing, UTC session time zone, per-write partition overwrite).
+partition coalescing, UTC session time zone, RocksDB streaming state).
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
         "spark.ui.enabled": "false",
+        # Streaming state (one survivor per order id ever seen) lives on disk, not in the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
