@@ -33,10 +33,12 @@ def spark(tmp_path_factory):
     builder = SparkSession.builder.master("local[*]").appName("supply-metrics-tests")
     for k, v in recommended_conf(8).items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     builder = builder.config("spark.driver.memory", "4g")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        # no shared folder configured: use a private one for the test run
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
