@@ -80,27 +80,30 @@ lines AS (
       AND o.product_id IN (SELECT product_id FROM {products})
       AND o.qty_ordered > 0 AND s.qty_shipped >= 0 AND s.qty_shipped <= o.qty_ordered
 ),
-line_measures AS (
-    SELECT
-        100D * count(*) FILTER (WHERE on_time AND in_full) / nullif(count(*), 0) AS otif_pct,
-        100D * sum(qty_shipped) / nullif(sum(qty_ordered), 0) AS order_fill_rate_pct,
-        100D * count(*) FILTER (WHERE on_time) / nullif(count(*), 0) AS on_time_delivery_pct,
-        100D * count(*) FILTER (WHERE in_full) / nullif(count(*), 0) AS in_full_delivery_pct,
-        100D * count(*) FILTER (WHERE qty_shipped = 0) / nullif(count(*), 0) AS backorder_rate_pct,
-        count(*) AS n_order_lines
+stacked AS (
+    SELECT 'line' AS fact, qty_ordered, qty_shipped, on_time, in_full,
+        CAST(NULL AS BOOLEAN) AS right_first_time, CAST(NULL AS DOUBLE) AS mfg_days,
+        CAST(NULL AS DOUBLE) AS release_days, CAST(NULL AS INT) AS deviation_count
     FROM lines
-),
-batch_measures AS (
-    SELECT
-        100D * count(*) FILTER (WHERE right_first_time) / nullif(count(*), 0) AS rft_pct,
-        avg(batch_mfg_end_day - batch_start_day) AS batch_mfg_cycle_days,
-        avg(batch_release_day - batch_mfg_end_day) AS batch_release_cycle_days,
-        100D * count(*) FILTER (WHERE deviation_count > 0) / nullif(count(*), 0)
-            AS deviation_rate_per_100_batches,
-        count(*) AS n_batches
+    UNION ALL
+    SELECT 'batch', NULL, NULL, NULL, NULL, right_first_time,
+        batch_mfg_end_day - batch_start_day, batch_release_day - batch_mfg_end_day, deviation_count
     FROM batches
 )
-SELECT l.*, b.* FROM line_measures l JOIN batch_measures b ON true
+SELECT
+    100D * count_if(fact = 'line' AND on_time AND in_full) / nullif(count_if(fact = 'line'), 0) AS otif_pct,
+    100D * sum(qty_shipped) / nullif(sum(qty_ordered), 0) AS order_fill_rate_pct,
+    100D * count_if(fact = 'line' AND on_time) / nullif(count_if(fact = 'line'), 0) AS on_time_delivery_pct,
+    100D * count_if(fact = 'line' AND in_full) / nullif(count_if(fact = 'line'), 0) AS in_full_delivery_pct,
+    100D * count_if(fact = 'line' AND qty_shipped = 0) / nullif(count_if(fact = 'line'), 0) AS backorder_rate_pct,
+    count_if(fact = 'line') AS n_order_lines,
+    100D * count_if(fact = 'batch' AND right_first_time) / nullif(count_if(fact = 'batch'), 0) AS rft_pct,
+    avg(mfg_days) AS batch_mfg_cycle_days,
+    avg(release_days) AS batch_release_cycle_days,
+    100D * count_if(fact = 'batch' AND deviation_count > 0) / nullif(count_if(fact = 'batch'), 0)
+        AS deviation_rate_per_100_batches,
+    count_if(fact = 'batch') AS n_batches
+FROM stacked
 """
 
 

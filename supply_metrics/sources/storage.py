@@ -68,6 +68,8 @@ def overwrite_partitions(df: DataFrame, layer_dir: str, name: str, column: str,
     emptied by overwriting their folder with an empty result. ``present`` (the
     values ``df`` has rows for) may be given when the caller knows it cheaply,
     e.g. from the partition values of the input; otherwise it is computed.
+    Partition values are integers here (months, hash buckets), whose folder
+    names need no escaping.
     """
     values = sorted(set(values))
     path = table_dir(layer_dir, name)
