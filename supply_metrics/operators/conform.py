@@ -18,7 +18,8 @@ joined on it, so they share one hash partitioning and the joins add no
 shuffle. The lookups (customers, batches, plants, products) are left-semi or
 equi joins whose strategy Spark picks from the measured size of the lookup
 side: broadcast while it is under the broadcast threshold, a shuffled join
-(with adaptive skew splitting for hot customers) beyond it.
+beyond it, in which customers and batches holding a large share of the lines
+are salted (see :mod:`supply_metrics.operators.skew`).
 """
 
 from __future__ import annotations
