@@ -22,7 +22,7 @@ from supply_metrics import schemas
 from supply_metrics.operators.conform import SHIPMENT_DAY_COLUMNS
 from supply_metrics.session import fresh_dir, shared_dir
 from supply_metrics.sources import storage
-from supply_metrics.streaming.sources import extract_stream, survivor_struct
+from supply_metrics.streaming.sources import extract_stream, streaming_session, survivor_struct
 
 BUCKET = "bucket"
 
@@ -84,7 +84,7 @@ def read_current(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 def stream_dedupe_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The current shipment row per order line, maintained from the shipment stream."""
     table_dir, ck = fresh_dir(spark, "current-rows"), fresh_dir(spark, "dedupe-checkpoint")
-    keep_current_rows(spark, raw_dir, "shipments", table_dir, ck)
+    keep_current_rows(streaming_session(spark), raw_dir, "shipments", table_dir, ck)
     return read_current(spark, table_dir, "shipments")
 
 

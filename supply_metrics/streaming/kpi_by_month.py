@@ -29,7 +29,7 @@ from supply_metrics.session import fresh_dir, shared_dir
 from supply_metrics.sources import storage
 from supply_metrics.sources.extracts import Sources
 from supply_metrics.sources.storage import MONTH
-from supply_metrics.streaming.sources import extract_stream, survivor_struct
+from supply_metrics.streaming.sources import extract_stream, streaming_session, survivor_struct
 
 LINES = "lines_current"
 KPIS = "kpi_lines_by_month"
@@ -127,5 +127,6 @@ def read_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_kpi_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly delivery measures maintained from the order, shipment and link streams."""
     table_dir, ck = fresh_dir(spark, "stream-kpis"), fresh_dir(spark, "stream-kpis-checkpoint")
-    maintain_kpis_by_month(spark, raw_dir, Sources.read(spark, raw_dir), table_dir, ck)
+    stream = streaming_session(spark)
+    maintain_kpis_by_month(stream, raw_dir, Sources.read(stream, raw_dir), table_dir, ck)
     return read_kpis(spark, table_dir)

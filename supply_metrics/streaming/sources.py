@@ -13,6 +13,20 @@ from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.sources.extracts import table_path
 
 
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session (same cluster) whose shuffle partitions size a new stream's state.
+
+    A stateful stream keeps the number of state partitions it started with for
+    its whole life. Starting it from a child session sizes that number to the
+    cluster's parallelism (or ``state_partitions``) without changing the
+    caller's session settings.
+    """
+    child = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(n))
+    return child
+
+
 def _is_single_file(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" not in local and os.path.isfile(local)
