@@ -24,7 +24,7 @@ are salted (see :mod:`supply_metrics.operators.skew`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,8 +125,8 @@ def match_survivors(orders: DataFrame, ships: DataFrame, links: DataFrame) -> Da
 def conformed_lines(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                     customers: DataFrame, batches: DataFrame, plants: DataFrame,
                     products: DataFrame, month_days: int = MONTH_DAYS,
-                    with_business_unit: bool = False, hot_customers: Sequence = (),
-                    hot_batches: Sequence = ()) -> DataFrame:
+                    with_business_unit: bool = False, hot_customers: Collection = (),
+                    hot_batches: Collection = ()) -> DataFrame:
     """Valid conformed lines; optionally with the customer's business unit attached."""
     return validate_lines(matched_lines(order_lines, shipments, order_batch_links), customers,
                           batches, plants, products, month_days, with_business_unit,
@@ -135,8 +135,8 @@ def conformed_lines(order_lines: DataFrame, shipments: DataFrame, order_batch_li
 
 def validate_lines(lines: DataFrame, customers: DataFrame, batches: DataFrame,
                    plants: DataFrame, products: DataFrame, month_days: int = MONTH_DAYS,
-                   with_business_unit: bool = False, hot_customers: Sequence = (),
-                   hot_batches: Sequence = ()) -> DataFrame:
+                   with_business_unit: bool = False, hot_customers: Collection = (),
+                   hot_batches: Collection = ()) -> DataFrame:
     """Keep matched lines that pass every integrity and quantity check.
 
     The customer check is an inner join on the unique customer key, which both
@@ -160,7 +160,7 @@ def validate_lines(lines: DataFrame, customers: DataFrame, batches: DataFrame,
 def silver_order_line(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                       customers: DataFrame, batches: DataFrame, plants: DataFrame,
                       products: DataFrame, month_days: int = MONTH_DAYS,
-                      hot_customers: Sequence = (), hot_batches: Sequence = ()) -> DataFrame:
+                      hot_customers: Collection = (), hot_batches: Collection = ()) -> DataFrame:
     """Conformed order-line fact, one row per kept order id."""
     return conformed_lines(order_lines, shipments, order_batch_links, customers, batches,
                            plants, products, month_days, hot_customers=hot_customers,

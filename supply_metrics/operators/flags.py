@@ -7,7 +7,7 @@ shipped quantity reaches the ordered one and is never a backorder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +36,7 @@ def flag_lines(lines_with_unit: DataFrame) -> DataFrame:
 
 
 def gold_order_line(silver_lines: DataFrame, customers: DataFrame,
-                    hot_customers: Sequence = ()) -> DataFrame:
+                    hot_customers: Collection = ()) -> DataFrame:
     """Silver lines plus the customer's business unit (may be NULL) and the flags."""
     enriched = salted_join(silver_lines, customers.select("customer_id", "business_unit"),
                            "customer_id", "left", hot_customers, "order_id")

@@ -9,7 +9,7 @@ never sent whole to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -42,8 +42,8 @@ def _with_all(names: Sequence[str], counts: DataFrame, name_col: str, value_col:
 
 def row_accounting(order_lines: DataFrame, shipments: DataFrame, order_batch_links: DataFrame,
                    customers: DataFrame, batches: DataFrame, plants: DataFrame,
-                   products: DataFrame, hot_customers: Sequence = (),
-                   hot_batches: Sequence = ()) -> DataFrame:
+                   products: DataFrame, hot_customers: Collection = (),
+                   hot_batches: Collection = ()) -> DataFrame:
     """Give every raw order-line row its first failing reason, or 'kept', and count them.
 
     Only the survivor of each order id is classified; every other raw row is a
@@ -196,7 +196,7 @@ def duplicate_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
         F.count_if(F.col("versions") >= 2).alias("n_conflicting_keys"))
 
 
-def line_batch_mismatch(lines: DataFrame, batches: DataFrame, hot_batches: Sequence = ()) -> DataFrame:
+def line_batch_mismatch(lines: DataFrame, batches: DataFrame, hot_batches: Collection = ()) -> DataFrame:
     """Conformed lines whose plant or product differs from their batch's."""
     b = batches.select("batch_id", F.col("plant_id").alias("batch_plant_id"),
                        F.col("product_id").alias("batch_product_id"))

@@ -7,7 +7,7 @@ plants, products), which Spark broadcasts on their measured size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def promise_check(lines: DataFrame, products: DataFrame, lead_times: DataFrame)
 
 
 def lane_check(lines: DataFrame, plants: DataFrame, customers: DataFrame,
-               lanes: DataFrame, hot_customers: Sequence = ()) -> DataFrame:
+               lanes: DataFrame, hot_customers: Collection = ()) -> DataFrame:
     """Expected delivery day of shipped lines from the plant-to-customer lane transit time.
 
     The customer's region is matched to the lanes' own spelling of the region,

@@ -13,8 +13,8 @@ explicitly:
 2. :func:`salted_join` gives each fact row of a hot key a salt derived from a
    hash of another column (deterministic, so a retried task sees the same
    salts), replicates only the hot dimension rows once per salt, and joins on
-   (key, salt). A hot key's rows spread over ``salts`` tasks; other keys join
-   as before.
+   (key, salt). A hot key's rows spread over as many tasks as its size needs
+   (about a million rows each); other keys join as before.
 
 When the dimension is small, Spark still broadcasts it (the salted copy of a
 few hot rows is tiny) and no shuffle happens at all.
@@ -22,49 +22,64 @@ few hot rows is tiny) and no shuffle happens at all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001          # a key above 0.1% of the rows may be hot (at most 1000 keys)
 HOT_MIN_ROWS = 1_000_000   # ...and only if it has more rows than one task should handle
-SALTS = 64
+ROWS_PER_SALT = 1_000_000  # a hot key is split into pieces of about this many rows
+MAX_SALTS = 4096
+SALTS = 64                 # pieces per hot key when only the keys (not their sizes) are known
 SALT = "_salt"
 
 
+def salts_for(n_rows: int, rows_per_salt: int = ROWS_PER_SALT) -> int:
+    return int(min(MAX_SALTS, max(2, -(-n_rows // rows_per_salt))))
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
-             min_rows: int = HOT_MIN_ROWS) -> list:
+             min_rows: int = HOT_MIN_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> dict:
     """Keys with more than ``share`` of the rows and more than ``min_rows`` rows.
 
-    Only the key column is read; the per-key counts are a partial aggregate, so
-    the hot keys themselves are collapsed map-side. At most ``1 / share`` keys
-    come back to the driver.
+    Returns each hot key with the number of pieces to split it into (about
+    ``rows_per_salt`` rows each). Only the key column is read; the per-key
+    counts are a partial aggregate, so the hot keys themselves are collapsed
+    map-side. At most ``1 / share`` keys come back to the driver.
     """
     total = df.count()
     threshold = max(share * total, min_rows)
     if total <= threshold:
-        return []
+        return {}
     limit = int(1 / share) + 1
     rows = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > F.lit(threshold)).select(key).limit(limit).collect())
-    return [r[0] for r in rows]
+            .where(F.col("n") > F.lit(threshold)).limit(limit).collect())
+    return {r[key]: salts_for(r["n"], rows_per_salt) for r in rows}
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, hot: Sequence,
-                salt_from: str, salts: int = SALTS) -> DataFrame:
-    """``fact.join(dim, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
+                hot: Sequence | Mapping, salt_from: str, salts: int = SALTS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the rows of hot keys spread over several tasks.
 
+    ``hot`` is either the hot keys (each split into ``salts`` pieces) or a
+    mapping from hot key to its number of pieces, as :func:`hot_keys` returns.
     ``dim`` must hold at most one row per key (a dimension), so every fact row
     matches exactly the one copy carrying its salt and the result equals the
     plain join. Supported for inner, left and left-semi joins.
     """
     if not hot:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(list(hot))
+    pieces = dict(hot) if isinstance(hot, Mapping) else {k: salts for k in hot}
+    is_hot = F.col(key).isin(list(pieces))
+    if len(set(pieces.values())) == 1:
+        n = F.lit(next(iter(pieces.values())))
+    else:
+        n = F.element_at(F.create_map(*[F.lit(x) for kv in pieces.items() for x in kv]),
+                         F.col(key))
     fact_salted = fact.withColumn(
-        SALT, F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)).cast("int"))
+        SALT, F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_from)), n).cast("int"))
         .otherwise(F.lit(0)))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(F.array(F.lit(0)))
     dim_salted = dim.withColumn(SALT, F.explode(copies))
     return fact_salted.join(dim_salted, [key, SALT], how).drop(SALT)

@@ -71,7 +71,7 @@ class Star:
         return flags.gold_batch(self.silver_batch)
 
     @cached_property
-    def _hot(self) -> dict[str, list]:
+    def _hot(self) -> dict[str, dict]:
         s = self.sources
         return run_concurrently({
             "customer_id": lambda: skew.hot_keys(s.order_lines.select("customer_id"), "customer_id"),
@@ -79,12 +79,12 @@ class Star:
         })
 
     @cached_property
-    def hot_customers(self) -> list:
+    def hot_customers(self) -> dict:
         """Customers holding a large share of the raw order lines (salted in joins)."""
         return self._hot["customer_id"]
 
     @cached_property
-    def hot_batches(self) -> list:
+    def hot_batches(self) -> dict:
         """Batches linked to a large share of the raw order lines (salted in joins)."""
         return self._hot["batch_id"]
 
@@ -113,7 +113,7 @@ class Star:
 
 
 def attach(fact_df: DataFrame, fact: str, attributes: list[str],
-           dimensions: dict[str, DataFrame], hot: dict[str, list] | None = None) -> DataFrame:
+           dimensions: dict[str, DataFrame], hot: dict[str, dict] | None = None) -> DataFrame:
     """Add dimension attributes to fact rows by following star relationships.
 
     Attributes already on the fact (its own columns, e.g. ``plant_id`` or

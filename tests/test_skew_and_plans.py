@@ -54,7 +54,23 @@ def test_hot_keys_are_bounded_and_found(spark, odd_dir):
     lines = Star.read(spark, odd_dir).sources.order_lines.select("customer_id")
     hot = skew.hot_keys(lines, "customer_id", share=0.05, min_rows=100)
     assert "C00000017" in hot and len(hot) <= 20
-    assert skew.hot_keys(lines, "customer_id") == []  # nothing is hot at this size
+    assert hot["C00000017"] >= 2
+    assert skew.hot_keys(lines, "customer_id") == {}  # nothing is hot at this size
+
+
+def test_salts_scale_with_key_size(spark):
+    assert skew.salts_for(2_500_000) == 3
+    assert skew.salts_for(10) == 2
+    assert skew.salts_for(10**13) == skew.MAX_SALTS
+    # Mixed piece counts per key give the same rows as a plain join.
+    fact = spark.range(3000).select(F.col("id").cast("string").alias("order_id"),
+                                    F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b")
+                                    .otherwise("c").alias("customer_id"))
+    dim = spark.createDataFrame([("a", 1), ("b", 2)], "customer_id string, v int")
+    for how in ("inner", "left", "left_semi"):
+        plain = sorted(fact.join(dim, "customer_id", how).select("order_id").collect())
+        salted = skew.salted_join(fact, dim, "customer_id", how, {"a": 7, "b": 3}, "order_id")
+        assert sorted(salted.select("order_id").collect()) == plain
 
 
 def test_star_with_salted_hot_keys_is_unchanged(spark, odd_dir):
