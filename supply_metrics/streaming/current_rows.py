@@ -56,10 +56,16 @@ def merge_current(spark: SparkSession, table_dir: str, name: str, schema: T.Stru
 
 
 def keep_current_rows(spark: SparkSession, source_dir: str, name: str, table_dir: str,
-                      checkpoint_dir: str, n_buckets: int = 16,
+                      checkpoint_dir: str, n_buckets: int | None = None,
                       max_files_per_trigger: int | None = None) -> None:
-    """Process every arrived file of an extract into its current-row table, then stop."""
+    """Process every arrived file of an extract into its current-row table, then stop.
+
+    A micro-batch rewrites only the buckets holding keys it touched, so more
+    buckets mean smaller rewrites for small batches. The default is four per
+    core of the cluster; the count must stay fixed for the table's life.
+    """
     shared_dir(spark)
+    n_buckets = n_buckets or 4 * spark.sparkContext.defaultParallelism
     schema = schemas.EXTRACTS[name]
     key = schemas.EXTRACT_KEYS[name]
     try:
