@@ -35,6 +35,30 @@ def current_table_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
 
 
+def table_buckets(spark: SparkSession, table_dir: str, name: str, schema: T.StructType,
+                  requested: int | None) -> int:
+    """The bucket count of a current-row table, fixed when the table is created.
+
+    A new table records its count (``requested``, or four per core of the
+    cluster) in a small properties data set beside it; a restarted job reads
+    it back, so keys keep hashing to the same buckets even if the cluster
+    size changed. Asking for a different count for an existing table fails.
+    """
+    props = storage.table_dir(table_dir, f"{name}_properties")
+    try:
+        stored = spark.read.schema("n_buckets int").json(props).first()
+    except Exception:
+        stored = None
+    if stored is not None:
+        if requested and requested != stored["n_buckets"]:
+            raise ValueError(f"{name} was created with {stored['n_buckets']} buckets, not {requested}")
+        return stored["n_buckets"]
+    n = requested or 4 * spark.sparkContext.defaultParallelism
+    storage.create_empty(spark, table_dir, name, current_table_schema(schema), BUCKET)
+    spark.createDataFrame([(n,)], "n_buckets int").coalesce(1).write.mode("overwrite").json(props)
+    return n
+
+
 def current_rows_stream(stream: DataFrame, key: str, nan_columns: list[str] = ()) -> DataFrame:
     """Streaming aggregation: the survivor struct per key."""
     return stream.groupBy(key).agg(F.max(survivor_struct(stream, key, nan_columns)).alias("s"))
@@ -65,13 +89,9 @@ def keep_current_rows(spark: SparkSession, source_dir: str, name: str, table_dir
     core of the cluster; the count must stay fixed for the table's life.
     """
     shared_dir(spark)
-    n_buckets = n_buckets or 4 * spark.sparkContext.defaultParallelism
     schema = schemas.EXTRACTS[name]
     key = schemas.EXTRACT_KEYS[name]
-    try:
-        storage.read_stored(spark, table_dir, name, current_table_schema(schema)).limit(1).collect()
-    except Exception:
-        storage.create_empty(spark, table_dir, name, current_table_schema(schema), BUCKET)
+    n_buckets = table_buckets(spark, table_dir, name, schema, n_buckets)
     nan = SHIPMENT_DAY_COLUMNS if name == "shipments" else []
     stream = extract_stream(spark, source_dir, name, max_files_per_trigger)
     q = (current_rows_stream(stream, key, nan).writeStream.outputMode("update")

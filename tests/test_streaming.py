@@ -75,6 +75,9 @@ def test_current_shipments_with_restart(spark, odd_dir, landing_dir):
     current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck, n_buckets=4)
     got = current_rows.read_current(spark, table, "shipments").toPandas()
     assert_same_rows(got, duck(current_rows.STREAM_DEDUPE_SHIPMENTS_SQL, odd_dir))
+    # the bucket count is fixed by the table, not by the restarted job
+    with pytest.raises(ValueError):
+        current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck, n_buckets=5)
 
 
 def test_stream_dedupe_query(spark, small_dir):
