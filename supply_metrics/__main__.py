@@ -1,4 +1,4 @@
-"""Command line for scheduled runs, e.g. ``spark-submit -m supply_metrics build ...``.
+"""Command line for scheduled runs (``spark-submit supply_metrics/__main__.py build ...``).
 
     python -m supply_metrics build     --raw RAW --out OUT [--run-id ID]
     python -m supply_metrics refresh   --out OUT [--months 22 23]
