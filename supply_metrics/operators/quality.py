@@ -152,7 +152,9 @@ def flag_rules(lines: DataFrame, batches: DataFrame) -> DataFrame:
         ("backorder_consistent", None, ~(c("backorder") == (c("qty_shipped") == 0))),
         ("on_time_needs_shipment", None, c("on_time_delivery") & ~c("shipped")),
     ])
-    expected_rft = (c("deviation_count") == 0) & (c("qc_result") == F.lit("Pass"))
+    # exact match: a NULL QC result is not 'Pass', so the expected flag is never NULL
+    expected_rft = (F.coalesce(c("deviation_count") == 0, F.lit(False))
+                    & F.coalesce(c("qc_result") == F.lit("Pass"), F.lit(False)))
     batch = _rules_table(batches, [
         ("deviation_flag_consistent", None, ~(c("deviation_flag") == (c("deviation_count") > 0))),
         ("rft_consistent", None,

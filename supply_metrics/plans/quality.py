@@ -179,7 +179,8 @@ UNION ALL SELECT 'backorder_consistent', count(*), count(*) FILTER (WHERE backor
 UNION ALL SELECT 'on_time_needs_shipment', count(*), count(*) FILTER (WHERE on_time_delivery AND NOT shipped) FROM gold_order_line
 UNION ALL SELECT 'deviation_flag_consistent', count(*), count(*) FILTER (WHERE deviation_flag <> (deviation_count > 0)) FROM gold_batch
 UNION ALL SELECT 'rft_consistent', count(*), count(*) FILTER (WHERE right_first_time IS NULL
-    OR right_first_time IS DISTINCT FROM (deviation_count = 0 AND qc_result = 'Pass')) FROM gold_batch
+    OR right_first_time <> (coalesce(deviation_count = 0, false) AND coalesce(qc_result = 'Pass', false)))
+    FROM gold_batch
 UNION ALL SELECT 'qc_matches_deviations', count(*), count(*) FILTER (WHERE NOT coalesce(qc_result =
     CASE WHEN deviation_count = 0 THEN 'Pass' WHEN deviation_count IN (1, 2) THEN 'Conditional Pass'
          WHEN deviation_count >= 3 THEN 'Fail' END, false)) FROM gold_batch
