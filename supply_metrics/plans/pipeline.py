@@ -90,7 +90,9 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     stored table, so the batch dedupe runs once.
     """
     b = extracts
-    storage.run_concurrently({
+    first = storage.run_concurrently({
+        "hot_customers": lambda: skew.hot_keys(b["order_lines"].select("customer_id"), "customer_id"),
+        "hot_batches": lambda: skew.hot_keys(b["order_batch_links"].select("batch_id"), "batch_id"),
         "dim_plant": lambda: storage.write_table(
             plants.select(*schemas.PLANTS.fieldNames()), silver_dir, "dim_plant"),
         "dim_product": lambda: storage.write_table(
@@ -109,8 +111,7 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     lines = conform.silver_order_line(
         b["order_lines"], b["shipments"], b["order_batch_links"], stored_customers,
         stored_batches, plants, products, month_days,
-        hot_customers=skew.hot_keys(b["order_lines"].select("customer_id"), "customer_id"),
-        hot_batches=skew.hot_keys(b["order_batch_links"].select("batch_id"), "batch_id"))
+        hot_customers=first["hot_customers"], hot_batches=first["hot_batches"])
     storage.run_concurrently({
         "dim_business_unit": lambda: storage.write_table(
             conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit"),
