@@ -44,6 +44,7 @@ def test_unknown_and_ambiguous_roles_fail(spark, odd_dir):
 
 
 def test_user_without_grant_sees_nothing(spark, odd_dir):
+    # The user names below are made up for the test.
     assert security.rls_user(spark, odd_dir, user="nobody@example.invalid").count() == 0
     # User names are case-sensitive.
     assert security.rls_user(spark, odd_dir, user="U1037@CORP.EXAMPLE").count() == 0
