@@ -59,11 +59,12 @@ def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
     months = sorted(set(int(m) for m in months))
     if not months:
         return []
-    s = pipeline.read_silver(spark, silver_dir)
+    read = lambda name, schema: storage.read_stored(spark, silver_dir, name, schema)
     in_s = F.col(MONTH).isin(months)
-    silver_lines = s["fact_order_line_silver"].where(in_s)
-    silver_batches = s["fact_batch_silver"].where(in_s)
-    lines, batches = pipeline.gold_facts(silver_lines, silver_batches, s["dim_customer"])
+    silver_lines = read("fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER).where(in_s)
+    silver_batches = read("fact_batch_silver", schemas.FACT_BATCH_SILVER).where(in_s)
+    customers = read("dim_customer", schemas.DIM_CUSTOMER)
+    lines, batches = pipeline.gold_facts(silver_lines, silver_batches, customers)
     # Gold rows are 1:1 with silver rows, so a month has gold rows exactly when
     # its silver partition has rows.
     def replace(fact, silver, gold):
