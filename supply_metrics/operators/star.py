@@ -24,7 +24,6 @@ from supply_metrics.functions.columns import MONTH_DAYS
 from supply_metrics.functions.measures import BATCH, ORDER_LINE
 from supply_metrics.operators import conform, flags, skew
 from supply_metrics.sources.extracts import Sources
-from supply_metrics.sources.storage import run_concurrently
 
 # attribute -> (dimension, key, column in the dimension)
 ATTRIBUTES = {
@@ -71,22 +70,16 @@ class Star:
         return flags.gold_batch(self.silver_batch)
 
     @cached_property
-    def _hot(self) -> dict[str, dict]:
+    def hot_customers(self) -> skew.Lookup:
+        """How lines join customers: broadcast if provably small, else hot customers salted."""
         s = self.sources
-        return run_concurrently({
-            "customer_id": lambda: skew.hot_keys(s.order_lines.select("customer_id"), "customer_id"),
-            "batch_id": lambda: skew.hot_keys(s.order_batch_links.select("batch_id"), "batch_id"),
-        })
+        return skew.lookup_for(s.customer_accounts, s.order_lines, "customer_id")
 
     @cached_property
-    def hot_customers(self) -> dict:
-        """Customers holding a large share of the raw order lines (salted in joins)."""
-        return self._hot["customer_id"]
-
-    @cached_property
-    def hot_batches(self) -> dict:
-        """Batches linked to a large share of the raw order lines (salted in joins)."""
-        return self._hot["batch_id"]
+    def hot_batches(self) -> skew.Lookup:
+        """How lines join batches: broadcast if provably small, else hot batches salted."""
+        s = self.sources
+        return skew.lookup_for(s.batch_records, s.order_batch_links, "batch_id")
 
     @cached_property
     def _lines_with_unit(self) -> DataFrame:
@@ -113,7 +106,7 @@ class Star:
 
 
 def attach(fact_df: DataFrame, fact: str, attributes: list[str],
-           dimensions: dict[str, DataFrame], hot: dict[str, dict] | None = None) -> DataFrame:
+           dimensions: dict[str, DataFrame], hot: dict | None = None) -> DataFrame:
     """Add dimension attributes to fact rows by following star relationships.
 
     Attributes already on the fact (its own columns, e.g. ``plant_id`` or

@@ -90,9 +90,7 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     stored table, so the batch dedupe runs once.
     """
     b = extracts
-    first = storage.run_concurrently({
-        "hot_customers": lambda: skew.hot_keys(b["order_lines"].select("customer_id"), "customer_id"),
-        "hot_batches": lambda: skew.hot_keys(b["order_batch_links"].select("batch_id"), "batch_id"),
+    storage.run_concurrently({
         "dim_plant": lambda: storage.write_table(
             plants.select(*schemas.PLANTS.fieldNames()), silver_dir, "dim_plant"),
         "dim_product": lambda: storage.write_table(
@@ -111,7 +109,8 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     lines = conform.silver_order_line(
         b["order_lines"], b["shipments"], b["order_batch_links"], stored_customers,
         stored_batches, plants, products, month_days,
-        hot_customers=first["hot_customers"], hot_batches=first["hot_batches"])
+        hot_customers=skew.lookup_for(b["customer_accounts"], b["order_lines"], "customer_id"),
+        hot_batches=skew.lookup_for(b["batch_records"], b["order_batch_links"], "batch_id"))
     storage.run_concurrently({
         "dim_business_unit": lambda: storage.write_table(
             conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit"),
@@ -143,8 +142,8 @@ def silver_build(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def gold_facts(silver_lines: DataFrame, silver_batches: DataFrame,
                customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both gold facts from silver; customers holding many lines are salted in the lookup."""
-    hot = skew.hot_keys(silver_lines.select("customer_id"), "customer_id")
+    """Both gold facts from silver; the customer lookup is broadcast or salted (see skew)."""
+    hot = skew.lookup_for(customers, silver_lines, "customer_id")
     return flags.gold_order_line(silver_lines, customers, hot), flags.gold_batch(silver_batches)
 
 

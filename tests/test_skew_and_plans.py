@@ -114,3 +114,24 @@ def test_month_refresh_prunes_partitions_and_columns(spark, small_dir):
     gold = storage.read_stored(spark, layers.gold, "fact_order_line_gold", schemas.FACT_ORDER_LINE_GOLD)
     text = measures_by(gold, ORDER_LINE, ["plant_id"])._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_lookup_broadcasts_small_dimensions_and_salts_large_ones(spark, odd_dir):
+    star = Star.read(spark, odd_dir)
+    src = star.sources
+    lines = src.order_lines.select("order_id", "customer_id")
+    calls = []
+
+    def hot():
+        calls.append(1)
+        return skew.hot_keys(lines, "customer_id", share=0.01, min_rows=10)
+
+    small = skew.Lookup(lambda: src.customer_accounts.count(), hot)
+    joined = skew.salted_join(lines, star.dim_customer, "customer_id", "inner", small, "order_id")
+    joined.collect()
+    assert small.broadcast and not calls and "BroadcastHashJoin" in _plan(joined)
+
+    large = skew.Lookup(lambda: src.customer_accounts.count(), hot, max_broadcast_rows=0)
+    salted = skew.salted_join(lines, star.dim_customer, "customer_id", "inner", large, "order_id")
+    assert not large.broadcast and calls and large.hot
+    assert sorted(salted.collect()) == sorted(joined.select(*salted.columns).collect())
