@@ -58,3 +58,14 @@ def test_role_secured_query_sees_only_its_unit(spark, small_dir):
     lines = star.gold_order_line
     assert out[0]["n_order_lines"] == lines.where("business_unit = 'BU-EMEA'").count()
     assert isinstance(Sources.read(spark, small_dir).plants.count(), int)
+
+
+def test_user_secured_query_and_null_filter(spark, small_dir):
+    star = Star.read(spark, small_dir)
+    # u1037 holds two roles (AMER and EMEA) in the grants table
+    by_unit = query.measure_query(star, ["otif_pct"], by=["business_unit"],
+                                  user="u1037@corp.example").collect()
+    assert sorted(r["business_unit"] for r in by_unit) == ["BU-AMER", "BU-EMEA"]
+    no_unit = query.measure_query(star, ["otif_pct"], filters={"business_unit": None}).first()
+    expected = star.gold_order_line.where("business_unit IS NULL").count()
+    assert no_unit["n_order_lines"] == expected
