@@ -41,6 +41,7 @@ def full_rebuild(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
 
 
 def latest_silver_month(spark: SparkSession, silver_dir: str) -> int | None:
+    """The greatest month of the stored silver line fact (NULL when it is empty)."""
     lines = storage.read_stored(spark, silver_dir, "fact_order_line_silver",
                                 schemas.FACT_ORDER_LINE_SILVER)
     return lines.agg(F.max(MONTH)).first()[0]
@@ -65,6 +66,7 @@ def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
     silver_batches = read("fact_batch_silver", schemas.FACT_BATCH_SILVER).where(in_s)
     customers = read("dim_customer", schemas.DIM_CUSTOMER)
     lines, batches = pipeline.gold_facts(silver_lines, silver_batches, customers)
+
     # Gold rows are 1:1 with silver rows, so a month has gold rows exactly when
     # its silver partition has rows.
     def replace(fact, silver, gold):
