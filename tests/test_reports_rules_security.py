@@ -77,3 +77,15 @@ def test_general_query_filters_and_both_facts(spark, small_dir):
     expect = lines[lines.product_id.isin(oral)].groupby("plant_id").size().to_dict()
     got = {r.plant_id: r.n_order_lines for r in out.itertuples() if r.n_order_lines}
     assert got == expect
+
+
+def test_drill_through_filters(spark, small_dir):
+    star = Star.read(spark, small_dir)
+    lines = star.gold_order_line.toPandas()
+    products = star.sources.products.toPandas()
+    family_of = dict(zip(products.product_id, products.family))
+    got = reports.drill_through(star, "007", family="oral_solid", month=23).toPandas()
+    want = lines[(lines.plant_id == "007") & (lines.month_index == 23)
+                 & (lines.product_id.map(family_of) == "oral_solid")]
+    assert sorted(got.order_id) == sorted(want.order_id) and len(got) > 0
+    assert list(got.columns) == list(lines.columns)
