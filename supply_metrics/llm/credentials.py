@@ -51,12 +51,19 @@ def find_candidates(text: str) -> list[tuple[int, int, int, int]]:
     """(start, number of the kind, end, hash of the value) in order; what overlaps an earlier kind is left out
     unless it is always reported."""
     found: list[tuple[int, int, int, int]] = []
+    taken: bytearray | None = None
     for k, kind in enumerate(KINDS):
         for m in kind.pattern.finditer(text):
             value = m[kind.group]
             if len(value) < kind.shortest or not kind.test(value):
                 continue
-            if kind.always or not any(s < m.end() and m.start() < e for s, _, e, _ in found):
+            if not kind.always and taken is None:
+                taken = bytearray(len(text))
+                for start, _, end, _ in found:
+                    taken[start:end] = b"\1" * (end - start)
+            if kind.always or not any(taken[m.start():m.end()]):
+                if taken is not None:
+                    taken[m.start():m.end()] = b"\1" * (m.end() - m.start())
                 found.append((m.start(), k, m.end(), xxh64_intdigest(value.encode()) - (1 << 63)))
     return sorted(found)
 
