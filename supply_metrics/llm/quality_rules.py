@@ -78,25 +78,35 @@ RULES = [
 ]
 
 
+def judged(docs: DataFrame, rules: list[Rule], base_rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` as a struct ``row``, with their measures and ``broken_rules``."""
+    out = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    for step in STEPS:
+        out = out.select("*", *(F.expr(e).alias(name) for name, e in step.items()))
+    out = out.select("row", *(F.expr(e).cast("long").alias(name) for name, e in MEASURES.items()))
+    broken = F.array(*(F.when(r.broken(), r.name) for r in [*base_rules, *rules]))
+    return out.withColumn("broken_rules", F.filter(broken, lambda name: name.isNotNull()))
+
+
 def apply_rules(docs: DataFrame, rules: list[Rule] = RULES, base_rules: list[Rule] = BASE_RULES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the measures, ``base_failed``, ``kept``, ``broken_rules``.
 
     A NULL text counts as one without words; it fails, as every text of under 50 words.
     Repeated rows are judged each; other columns of ``docs`` are ignored.
     """
-    out = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    for step in STEPS:
-        out = out.select("*", *(F.expr(e).alias(name) for name, e in step.items()))
-    out = out.select("doc_id", *(F.expr(e).cast("long").alias(name) for name, e in MEASURES.items()))
-    broken = F.filter(F.array(*(F.when(r.broken(), r.name) for r in [*base_rules, *rules])), lambda name: name.isNotNull())
-    out = out.withColumn("broken_rules", broken)
-    return out.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judged(docs.select("doc_id", "text"), rules, base_rules).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.arrays_overlap("broken_rules", F.array(*(F.lit(r.name) for r in base_rules))).alias("base_failed"),
         (F.size("broken_rules") == 0).alias("kept"), "n_lines", "n_stop_words", "broken_rules",
     )
 
 
+def keep_good(docs: DataFrame, rules: list[Rule] = RULES, base_rules: list[Rule] = BASE_RULES) -> DataFrame:
+    """The rows of ``docs`` that break no rule, with their columns."""
+    # A filter would be moved below the steps, which would then be computed once for each use.
+    return judged(docs, rules, base_rules).select(F.inline(F.when(F.size("broken_rules") == 0, F.array("row"))))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are worth training on, and which rule does each rejected one break?"""
     return apply_rules(table(spark, folder, "documents"))
