@@ -135,16 +135,16 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -
 def mask_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2, mask: str = "[secret]") -> DataFrame:
     """``docs`` with each live-looking secret of its text replaced by ``mask``; examples stay.
 
-    Columns and rows stay as they are, but for ``n_chars``, if there is one, which follows the
+    Secrets that overlap get one mask. Columns and rows stay as they are, but for ``n_chars``, if there is one, which follows the
     text. Rows are matched by ``doc_id``, which must be unique and not NULL.
     """
-    secrets = find_secrets(docs, owner, most_owners).where(F.size("live") > 0).select(
-        F.col("doc_id").alias("masked_id"), F.reverse("live").alias("masked_spans"))
-    # From the last span to the first, so that earlier positions stay valid; an overlapping one is covered already.
-    masked = F.aggregate("masked_spans", F.struct(F.col("text").alias("text"), F.length("text").alias("from")), lambda seen, s: F.struct(
-        F.when(s["end"] <= seen["from"], F.overlay(seen["text"], F.lit(mask), s["start"] + 1, s["end"] - s["start"]))
-        .otherwise(F.overlay(seen["text"], F.lit(mask), s["start"] + 1, F.greatest(seen["from"] - s["start"], F.lit(0)))).alias("text"),
-        s["start"].alias("from")), lambda seen: seen["text"])
+    # Overlapping spans become one. Masking goes from the last to the first, so that earlier positions stay valid.
+    apart = F.expr("""reverse(aggregate(live, cast(array() AS array<struct<start:int,end:int>>), (seen, s) ->
+        if(coalesce(s.start < try_element_at(seen, -1).end, false),
+           concat(slice(seen, 1, size(seen) - 1), array(struct(element_at(seen, -1).start, greatest(element_at(seen, -1).end, s.end) AS end))),
+           concat(seen, array(struct(s.start, s.end))))))""")
+    secrets = find_secrets(docs, owner, most_owners).where(F.size("live") > 0).select(F.col("doc_id").alias("masked_id"), apart.alias("masked_spans"))
+    masked = F.aggregate("masked_spans", F.col("text"), lambda text, s: F.overlay(text, F.lit(mask), s["start"] + 1, s["end"] - s["start"]))
     out = docs.join(secrets, F.col("doc_id") == F.col("masked_id"), "left").withColumn(
         "text", F.when(F.col("masked_id").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:

@@ -85,7 +85,9 @@ def judged(docs: DataFrame, rules: list[Rule], base_rules: list[Rule]) -> DataFr
         out = out.select("*", *(F.expr(e).alias(name) for name, e in step.items()))
     out = out.select("row", *(F.expr(e).cast("long").alias(name) for name, e in MEASURES.items()))
     broken = F.array(*(F.when(r.broken(), r.name) for r in [*base_rules, *rules]))
-    return out.withColumn("broken_rules", F.filter(broken, lambda name: name.isNotNull()))
+    broken = F.filter(broken, lambda name: name.isNotNull()).alias("broken_rules")
+    # A later filter on these columns stays above inline(). Below the steps, it would repeat them for each use.
+    return out.select(F.inline(F.array(F.struct("row", *MEASURES, broken))))
 
 
 def apply_rules(docs: DataFrame, rules: list[Rule] = RULES, base_rules: list[Rule] = BASE_RULES) -> DataFrame:
@@ -103,8 +105,7 @@ def apply_rules(docs: DataFrame, rules: list[Rule] = RULES, base_rules: list[Rul
 
 def keep_good(docs: DataFrame, rules: list[Rule] = RULES, base_rules: list[Rule] = BASE_RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with their columns."""
-    # A filter would be moved below the steps, which would then be computed once for each use.
-    return judged(docs, rules, base_rules).select(F.inline(F.when(F.size("broken_rules") == 0, F.array("row"))))
+    return judged(docs, rules, base_rules).where(F.size("broken_rules") == 0).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
