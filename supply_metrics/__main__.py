@@ -67,8 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"refreshed months {done}")
     elif args.command == "merge":
         src = Sources.read(spark, args.raw)
-        refresh.merge_late_rows(spark, src.extracts(), src.plants, src.products, layers.silver,
-                                args.since)
+        done = refresh.merge_late_rows(spark, src.extracts(), src.plants, src.products, layers.silver,
+                                       args.since, gold_dir=layers.gold)
+        print(f"merged late rows into months {done}")
     elif args.command == "reconcile":
         stored = pipeline.stored_snapshot(spark, layers.gold)
         result = reconcile.reconcile(stored, reconcile.recompute_from_raw(spark, args.raw))

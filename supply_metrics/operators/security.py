@@ -8,7 +8,9 @@ read the stored tables can read every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supply_metrics.session import shared_dir
@@ -33,9 +35,14 @@ def role_unit(access_grants: DataFrame, role: str) -> str:
     return units[0]["business_unit"]
 
 
+def may_see(unit: Column, granted: Column) -> Column:
+    """Whether a grant of one unit shows lines of another; a NULL unit is visible to no one."""
+    return unit == granted
+
+
 def lines_for_unit(lines: DataFrame, unit: str) -> DataFrame:
-    """Lines of one business unit; a NULL unit is visible to no one."""
-    return lines.where(F.col("business_unit") == F.lit(unit))
+    """Lines of one business unit."""
+    return lines.where(may_see(F.col("business_unit"), F.lit(unit)))
 
 
 def lines_for_role(lines: DataFrame, access_grants: DataFrame, role: str) -> DataFrame:
@@ -50,20 +57,9 @@ def user_units(access_grants: DataFrame, user: str) -> DataFrame:
             .select("business_unit").distinct())
 
 
-MAX_UNITS_PER_USER = 1000
-
-
 def lines_for_user(lines: DataFrame, access_grants: DataFrame, user: str) -> DataFrame:
-    """Lines whose unit is one of the user's; no grant means no rows, not an error.
-
-    A business unit is a very coarse key (a handful of values, each holding a
-    large share of the lines), so the filter is not a join: the user's units,
-    checked to be few, come back to the driver and become an IN list.
-    """
-    units = [r[0] for r in user_units(access_grants, user).limit(MAX_UNITS_PER_USER + 1).collect()]
-    if len(units) > MAX_UNITS_PER_USER:
-        raise ValueError(f"user {user!r} holds more than {MAX_UNITS_PER_USER} business units")
-    return lines.where(F.col("business_unit").isin(units)) if units else lines.limit(0)
+    """Lines whose unit is one of the user's; no grant means no rows, not an error."""
+    return lines.join(user_units(access_grants, user), "business_unit", "left_semi").select(*lines.columns)
 
 
 def single_unit_roles(access_grants: DataFrame) -> DataFrame:
@@ -76,12 +72,13 @@ def single_unit_roles(access_grants: DataFrame) -> DataFrame:
             .select("role", "business_unit"))
 
 
-def coverage(lines: DataFrame, access_grants: DataFrame) -> DataFrame:
+def coverage(lines: DataFrame, access_grants: DataFrame, rule: Callable[[Column, Column], Column] = may_see) -> DataFrame:
     """Audit of the role filter: what each role sees, and what nobody can see.
 
     The fact is first reduced to line counts per business unit (a handful of
-    rows, computed with a partial aggregate), then the role filter's predicate
-    is applied to those counts, so the audit never pairs lines with roles.
+    rows, computed with a partial aggregate), then ``rule``, the role filter's own
+    predicate, is applied to those counts, so the audit never pairs lines with roles
+    and reports the foreign lines that a faulty rule lets through.
     """
     shared_dir(lines.sparkSession)
     # One pass over the fact; the per-unit counts are materialized in the
@@ -94,7 +91,7 @@ def coverage(lines: DataFrame, access_grants: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("granted_unit").isNull(), F.col("n"))), F.lit(0))
         .alias("n_unreachable_lines"))
     seen = roles.alias("r").join(
-        by_unit.alias("u"), F.col("u.business_unit") == F.col("r.business_unit"), "left")
+        by_unit.alias("u"), rule(F.col("u.business_unit"), F.col("r.business_unit")), "left")
     per_role = seen.groupBy(F.col("r.role").alias("role"), F.col("r.business_unit").alias("business_unit")).agg(
         F.coalesce(F.sum("u.n"), F.lit(0)).alias("n_visible_lines"),
         F.coalesce(F.sum(F.when(~F.col("u.business_unit").eqNullSafe(F.col("r.business_unit")),

@@ -11,7 +11,7 @@ and they call for a full rebuild.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,9 @@ from supply_metrics.operators import conform, skew
 from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.plans import pipeline
 from supply_metrics.plans.star_sql import CONFORMED_STAR_CTES
-from supply_metrics.session import shared_dir
+from supply_metrics.session import fresh_dir, shared_dir
 from supply_metrics.sources import storage
+from supply_metrics.sources.extracts import Sources
 from supply_metrics.sources.storage import MONTH
 
 FACTS = {"order_line": "fact_order_line_gold", "batch": "fact_batch_gold"}
@@ -123,16 +124,14 @@ def audited_refresh(spark: SparkSession, silver_dir: str, gold_dir: str,
                     months: Sequence[int] | None = None) -> DataFrame:
     """Refresh months of gold and report, per month, rows and content before and after.
 
-    The before state is stored as per-month digests (row count and multiset
-    hash), checkpointed to the shared folder before the refresh runs.
+    The stored fact is copied to the shared folder before the refresh runs, so a
+    reported change can be looked up row by row.
     """
-    shared_dir(spark)
-    table = FACTS["order_line"]
-    read = lambda: storage.read_stored(spark, gold_dir, table, schemas.FACT_ORDER_LINE_GOLD)
-    before = storage.month_digest(read()).checkpoint()
+    table, copy_dir = FACTS["order_line"], fresh_dir(spark, "before-refresh")
+    read = lambda layer: storage.read_stored(spark, layer, table, schemas.FACT_ORDER_LINE_GOLD)
+    storage.write_fact(read(gold_dir), copy_dir, table)
     refresh_months(spark, silver_dir, gold_dir, months)
-    after = storage.month_digest(read())
-    return partition_diff(before, after)
+    return partition_diff(storage.month_digest(read(copy_dir)), storage.month_digest(read(gold_dir)))
 
 
 def dq_partition_diff(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -149,7 +148,7 @@ def _late(df: DataFrame, since: datetime) -> DataFrame:
 
 def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants: DataFrame,
                     products: DataFrame, silver_dir: str, since: datetime,
-                    month_days: int = 30) -> None:
+                    month_days: int = 30, gold_dir: str | None = None) -> list[int]:
     """Merge rows extracted after ``since`` into the stored silver layer.
 
     ``extracts`` hold every row (old and late). Keys touched by a late row are
@@ -161,18 +160,23 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     * order ids that reference a touched customer or batch in any version,
       since their validity may have changed.
 
-    Only the months holding touched rows are rewritten. The merge is
-    idempotent: running it again recomputes the same rows.
+    Only the months holding touched rows are rewritten; they are returned. With
+    ``gold_dir``, the same months of gold are refreshed before a merge counts as
+    done, so a line that moves to another month leaves its old one there too. A
+    merge that was stopped is completed by running it again.
     """
+    months: set[int] = set()
+
+    def rewritten(merged: storage.Merged) -> None:
+        months.update(merged.values)
+        if gold_dir:
+            refresh_months(spark, silver_dir, gold_dir, merged.values)
+
     shared_dir(spark)
     e = extracts
-    # customers: recompute touched ids, rewrite the (unpartitioned, small) dimension
+    # customers: the dimension is small and made anew from the extracts, never from its stored self
     late_customers = _late(e["customer_accounts"], since).select("customer_id").distinct()
-    stored_customers = storage.read_stored(spark, silver_dir, "dim_customer", schemas.DIM_CUSTOMER)
-    fresh_customers = conform.dim_customer(
-        e["customer_accounts"].join(late_customers, "customer_id", "left_semi"))
-    customers = (stored_customers.join(late_customers, "customer_id", "left_anti")
-                 .unionByName(fresh_customers)).checkpoint()
+    customers = conform.dim_customer(e["customer_accounts"]).checkpoint()
     storage.write_table(customers, silver_dir, "dim_customer")
     storage.write_table(conform.dim_business_unit(customers), silver_dir, "dim_business_unit")
 
@@ -181,7 +185,7 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     fresh_batches = conform.silver_batch(
         e["batch_records"].join(late_batches, "batch_id", "left_semi"), plants, products, month_days)
     _merge_fact(spark, silver_dir, "fact_batch_silver", schemas.FACT_BATCH_SILVER, "batch_id",
-                late_batches, fresh_batches)
+                late_batches, fresh_batches, rewritten)
 
     # order lines
     late_ids = (_late(e["order_lines"], since).select("order_id")
@@ -199,13 +203,64 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
         only(e["order_lines"]), only(e["shipments"]), only(e["order_batch_links"]),
         customers, batches, plants, products, month_days)
     _merge_fact(spark, silver_dir, "fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER,
-                "order_id", touched, fresh_lines)
+                "order_id", touched, fresh_lines, rewritten)
+    return sorted(months)
 
 
 def _merge_fact(spark: SparkSession, silver_dir: str, name: str, schema, key: str,
-                touched: DataFrame, fresh: DataFrame) -> None:
+                touched: DataFrame, fresh: DataFrame, then) -> None:
     """Replace the stored rows of touched keys by their fresh rows, month by month."""
-    storage.merge_by_key(spark, silver_dir, name, schema, key, MONTH, touched, fresh)
+    storage.merge_by_key(spark, silver_dir, name, schema, key, MONTH, touched, fresh, then)
+
+
+LATE_FROM = datetime(2026, 9, 1, tzinfo=timezone.utc)
+
+
+def _merged_layers(spark: SparkSession, raw_dir: str, since: datetime, before_dir: str | None = None) -> pipeline.Layers:
+    """Silver and gold of the rows extracted up to ``since``, with all later rows merged in.
+
+    ``before_dir`` gets a copy of the gold facts as they were before the merge.
+    """
+    src = Sources.read(spark, raw_dir)
+    early = {n: df.where(F.col(EXTRACTED_AT) <= F.lit(since)) for n, df in src.extracts().items()}
+    layers = pipeline.Layers(*(fresh_dir(spark, f"late-rows-{n}") for n in ("bronze", "silver", "gold")))
+    pipeline.build_silver_from(spark, early, layers.silver, src.plants, src.products)
+    pipeline.build_gold(spark, layers.silver, layers.gold)
+    if before_dir:
+        gold = pipeline.read_gold(spark, layers.gold)
+        for name in FACTS.values():
+            storage.write_fact(gold[name], before_dir, name)
+    merge_late_rows(spark, src.extracts(), src.plants, src.products, layers.silver, since, gold_dir=layers.gold)
+    return layers
+
+
+def silver_line_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The conformed line fact after late rows were merged into its earlier state."""
+    layers = _merged_layers(spark, raw_dir, LATE_FROM)
+    return storage.read_stored(spark, layers.silver, "fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER)
+
+
+
+def changed_rows(before: DataFrame, after: DataFrame, fact: str) -> DataFrame:
+    """Per month of a fact: rows before and after, and how many of them the other side lacks."""
+    side = lambda df, sign: df.withColumn("sign", F.lit(sign))
+    rows = side(before, -1).unionByName(side(after, 1)).groupBy(*before.columns).agg(
+        F.count_if(F.col("sign") < 0).alias("n_before"), F.count_if(F.col("sign") > 0).alias("n_after"))
+    total = lambda c: F.sum(c).cast("bigint")
+    return rows.groupBy(F.lit(fact).alias("fact"), MONTH).agg(
+        total("n_before").alias("n_before"), total("n_after").alias("n_after"),
+        total(F.greatest(F.col("n_before") - F.col("n_after"), F.lit(0))).alias("n_removed"),
+        total(F.greatest(F.col("n_after") - F.col("n_before"), F.lit(0))).alias("n_added"))
+
+
+def late_rows_to_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What do late rows change in the reporting facts? Rows removed and added per fact and month."""
+    before_dir = fresh_dir(spark, "gold-before-late-rows")
+    layers = _merged_layers(spark, raw_dir, LATE_FROM, before_dir)
+    after = pipeline.read_gold(spark, layers.gold)
+    return reduce(DataFrame.unionByName, [
+        changed_rows(storage.read_stored(spark, before_dir, table, after[table].schema), after[table], fact) for fact, table in FACTS.items()])
+
 
 GOLD_FULL_REBUILD_SQL = CONFORMED_STAR_CTES + """
 SELECT 'order_line' AS fact, month_index, CAST(count(*) AS BIGINT) AS n_rows

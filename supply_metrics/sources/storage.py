@@ -55,7 +55,12 @@ def write_table(df: DataFrame, layer_dir: str, name: str, partition_by: str | No
 
 
 def write_fact(df: DataFrame, layer_dir: str, name: str) -> str:
-    """Replace a month-partitioned fact (every month is rewritten; vanished months disappear)."""
+    """Replace a month-partitioned fact (every month is rewritten; vanished months disappear).
+
+    An unfinished merge into the fact is void then.
+    """
+    if exists(df.sparkSession, table_dir(layer_dir, f"{name}_merging_values")):
+        _store_open_values(df.sparkSession, layer_dir, name, MONTH, [])
     return write_table(df, layer_dir, name, MONTH, rebalance=True)
 
 
@@ -90,6 +95,12 @@ def overwrite_months(df: DataFrame, layer_dir: str, name: str, months: Iterable[
     overwrite_partitions(df, layer_dir, name, MONTH, [int(m) for m in months], present)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table or file is there. A failing store raises instead of looking empty."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 @dataclass(frozen=True)
 class Merged:
     """What a merge rewrote: the partition values, those left with rows, and their new rows."""
@@ -100,16 +111,18 @@ class Merged:
 
 
 def merge_by_key(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType, key: str,
-                 partition: str, touched: DataFrame, fresh: DataFrame) -> Merged:
+                 partition: str, touched: DataFrame, fresh: DataFrame,
+                 then: Callable[[Merged], object] | None = None) -> Merged:
     """Replace the stored rows of touched keys by their fresh rows (absent = deleted).
 
-    Only partitions that held a touched key, or receive a fresh row, are
-    rewritten. The fresh rows and the new partition contents are checkpointed
-    to the shared folder first, because the table being rewritten is also
-    read. Applying the same merge twice gives the same table. Returns the
-    rewritten partitions and their new contents (materialized), so callers
-    can derive aggregates of exactly those partitions without re-reading.
+    Only partitions that held a touched key, or receive a fresh row, are rewritten.
+    Their new contents are first stored beside the table, then the list of their values,
+    and only then is the table overwritten and ``then`` called, e.g. to update what is
+    derived from these partitions. A merge that is stopped after the list is stored is
+    completed by the next one, ``then`` included; one stopped earlier has changed
+    nothing. Applying the same merge twice gives the same table.
     """
+    complete_merge(spark, layer_dir, name, schema, partition, then)
     stored = read_stored(spark, layer_dir, name, schema)
     fresh = fresh.select(*schema.fieldNames()).checkpoint()
     old = stored.join(touched, key, "left_semi").select(partition)
@@ -117,10 +130,31 @@ def merge_by_key(spark: SparkSession, layer_dir: str, name: str, schema: T.Struc
     if not values:
         return Merged([], [], None)
     kept = stored.where(F.col(partition).isin(values)).join(touched, key, "left_anti")
-    content = kept.unionByName(fresh).checkpoint()
+    write_table(kept.unionByName(fresh), layer_dir, f"{name}_merging")
+    _store_open_values(spark, layer_dir, name, partition, values)
+    return complete_merge(spark, layer_dir, name, schema, partition, then)
+
+
+def _store_open_values(spark: SparkSession, layer_dir: str, name: str, partition: str, values: list) -> None:
+    """The partitions that a merge has yet to overwrite: one small file, so it is there whole or not at all."""
+    write_table(spark.createDataFrame([(v,) for v in values], f"{partition} int").coalesce(1), layer_dir, f"{name}_merging_values")
+
+
+def complete_merge(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType, partition: str,
+                   then: Callable[[Merged], object] | None = None) -> Merged:
+    """Overwrite the partitions whose new contents are stored, if a merge has left any."""
+    at = table_dir(layer_dir, f"{name}_merging_values")
+    values = [r[0] for r in spark.read.schema(f"{partition} int").parquet(at).collect()] if exists(spark, at) else []
+    if not values:
+        return Merged([], [], None)
+    content = read_stored(spark, layer_dir, f"{name}_merging", schema)
     present = [r[partition] for r in content.select(partition).distinct().collect()]
     overwrite_partitions(content, layer_dir, name, partition, values, present)
-    return Merged(values, present, content)
+    merged = Merged(values, present, content)
+    if then:
+        then(merged)
+    _store_open_values(spark, layer_dir, name, partition, [])
+    return merged
 
 
 def create_empty(spark: SparkSession, layer_dir: str, name: str, schema: T.StructType,
@@ -140,9 +174,10 @@ def month_digest(fact: DataFrame) -> DataFrame:
 
     The digest sums a 64-bit hash of every row as a wide decimal, so it is
     sensitive to how many times a row occurs (a multiset digest); it never
-    needs the rows themselves to be compared side by side.
+    needs the rows themselves to be compared side by side. Hashes pass over
+    NULLs, so whether a column is NULL is hashed too.
     """
-    cols = [c for c in fact.columns if c != MONTH]
+    cols = [x for c in fact.columns if c != MONTH for x in (F.col(c), F.col(c).isNull())]
     h = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.hash(*cols).cast("decimal(38,0)")
     return fact.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h1"),

@@ -45,10 +45,7 @@ def table_buckets(spark: SparkSession, table_dir: str, name: str, schema: T.Stru
     size changed. Asking for a different count for an existing table fails.
     """
     props = storage.table_dir(table_dir, f"{name}_properties")
-    try:
-        stored = spark.read.schema("n_buckets int").json(props).first()
-    except Exception:
-        stored = None
+    stored = spark.read.schema("n_buckets int").json(props).first() if storage.exists(spark, props) else None
     if stored is not None:
         if requested and requested != stored["n_buckets"]:
             raise ValueError(f"{name} was created with {stored['n_buckets']} buckets, not {requested}")

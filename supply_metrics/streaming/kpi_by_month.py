@@ -85,12 +85,12 @@ def process_batch(spark: SparkSession, table_dir: str, customers: DataFrame, bat
     def run(batch: DataFrame, batch_id: int) -> None:
         state = batch.checkpoint()
         fresh = lines_from_state(state, customers, batches, plants, products)
-        merged = storage.merge_by_key(spark, table_dir, LINES, line_schema, "order_id", MONTH,
-                                      state.select("order_id"), fresh)
-        if not merged.values:
-            return
-        # merged.content holds every line of the rewritten months, so their
-        # measures come from it directly.
+        storage.merge_by_key(spark, table_dir, LINES, line_schema, "order_id", MONTH,
+                             state.select("order_id"), fresh, then=update_measures)
+
+    def update_measures(merged: storage.Merged) -> None:
+        # The merge holds every line of the rewritten months, so their measures come from
+        # it directly. It stays open until they are written: a replay updates them too.
         kpis = measures_by(merged.content, ORDER_LINE, [MONTH]).select(*KPI_COLUMNS)
         storage.overwrite_partitions(kpis, table_dir, KPIS, MONTH, merged.values, merged.present)
 
@@ -106,9 +106,7 @@ def maintain_kpis_by_month(spark: SparkSession, source_dir: str, static: Sources
     """
     shared_dir(spark)
     for name, schema, part in ((LINES, schemas.FACT_ORDER_LINE_GOLD, MONTH), (KPIS, KPI_SCHEMA, MONTH)):
-        try:
-            storage.read_stored(spark, table_dir, name, schema).limit(1).collect()
-        except Exception:
+        if not storage.exists(spark, storage.table_dir(table_dir, name)):
             storage.create_empty(spark, table_dir, name, schema, part)
     customers = conform.dim_customer(static.customer_accounts).checkpoint()
     batches = conform.silver_batch(static.batch_records, static.plants, static.products).checkpoint()

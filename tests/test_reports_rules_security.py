@@ -89,3 +89,14 @@ def test_drill_through_filters(spark, small_dir):
                  & (lines.product_id.map(family_of) == "oral_solid")]
     assert sorted(got.order_id) == sorted(want.order_id) and len(got) > 0
     assert list(got.columns) == list(lines.columns)
+
+
+def test_audit_reports_what_a_faulty_filter_lets_through(spark):
+    from pyspark.sql import functions as F
+    from supply_metrics.operators.security import coverage, lines_for_user
+    lines = spark.createDataFrame([(f"unit{i}",) for i in range(1001)], "business_unit string")
+    grants = spark.createDataFrame([("u", "r", f"unit{i}") for i in range(1)], "user_name string, role string, business_unit string")
+    assert coverage(lines, grants).first()["n_foreign_lines"] == 0
+    assert coverage(lines, grants, rule=lambda unit, granted: F.lit(True)).first()["n_foreign_lines"] == 1000
+    many = lines.selectExpr("'u' user_name", "'r' role", "business_unit")
+    assert lines_for_user(lines, many, "u").count() == 1001
