@@ -6,6 +6,8 @@ registry, so no page can redefine a measure.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +50,20 @@ def report_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scorecard(Star.read(spark, raw_dir).gold_order_line)
 
 
-def plant_scorecard(lines: DataFrame, batches: DataFrame, targets: DataFrame) -> DataFrame:
+def plant_scorecard(lines: DataFrame, batches: DataFrame, targets: DataFrame,
+                    by: Sequence[str] = ("plant_id",)) -> DataFrame:
     """All nine measures per plant, long format, against the plant's target.
 
-    Both facts are stacked and aggregated per plant in one pass; each measure
+    ``by`` may add further columns of both facts to the plant, such as the month.
+    Both facts are stacked and aggregated per group in one pass; each measure
     sees only its own fact's rows, so a plant with no batches gets NULL batch
     measures. Targets (master data) are joined on (plant, measure).
     """
-    names = list(MEASURES)
-    wide = both_facts(lines, batches, keep=["plant_id"]).groupBy("plant_id").agg(
-        *snapshot_columns())
-    long = wide.unpivot("plant_id", names, "measure", "value")
+    wide = both_facts(lines, batches, keep=by).groupBy(*by).agg(*snapshot_columns())
+    long = wide.unpivot(list(by), list(MEASURES), "measure", "value")
     t = targets.select("plant_id", "measure", "target_value")
     return long.join(t, ["plant_id", "measure"], "left").select(
-        "plant_id", "measure", "value", "target_value",
+        *by, "measure", "value", "target_value",
         (F.col("value") - F.col("target_value")).alias("gap"))
 
 
@@ -71,6 +73,13 @@ def report_plant(spark: SparkSession, raw_dir: str) -> DataFrame:
     return plant_scorecard(star.gold_order_line, star.gold_batch, star.sources.kpi_targets)
 
 
+def report_plant_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Plant performance by month: nine measures per plant and month with target and gap."""
+    star = Star.read(spark, raw_dir)
+    return plant_scorecard(star.gold_order_line, star.gold_batch, star.sources.kpi_targets,
+                           by=["plant_id", "month_index"])
+
+
 def report_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Right-first-time and deviation rate by plant and product family."""
     star = Star.read(spark, raw_dir)
@@ -173,6 +182,16 @@ REPORT_PLANT_SQL = CONFORMED_STAR_CTES + f"""
 SELECT l.plant_id, l.measure, l.value, t.target_value, l.value - t.target_value AS gap
 FROM long l LEFT JOIN kpi_targets t ON t.plant_id = l.plant_id AND t.measure = l.measure
 """
+REPORT_PLANT_TREND_SQL = CONFORMED_STAR_CTES + f"""
+, lm AS (SELECT plant_id, month_index, {LINE_MEASURES_SQL} FROM gold_order_line GROUP BY plant_id, month_index)
+, bm AS (SELECT plant_id, month_index, {BATCH_MEASURES_SQL} FROM gold_batch GROUP BY plant_id, month_index)
+, wide AS (SELECT * FROM lm FULL JOIN bm USING (plant_id, month_index))
+, long AS (
+    SELECT plant_id, month_index, measure, value FROM wide UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(MEASURES)}))
+)
+SELECT l.plant_id, l.month_index, l.measure, l.value, t.target_value, l.value - t.target_value AS gap
+FROM long l LEFT JOIN kpi_targets t ON t.plant_id = l.plant_id AND t.measure = l.measure
+"""
 REPORT_QUALITY_SQL = CONFORMED_STAR_CTES + """
 SELECT b.plant_id, p.family,
     CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE right_first_time) / count(*) AS rft_pct,
