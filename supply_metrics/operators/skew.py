@@ -16,17 +16,13 @@ explicitly:
    (key, salt). A hot key's rows spread over as many tasks as its size needs
    (about a million rows each); other keys join as before.
 
-A :class:`Lookup` decides between the two ways up front: when an upper bound
-on the dimension's rows (the row count of the raw table it is built from, a
-metadata-only count) is within ``BROADCAST_MAX_ROWS``, the dimension is
-broadcast outright and no hot-key scan is needed; beyond that bound the join
-is salted on the detected hot keys.
+Whether a dimension is broadcast is left to Spark, which compares its size in bytes
+with the session's threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +30,12 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001          # a key above 0.1% of the rows may be hot (at most 1000 keys)
 HOT_MIN_ROWS = 1_000_000   # ...and only if it has more rows than one task should handle
 ROWS_PER_SALT = 1_000_000  # a hot key is split into pieces of about this many rows
-MAX_SALTS = 4096
 SALTS = 64                 # pieces per hot key when only the keys (not their sizes) are known
 SALT = "_salt"
-BROADCAST_MAX_ROWS = 2_000_000  # a dimension bounded by this many rows (a few hundred MB at
-                                # most for narrow dimension rows) is broadcast outright
 
 
 def salts_for(n_rows: int, rows_per_salt: int = ROWS_PER_SALT) -> int:
-    return int(min(MAX_SALTS, max(2, -(-n_rows // rows_per_salt))))
+    return max(2, -(-n_rows // rows_per_salt))
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
@@ -64,55 +57,16 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     return {r[key]: salts_for(r["n"], rows_per_salt) for r in rows}
 
 
-class Lookup:
-    """How a fact joins one dimension: broadcast below a proven row bound, salted above it.
-
-    ``rows_bound`` and ``hot_keys`` are computed on first use: the bound is a
-    row count of the table the dimension is derived from (never fewer rows than
-    the dimension), and the hot keys are only looked for when the dimension is
-    too large to broadcast.
-    """
-
-    def __init__(self, rows_bound: Callable[[], int], hot_keys: Callable[[], Mapping],
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS):
-        self._rows_bound = rows_bound
-        self._hot_keys = hot_keys
-        self.max_broadcast_rows = max_broadcast_rows
-
-    @cached_property
-    def rows_bound(self) -> int:
-        return self._rows_bound()
-
-    @cached_property
-    def broadcast(self) -> bool:
-        return self.rows_bound <= self.max_broadcast_rows
-
-    @cached_property
-    def hot(self) -> Mapping:
-        return {} if self.broadcast else self._hot_keys()
-
-
-def lookup_for(dimension_source: DataFrame, fact: DataFrame, key: str) -> Lookup:
-    """A :class:`Lookup` for joining ``fact`` to a dimension built from ``dimension_source``."""
-    return Lookup(lambda: dimension_source.count(),
-                  lambda: hot_keys(fact.select(key), key))
-
-
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
-                hot: Sequence | Mapping | Lookup, salt_from: str, salts: int = SALTS) -> DataFrame:
+                hot: Sequence | Mapping, salt_from: str, salts: int = SALTS) -> DataFrame:
     """``fact.join(dim, key, how)`` with the rows of hot keys spread over several tasks.
 
-    ``hot`` is either the hot keys (each split into ``salts`` pieces), a
-    mapping from hot key to its number of pieces, as :func:`hot_keys` returns,
-    or a :class:`Lookup`, which broadcasts a provably small dimension instead.
+    ``hot`` is either the hot keys (each split into ``salts`` pieces) or a
+    mapping from hot key to its number of pieces, as :func:`hot_keys` returns.
     ``dim`` must hold at most one row per key (a dimension), so every fact row
     matches exactly the one copy carrying its salt and the result equals the
     plain join. Supported for inner, left and left-semi joins.
     """
-    if isinstance(hot, Lookup):
-        if hot.broadcast:
-            return fact.join(F.broadcast(dim), key, how)
-        hot = hot.hot
     if not hot:
         return fact.join(dim, key, how)
     pieces = dict(hot) if isinstance(hot, Mapping) else {k: salts for k in hot}

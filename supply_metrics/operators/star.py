@@ -70,16 +70,16 @@ class Star:
         return flags.gold_batch(self.silver_batch)
 
     @cached_property
-    def hot_customers(self) -> skew.Lookup:
-        """How lines join customers: broadcast if provably small, else hot customers salted."""
+    def hot_customers(self) -> dict:
+        """Customers with so many lines that their rows are split over several tasks."""
         s = self.sources
-        return skew.lookup_for(s.customer_accounts, s.order_lines, "customer_id")
+        return skew.hot_keys(s.order_lines, "customer_id")
 
     @cached_property
-    def hot_batches(self) -> skew.Lookup:
-        """How lines join batches: broadcast if provably small, else hot batches salted."""
+    def hot_batches(self) -> dict:
+        """Batches with so many lines that their rows are split over several tasks."""
         s = self.sources
-        return skew.lookup_for(s.batch_records, s.order_batch_links, "batch_id")
+        return skew.hot_keys(s.order_batch_links, "batch_id")
 
     @cached_property
     def _lines_with_unit(self) -> DataFrame:

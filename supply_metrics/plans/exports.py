@@ -24,7 +24,8 @@ def export_breakdowns_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
             "dim_customer": star.dim_customer,
             "dim_business_unit": conform.dim_business_unit(star.dim_customer)}
     export_dir = fresh_dir(spark, "exports")
-    for name, df in exports.breakdowns(star.gold_order_line, star.gold_batch, dims).items():
+    lines = star.gold_order_line.checkpoint()  # read by several exports
+    for name, df in exports.breakdowns(lines, star.gold_batch, dims).items():
         exports.write_csv(df, export_dir, name)
     return exports.breakdown_counts(spark, export_dir)
 

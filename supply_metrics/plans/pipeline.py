@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supply_metrics import schemas
 from supply_metrics.functions.columns import MONTH_DAYS
@@ -24,6 +25,7 @@ from supply_metrics.sources.extracts import Sources, read_table
 
 RUN_ID = "run_id"
 BRONZE_PARTITIONS = {"batch_records": "plant_id", "order_lines": "plant_id"}
+PLANT_TEXT = "plant_text"  # a folder name cannot tell an empty plant id from NULL
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -32,10 +34,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # ---- bronze ------------------------------------------------------------------
 
+def as_landed(df: DataFrame, name: str, run_id: str) -> DataFrame:
+    """An extract with its run id and, where plants become folders, the exact plant id."""
+    df = df.withColumn(RUN_ID, F.lit(run_id))
+    return df.withColumn(PLANT_TEXT, F.col("plant_id")) if name in BRONZE_PARTITIONS else df
+
+
 def ingest_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str, run_id: str) -> dict[str, str]:
     """Land the five extracts as they are, plus the run id, replacing the previous landing."""
     def land(name, schema):
-        df = read_table(spark, raw_dir, name, schema).withColumn(RUN_ID, F.lit(run_id))
+        df = as_landed(read_table(spark, raw_dir, name, schema), name, run_id)
         return lambda: storage.write_table(df, bronze_dir, name, BRONZE_PARTITIONS.get(name))
 
     return storage.run_concurrently({n: land(n, s) for n, s in schemas.EXTRACTS.items()})
@@ -45,7 +53,13 @@ def read_bronze(spark: SparkSession, bronze_dir: str, with_run_id: bool = False)
     """The bronze tables by name, read with their declared schemas."""
     out = {}
     for name, schema in schemas.EXTRACTS.items():
-        df = storage.read_stored(spark, bronze_dir, name, schemas.with_run_id(schema))
+        schema = schemas.with_run_id(schema)
+        if name in BRONZE_PARTITIONS:
+            stored = T.StructType([*schema.fields, T.StructField(PLANT_TEXT, T.StringType())])
+            df = storage.read_stored(spark, bronze_dir, name, stored).withColumn(
+                "plant_id", F.coalesce(PLANT_TEXT, "plant_id")).drop(PLANT_TEXT)
+        else:
+            df = storage.read_stored(spark, bronze_dir, name, schema)
         out[name] = df if with_run_id else df.drop(RUN_ID)
     return out
 
@@ -109,8 +123,8 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     lines = conform.silver_order_line(
         b["order_lines"], b["shipments"], b["order_batch_links"], stored_customers,
         stored_batches, plants, products, month_days,
-        hot_customers=skew.lookup_for(b["customer_accounts"], b["order_lines"], "customer_id"),
-        hot_batches=skew.lookup_for(b["batch_records"], b["order_batch_links"], "batch_id"))
+        hot_customers=skew.hot_keys(b["order_lines"], "customer_id"),
+        hot_batches=skew.hot_keys(b["order_batch_links"], "batch_id"))
     storage.run_concurrently({
         "dim_business_unit": lambda: storage.write_table(
             conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit"),
@@ -143,7 +157,7 @@ def silver_build(spark: SparkSession, raw_dir: str) -> DataFrame:
 def gold_facts(silver_lines: DataFrame, silver_batches: DataFrame,
                customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both gold facts from silver; the customer lookup is broadcast or salted (see skew)."""
-    hot = skew.lookup_for(customers, silver_lines, "customer_id")
+    hot = skew.hot_keys(silver_lines, "customer_id")
     return flags.gold_order_line(silver_lines, customers, hot), flags.gold_batch(silver_batches)
 
 

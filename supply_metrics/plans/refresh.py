@@ -191,7 +191,7 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     late_ids = (_late(e["order_lines"], since).select("order_id")
                 .unionByName(_late(e["shipments"], since).select("order_id"))
                 .unionByName(_late(e["order_batch_links"], since).select("order_id")))
-    hot = skew.lookup_for(late_customers, e["order_lines"], "customer_id")
+    hot = skew.hot_keys(e["order_lines"], "customer_id")
     by_customer = skew.salted_join(e["order_lines"].select("order_id", "customer_id"),
                                    late_customers, "customer_id", "left_semi", hot,
                                    "order_id").select("order_id")

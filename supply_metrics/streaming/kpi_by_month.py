@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from supply_metrics import schemas
 from supply_metrics.functions.measures import ORDER_LINE, measures_by
 from supply_metrics.operators import conform, flags
+from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.session import fresh_dir, shared_dir
 from supply_metrics.sources import storage
 from supply_metrics.sources.extracts import Sources
@@ -69,10 +70,9 @@ def lines_from_state(state: DataFrame, customers: DataFrame, batches: DataFrame,
                      plants: DataFrame, products: DataFrame) -> DataFrame:
     """Conformed, flagged lines of the order ids whose three survivors are all known."""
     present = state.where(F.col("o").isNotNull() & F.col("s").isNotNull() & F.col("l").isNotNull())
-    orders = present.select("order_id", "o.*")
-    ships = present.select("order_id", "s.*")
-    links = present.select("order_id", "l.*")
-    matched = conform.match_survivors(orders, ships, links)
+    matched = present.select("order_id", *[
+        F.col(f"{survivor}.{field}") for survivor in ("o", "s", "l")
+        for field in state.schema[survivor].dataType.fieldNames() if field != EXTRACTED_AT])
     valid = conform.validate_lines(matched, customers, batches, plants, products,
                                    with_business_unit=True)
     return flags.flag_lines(valid)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics import schemas
-from supply_metrics.plans.pipeline import BRONZE_PARTITIONS, RUN_ID
+from supply_metrics.plans.pipeline import BRONZE_PARTITIONS, as_landed
 from supply_metrics.session import fresh_dir
 from supply_metrics.sources import storage
 from supply_metrics.streaming.sources import extract_stream
@@ -30,7 +30,7 @@ def land_extracts(spark: SparkSession, source_dir: str, bronze_dir: str, checkpo
     queries = []
     for name in schemas.EXTRACTS:
         stream = extract_stream(spark, source_dir, name, max_files_per_trigger)
-        w = (stream.withColumn(RUN_ID, F.lit(run_id)).writeStream.format("parquet")
+        w = (as_landed(stream, name, run_id).writeStream.format("parquet")
              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
              .trigger(availableNow=True))
         if name in BRONZE_PARTITIONS:

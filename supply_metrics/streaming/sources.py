@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from supply_metrics import schemas
 from supply_metrics.functions.columns import nan_as_null
 from supply_metrics.operators.survivor import EXTRACTED_AT
+from supply_metrics.session import recommended_conf
 from supply_metrics.sources.extracts import table_path
 
 
@@ -19,11 +20,14 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     A stateful stream keeps the number of state partitions it started with for
     its whole life. Starting it from a child session sizes that number to the
     cluster's parallelism (or ``state_partitions``) without changing the
-    caller's session settings.
+    caller's session settings. Its state lies on disk, not in the heap.
     """
     child = spark.newSession()
     n = state_partitions or spark.sparkContext.defaultParallelism
     child.conf.set("spark.sql.shuffle.partitions", str(n))
+    for name, value in recommended_conf().items():
+        if name.startswith("spark.sql.streaming.stateStore."):
+            child.conf.set(name, value)
     return child
 
 

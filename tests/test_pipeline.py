@@ -14,7 +14,8 @@ from supply_metrics.plans import exports as export_plans
 from supply_metrics.plans import kpis, pipeline, reconcile, refresh
 from supply_metrics.session import fresh_dir
 from supply_metrics.sources import storage
-from supply_metrics.sources.extracts import Sources
+from supply_metrics.sources.extracts import Sources, read_table
+from supply_metrics.streaming import landing
 from tests.conftest import assert_matches_sql, assert_same_rows
 
 CASES = [
@@ -159,3 +160,19 @@ def test_json_snapshot_keeps_nulls(spark, small_dir, tmp_path):
     exports.write_snapshot_json(spark_empty, d)
     back = exports.read_snapshot_json(spark, d).first()
     assert back["n_order_lines"] == 0 and back["otif_pct"] is None and back["n_batches"] == 0
+
+
+def test_plant_ids_land_exactly(spark, small_dir, tmp_path):
+    # Plant ids made up for the test: they differ only in white space, or are empty.
+    plants = ["", " 007", "007"]
+    for name, schema in schemas.EXTRACTS.items():
+        df = read_table(spark, small_dir, name, schema).limit(3)
+        if name == "order_lines":
+            df = df.limit(1).drop("plant_id").withColumn(
+                "plant_id", F.explode(F.array(*map(F.lit, plants)))).select(*schema.fieldNames())
+        df.write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    pipeline.ingest_bronze(spark, f"{tmp_path}/raw", f"{tmp_path}/bronze", "r")
+    landing.land_extracts(spark, f"{tmp_path}/raw", f"{tmp_path}/streamed", f"{tmp_path}/offsets", "r")
+    for folder in ("bronze", "streamed"):
+        lines = pipeline.read_bronze(spark, f"{tmp_path}/{folder}")["order_lines"]
+        assert sorted(r.plant_id for r in lines.collect()) == plants

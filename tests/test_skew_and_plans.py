@@ -61,7 +61,7 @@ def test_hot_keys_are_bounded_and_found(spark, odd_dir):
 def test_salts_scale_with_key_size(spark):
     assert skew.salts_for(2_500_000) == 3
     assert skew.salts_for(10) == 2
-    assert skew.salts_for(10**13) == skew.MAX_SALTS
+    assert skew.salts_for(10**13) == 10**7
     # Mixed piece counts per key give the same rows as a plain join.
     fact = spark.range(3000).select(F.col("id").cast("string").alias("order_id"),
                                     F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b")
@@ -116,22 +116,10 @@ def test_month_refresh_prunes_partitions_and_columns(spark, small_dir):
     assert "batch_id" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_lookup_broadcasts_small_dimensions_and_salts_large_ones(spark, odd_dir):
-    star = Star.read(spark, odd_dir)
-    src = star.sources
-    lines = src.order_lines.select("order_id", "customer_id")
-    calls = []
-
-    def hot():
-        calls.append(1)
-        return skew.hot_keys(lines, "customer_id", share=0.01, min_rows=10)
-
-    small = skew.Lookup(lambda: src.customer_accounts.count(), hot)
-    joined = skew.salted_join(lines, star.dim_customer, "customer_id", "inner", small, "order_id")
-    joined.collect()
-    assert small.broadcast and not calls and "BroadcastHashJoin" in _plan(joined)
-
-    large = skew.Lookup(lambda: src.customer_accounts.count(), hot, max_broadcast_rows=0)
-    salted = skew.salted_join(lines, star.dim_customer, "customer_id", "inner", large, "order_id")
-    assert not large.broadcast and calls and large.hot
-    assert sorted(salted.collect()) == sorted(joined.select(*salted.columns).collect())
+def test_no_broadcast_beyond_the_byte_threshold(spark, odd_dir):
+    assert "BroadcastHashJoin" in _plan(Star.read(spark, odd_dir).gold_order_line)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(Star.read(spark, odd_dir).gold_order_line)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
