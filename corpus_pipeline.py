@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supply_metrics.llm.credentials import mask_secrets
 from supply_metrics.llm.packing import pack_documents
 from supply_metrics.llm.quality_rules import keep_good
-from supply_metrics.llm.simhash import near_duplicates
+from supply_metrics.llm.simhash import keep_one_of_each
 from supply_metrics.llm.storing import stored, table
 from supply_metrics.llm.vocabulary import vocabulary_path
 
@@ -21,9 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents whose group has one of a smaller id."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return keep_one_of_each(docs)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -109,7 +109,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -
     live if at most ``most_owners`` owners have it, or if only one text does, however often
     that text is copied. ``live`` has the same spans as structs, without examples. Also
     returned: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` (of the spans
-    of these three kinds) and ``n_examples``. NULL texts count as empty, a NULL owner as one
+    of these three kinds), ``n_examples`` and ``content`` (a hash of the text). NULL texts count as empty, a NULL owner as one
     owner. Repeated rows are each reported.
     """
     rows = scan(docs, owner)
@@ -128,7 +128,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -
         "doc_id", "n_assign", "n_access", "n_hex", "base_sha256",
         F.array_join(F.transform(F.filter("judged", lambda s: s["live"] | F.get(always, s["kind"])), written), ",").alias("spans"),
         F.filter("judged", lambda s: s["live"]).alias("live"),
-        F.size(F.filter("judged", lambda s: ~s["live"])).alias("n_examples"),
+        F.size(F.filter("judged", lambda s: ~s["live"])).alias("n_examples"), "content",
     )
 
 
@@ -136,19 +136,20 @@ def mask_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2, m
     """``docs`` with each live-looking secret of its text replaced by ``mask``; examples stay.
 
     Secrets that overlap get one mask. Columns and rows stay as they are, but for ``n_chars``, if there is one, which follows the
-    text. Rows are matched by ``doc_id``, which must be unique and not NULL.
+    text. Repeated rows, and different texts that share an id or have none, are each masked.
     """
     # Overlapping spans become one. Masking goes from the last to the first, so that earlier positions stay valid.
     apart = F.expr("""reverse(aggregate(live, cast(array() AS array<struct<start:int,end:int>>), (seen, s) ->
         if(coalesce(s.start < try_element_at(seen, -1).end, false),
            concat(slice(seen, 1, size(seen) - 1), array(struct(element_at(seen, -1).start, greatest(element_at(seen, -1).end, s.end) AS end))),
            concat(seen, array(struct(s.start, s.end))))))""")
-    secrets = find_secrets(docs, owner, most_owners).where(F.size("live") > 0).select(F.col("doc_id").alias("masked_id"), apart.alias("masked_spans"))
+    secrets = find_secrets(docs, owner, most_owners).where(F.size("live") > 0).select(
+        F.col("doc_id").alias("masked_id"), F.col("content").alias("masked_content"), apart.alias("masked_spans")).dropDuplicates(["masked_id", "masked_content"])
     masked = F.aggregate("masked_spans", F.col("text"), lambda text, s: F.overlay(text, F.lit(mask), s["start"] + 1, s["end"] - s["start"]))
-    out = docs.join(secrets, F.col("doc_id") == F.col("masked_id"), "left").withColumn(
-        "text", F.when(F.col("masked_id").isNull(), F.col("text")).otherwise(masked))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("masked_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("masked_content"))
+    out = docs.join(secrets, same, "left").withColumn("text", F.when(F.col("masked_spans").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("masked_id").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+        out = out.withColumn("n_chars", F.when(F.col("masked_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
 
 

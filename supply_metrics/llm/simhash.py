@@ -13,7 +13,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -56,16 +56,21 @@ def majority_bits(hashes: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id_col`` and ``fingerprint`` (long) of each row; zero for a text without words or NULL."""
+def content_hash() -> Column:
+    """With ``doc_id`` it tells rows apart that share an id by mistake."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``doc_id``, ``content`` and ``fingerprint`` (longs) of each row; zero for a text without words or NULL."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
+            texts = batch.column(2).cast(pa.large_binary())
             bits = majority_bits([shingle_hashes(t.as_py(), shingle_words) for t in texts])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], [id_col, "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits)], ["doc_id", "content", "fingerprint"])
 
-    rows = docs.select(id_col, F.col(text_col).cast("string"))
-    return rows.mapInArrow(compute, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), content_hash().alias("content"), F.col("text").cast("string"))
+    return rows.mapInArrow(compute, "doc_id long, content long, fingerprint long")
 
 
 def block_masks(distance: int) -> list[int]:
@@ -98,22 +103,50 @@ def near_links(prints: DataFrame, distance: int = 3, piece_rows: int = PIECE_ROW
     return in_blocks(rows, ["pair", "bits"], "fingerprint", piece_rows).mapInArrow(compare, "a long, b long")
 
 
+def classified(docs: DataFrame, shingle_words: int, distance: int, piece_rows: int) -> DataFrame:
+    """``doc_id``, ``content``, ``fingerprint``, ``class`` (its smallest fingerprint) and ``component_id`` of each row."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    links = near_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), distance, piece_rows)
+    found = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), F.col("component").alias("class"))
+    linked = found.join(distinct, "fingerprint").groupBy("class").agg(F.min("first_id").alias("component_id"))
+    classes = distinct.join(found.join(linked, "class"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("class", "fingerprint").alias("class"), F.coalesce("component_id", "first_id").alias("component_id"))
+    return prints.join(classes, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that links of at most ``distance``
     differing bits lead to, the document's own included. Texts without words, empty or
     NULL, share fingerprint zero and link like any other. Repeated rows are returned as
-    often as they come. Equal fingerprints are compared once, whatever their number.
+    often as they come. A group in which no row has an id has none either. Equal fingerprints are compared once, whatever their number.
     """
-    prints = stored(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words=shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    found = connected_components(near_links(distinct.where("node is not null"), distance, piece_rows), "a", "b")
-    classes = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(
+    return classified(docs, shingle_words, distance, piece_rows).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one of the smallest ``doc_id``.
+
+    Of repeated rows one stays. Rows without an id give way to those with one. Different
+    texts that share an id are judged each.
+    """
+    key = ["doc_id", "content"]
+    rows = stored(classified(docs, shingle_words, distance, piece_rows).groupBy("class", *key).agg(F.count("*").alias("copies")), "near-duplicate-rows")
+    best = rows.groupBy("class").agg(F.count("*").alias("members"), F.min(F.struct(F.col("doc_id").isNull(), *key)).alias("best"))
+    stays = F.struct(F.col("doc_id").isNull(), *key).eqNullSafe(F.col("best")) | F.col("best").isNull()
+    # Documents without any copy, which are most, need no entry.
+    copied = stored(rows.join(best.where("members > 1"), "class", "left").withColumn("stays", stays).where("copies > 1 or not stays").select(
+        F.col("doc_id").alias("copied_id"), F.col("content").alias("copied_content"), "stays"), "copied-rows")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), content_hash().alias("content"))
+    same = F.col("doc_id").eqNullSafe(F.col("copied_id")) & (F.col("content") == F.col("copied_content"))
+    single = whole.join(copied, same, "left_anti")
+    repeated = whole.join(copied.where("stays"), same, "left_semi").dropDuplicates(key)
+    return single.unionAll(repeated).select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: which copies would a training set repeat?"""
     return near_duplicates(table(spark, folder, "documents"))

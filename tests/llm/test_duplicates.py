@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from supply_metrics.llm.blocks import spanning_links
 from supply_metrics.llm.components import connected_components
-from supply_metrics.llm.simhash import near_duplicates
+from supply_metrics.llm.simhash import keep_one_of_each, near_duplicates
 from supply_metrics.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -64,7 +64,18 @@ def test_simhash_equals_brute_force(spark, piece_rows):
 
 
 def test_simhash_of_an_empty_table(spark):
-    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert near_duplicates(none).collect() == keep_one_of_each(none).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = ("one two three four", "five six seven eight", "nine ten eleven twelve", "more words of another kind")
+    rows = [(3, a), (1, a), (1, a), (1, b), (2, b), (4, c), (4, c), (5, None), (6, ""), (None, c), (None, d), (None, d), (7, "alone here now")]
+    docs = spark.createDataFrame([(i, t, "clash", 0) for i, t in rows], "doc_id long, text string, content string, id int")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (1, b), (4, c), (5, None), (None, d), (7, "alone here now")], key=str)
 
 
 @pytest.mark.parametrize("piece_rows", [1024, 5])
