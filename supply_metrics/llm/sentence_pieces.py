@@ -25,6 +25,7 @@ from supply_metrics.llm.vocabulary import vocabulary_path
 
 SPACE = "▁"
 REMEMBERED = 500_000
+NEVER = float("-inf")
 
 
 class PieceModel(dict):
@@ -46,29 +47,52 @@ class PieceModel(dict):
             self.written[i] = bytes([b])
         crossing = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         self.words = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
-        self.follows = lru_cache(1 << 18)(lambda a, b: self.merge(a + b) == [p for p in (a, b) if p])
-
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a short string by their definition: the best-scored neighbours are merged first."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, i = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
+        self.history = lru_cache(1 << 17)(self.merge)
+        self.follows = lru_cache(1 << 18)(self.stay_apart)
+
+    def merge(self, text: str) -> list[tuple[float, str, str]]:
+        """What becomes of a short string: the best-scored neighbours are merged first, the leftmost of equals.
+
+        Before each merge, and after the last: the neighbours' score, the first and the last part.
+        """
+        parts, steps = list(text), []
+        while True:
+            score, i = max(((self.scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(NEVER, 0))
+            steps.append((score, parts[0], parts[-1]))
+            if score == NEVER:
+                return steps
             parts[-i:2 - i] = [parts[-i] + parts[1 - i]]
-        return parts
+
+    def stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging the two strings together gives ``before`` (a piece, or nothing) and ``piece``."""
+        right = self.history(piece)
+        if right[-1][1] != piece or not before:
+            return right[-1][1] == piece
+        left, i, j = self.history(before), 0, 0
+        while True:
+            (in_left, _, last), (in_right, first, _) = left[i], right[j]
+            across = self.scores.get(last + first, NEVER)
+            if across > in_left and across >= in_right:
+                return False
+            if in_left == in_right == NEVER:
+                return True
+            if in_left >= in_right:
+                i += 1
+            else:
+                j += 1
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, each given out once no later sign can change it."""
-        last, done = {0: ""}, 0
-        for end in range(1, len(text) + 1):
-            for start in range(end - 1, max(end - self.longest, done) - 1, -1):
+        last, done, size = {0: ""}, 0, len(text)
+        pieces, follows, longest = self.pieces, self.follows, self.longest
+        for end in range(1, size + 1):
+            for start in range(end - 1, max(end - longest, done) - 1, -1):
                 piece = text[start:end]
-                if start in last and (piece in self.pieces or end - start == 1) and self.follows(last[start], piece):
+                if (piece in pieces or end - start == 1) and follows(last[start], piece):
                     last[end] = piece
                     break
-            if end == len(text) or end % self.longest == 0:
-                open_ends = {end} if end == len(text) else {p for p in last if p > end - self.longest}
+            if end == size or end % longest == 0:
+                open_ends = {end} if end == size else {p for p in last if p > end - longest}
                 while len(open_ends) > 1:
                     latest = max(open_ends)
                     open_ends.remove(latest)
@@ -80,13 +104,19 @@ class PieceModel(dict):
                     at -= len(last[at])
                 yield from reversed(path)
                 done = meeting
-                last = {p: piece for p, piece in last.items() if p >= done}
-
-    def ids(self, word: str) -> list[int]:
-        return [i for p in self.search(word) for i in (
-            [self.pieces[p]] if p in self.pieces else [self.bytes[b] for b in p.encode()] if self.bytes else [self.library.unk_id()])]
-
-    def __missing__(self, word: str) -> list[int]:
+                if end < size:
+                    last = {p: piece for p, piece in last.items() if p >= done}
+
+    def ids(self, word: str) -> tuple[int, ...]:
+        found: list[int] = []
+        for p in self.search(word):
+            if p in self.pieces:
+                found.append(self.pieces[p])
+            else:
+                found.extend([self.bytes[b] for b in p.encode()] if self.bytes else [self.library.unk_id()])
+        return tuple(found)  # unlike lists, many remembered tuples of numbers cost the garbage collector nothing
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.ids(word)
         if len(word) <= 4 * self.longest:
             if len(self) >= REMEMBERED:
