@@ -19,6 +19,18 @@ def test_template_text_is_told_apart(spark):
     assert got[4] == "Story 4\n\nPart 4.0 of the story.\n\nPart 4.1 of the story."
 
 
+def test_template_decides_on_marked_pages(spark):
+    """Headlines before the article and bodies beside article cards stay; fixed text inside the article goes."""
+    html = ("<main><h1>Headline {0}</h1><article><h5>Read by thousands</h5><p>Body {0}.</p><p>More {0}.</p></article></main>",
+            "<div class=content><h1>Headline {0}</h1><p>Body {0}.</p></div><article><h3>Card {0}</h3></article>")
+    rows = [(10 * k + i, f"https://h{k}.example/{i}", html[k].format(i)) for k in range(2) for i in range(8)] + [
+        (90 + k, f"https://alone{k}.example/", html[k].format(9)) for k in range(2)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[4] == "Headline 4\n\nBody 4.\n\nMore 4."
+    assert got[14] == "Headline 4\n\nBody 4.\n\nCard 4"
+    assert got[90] == "Headline 9\n\nRead by thousands\n\nBody 9.\n\nMore 9." and got[91] == "Headline 9\n\nBody 9.\n\nCard 9"
+
+
 def test_wrapper_has_optional_and_repeated_parts(spark):
     html = ["<article><h1>A</h1><p>x</p></article>", "<article><h1>B</h1><p>y</p><p>z</p><table><tr><td>1</td></tr></table></article>"]
     rows = [("h", x) for x in html]
