@@ -31,6 +31,15 @@ def test_template_decides_on_marked_pages(spark):
     assert got[90] == "Headline 9\n\nRead by thousands\n\nBody 9.\n\nMore 9." and got[91] == "Headline 9\n\nBody 9.\n\nCard 9"
 
 
+def test_parts_of_a_single_page_are_its_own(spark):
+    extra = {3: "<table><tr><td>Only here</td></tr></table>", 5: "<blockquote>Quoted once</blockquote>", 6: "<section><h3>Aside</h3><p>One more.</p></section>"}
+    html = {i: page(i).replace("</h2>", f"</h2>{extra.get(i, '')}") for i in range(8)}
+    rows = [(i + 10 * copy, f"http://h.example/{i}?{copy}", x) for i, x in html.items() for copy in range(4)]
+    got = {r.page_id: r.text.split("\n\n") for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3][:2] == ["Story 3", "Only here"] and got[15][:2] == ["Story 5", "Quoted once"] and got[6][:3] == ["Story 6", "Aside", "One more."]
+    assert not any("Welcome to our site" in x or "All rights reserved" in x for x in got.values())
+
+
 def test_wrapper_has_optional_and_repeated_parts(spark):
     html = ["<article><h1>A</h1><p>x</p></article>", "<article><h1>B</h1><p>y</p><p>z</p><table><tr><td>1</td></tr></table></article>"]
     rows = [("h", x) for x in html]
