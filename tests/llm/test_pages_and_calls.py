@@ -2,7 +2,8 @@
 
 import json
 
-from supply_metrics.llm.html_wrappers import extract_text, infer_wrappers
+from supply_metrics.llm.html_tree import page_blocks
+from supply_metrics.llm.html_wrappers import extract_text, infer_wrappers, main_text
 from supply_metrics.llm.tool_calls import link_tool_calls
 
 
@@ -40,6 +41,16 @@ def test_parts_of_a_single_page_are_its_own(spark):
     assert not any("Welcome to our site" in x or "All rights reserved" in x for x in got.values())
 
 
+def test_class_names_do_not_hide_the_article():
+    kept = ('<div class="main-content with-sidebar"><p>Text</p></div>', '<div class="layout has-sidebar"><article><p>Text</p></article></div>',
+            '<article class="post comments-open"><p>Text</p></article>', '<div class="layout sidebar"><article><p>Text</p></article></div>',
+            '<form id="search"><div class="post-body"><p>Text</p></div></form>', '<div class="content related"><p>Text</p></div>',
+            '<main><p>Text</p><div class="related"><article>Card</article></div><div class="cookie-notice">Accept</div></main>',
+            '<article><p>Text</p></article><ul class="comment-list"><li><article>Nice</article></ul><div hidden><article>No</article></div>')
+    for html in kept:
+        assert main_text(page_blocks(html)) == "Text", html
+
+
 def test_wrapper_has_optional_and_repeated_parts(spark):
     html = ["<article><h1>A</h1><p>x</p></article>", "<article><h1>B</h1><p>y</p><p>z</p><table><tr><td>1</td></tr></table></article>"]
     rows = [("h", x) for x in html]
