@@ -4,17 +4,16 @@ An assistant's message makes calls with the JSON text
 ``{"tool_calls": [{"id": ..., "name": ..., "arguments": {...}}]}``; a message of the role
 ``tool`` answers one with ``{"tool_call_id": ..., "content": ...}``. An argument
 ``{"$result": ID}`` stands for the result of another call of the conversation, which
-therefore comes first.
+therefore comes first. Ids may start anew with each message.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supply_metrics.llm.storing import stored
@@ -61,17 +60,38 @@ def check_arguments(arguments: str | None, schema: str | None) -> tuple[str | No
     return canonical(values), sorted(errors), needs
 
 
+def needed_by_calls(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call``, ``id``, ``needs``: for each id whose result a call uses, the call that it means.
+
+    That is the latest call of the id up to the same message (of the call's own id, before
+    it), else the first one after it. ``needs`` is NULL if the conversation has no such call.
+    """
+    @F.arrow_udf("array<string>")
+    def used(arguments: pa.Array) -> pa.Array:
+        return pa.array([check_arguments(a.as_py(), None)[2] for a in arguments], pa.list_(pa.string()))
+
+    # A JSON text with the key $result has it as it is or with escapes; others need not be read.
+    may_use = F.col("arguments").contains("$result") | F.col("arguments").contains("\\u")
+    rows = calls.select("conv_id", "call", used(F.when(may_use, F.col("arguments"))).alias("used")).select("conv_id", "call", F.explode(F.concat(
+        F.array(F.struct(F.col("call.id").alias("id"), F.lit(1).alias("rank"))),
+        F.transform("used", lambda i: F.struct(i.alias("id"), F.when(i == F.col("call.id"), 0).otherwise(2).alias("rank"))))).alias("u")).select(
+        "conv_id", "call", "u.*", F.when(F.col("u.rank") == 1, F.col("call")).alias("made"))
+    of_id = Window.partitionBy("conv_id", "id")
+    before = F.last("made", ignorenulls=True).over(of_id.orderBy("call.turn", "rank", "call").rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("needs", F.coalesce(before, F.min("made").over(of_id))).where("rank != 1").select("conv_id", "call", "id", "needs")
+
+
 def call_depths(needs: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id``, ``depth`` of calls that need others: one more than the deepest of them.
+    """``conv_id``, ``call``, ``depth`` of calls that need others: one more than the deepest of them.
 
     Each round settles the calls whose needs are settled, as many rounds as the longest
     chain has links. Calls in or behind a circle get no row.
     """
-    key = ["conv_id", "call_id"]
+    key = ["conv_id", "call"]
     open_needs, settled, depth = stored(needs.distinct(), "call-needs"), None, 0
     while not open_needs.isEmpty():
         depth += 1
-        waiting = open_needs.select("conv_id", F.col("call_id").alias("needs")).distinct()
+        waiting = open_needs.select("conv_id", F.col("call").alias("needs")).distinct()
         blocked = open_needs.join(waiting, ["conv_id", "needs"], "left_semi").select(*key).distinct()
         ready = stored(open_needs.select(*key).distinct().join(blocked, key, "left_anti").withColumn("depth", F.lit(depth)), "call-depths")
         if ready.isEmpty():
@@ -82,58 +102,64 @@ def call_depths(needs: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row for each tool call, and for each result without a call.
+    """One row for each tool call, and for each result that isn't the first one of a call.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``; ``schemas`` has ``name``, ``parameter``,
     ``type`` and ``required``, a row for each parameter (NULL for a tool without any).
     Returns ``conv_id``, ``call_id``, ``turn``, ``name``, ``depth`` (order within the conversation:
     by depth, then turn), ``status``, ``errors``, ``result_turn`` and ``message``, the call with its
     result as canonical JSON. ``status`` is ``linked``, ``unanswered``, ``orphan`` (a result without
-    a call) or ``circular`` (waits for its own result; its depth is NULL).
+    an earlier call), ``surplus`` (a further result of a call that has one) or ``circular`` (waits
+    for its own result; its depth is NULL). ``turn`` and ``name`` are those of calls.
 
-    If an id is used again in a conversation, its first call counts, and the first result
-    after that call. Messages that aren't such JSON, or have NULLs in their place, make no calls.
+    A result belongs to the latest earlier call of its id. Messages that aren't such JSON, or
+    have NULLs in their place, make no calls.
     """
-    said = messages.select(F.col("conv_id"), F.col("turn").cast("long"), "role", F.col("text").cast("string").alias("text"))
-    made = said.where("role = 'assistant'").select("conv_id", "turn", F.explode(F.from_json("text", CALLS)["tool_calls"]).alias("c"))
-    calls = (made.where("c.id is not null and conv_id is not null").groupBy("conv_id", F.col("c.id").alias("call_id"))
-             .agg(F.min(F.struct("turn", "c.name", "c.arguments")).alias("c")).select("conv_id", "call_id", "c.*"))
-    answers = said.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT).alias("r")).select(
-        "conv_id", F.col("turn").alias("result_turn"), F.col("r.tool_call_id").alias("call_id"), F.col("r.content").alias("result")).where("call_id is not null")
-    first = (answers.join(calls.select("conv_id", "call_id", "turn"), ["conv_id", "call_id"], "left")
-             .where("turn is null or result_turn > turn").groupBy("conv_id", "call_id")
-             .agg(F.min(F.struct("result_turn", "result")).alias("r")).select("conv_id", "call_id", "r.*"))
+    event = "array<struct<id:string,place:int,name:string,arguments:string,result:string>>"
+    none, answer = F.lit(None).cast("string"), F.from_json("text", RESULT)
+    made = F.transform(F.from_json("text", CALLS)["tool_calls"], lambda c, i: F.struct(c["id"], i, c["name"], c["arguments"], none)).cast(event)
+    answers = F.array(F.struct(answer["tool_call_id"], F.lit(-1), none, none, answer["content"])).cast(event)
+    said = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", F.col("text").cast("string").alias("text"))
+    events = (said.where("role in ('assistant', 'tool')")
+              .select("conv_id", "turn", F.explode(F.when(F.col("role") == "assistant", made).otherwise(answers)).alias("e")).select("conv_id", "turn", "e.*")
+              .where("id is not null and (place < 0 or conv_id is not null)").withColumn("digest", F.xxhash64("name", "arguments", "result")))
+    # Equal calls of a repeated message are one here, as they need the same; each still has its row below.
+    call = F.struct("turn", "place", "id", F.xxhash64("name", "arguments").alias("digest")).alias("call")
+    needs = stored(needed_by_calls(events.where("place >= 0").select("conv_id", call, "arguments")), "call-uses")
+    key = ["conv_id", "call"]
+    known = needs.where("needs is not null").select(*key, "needs")
+    waits = needs.groupBy(*key).agg(F.max(F.col("needs").isNotNull()).alias("needing"), F.sort_array(F.collect_set(
+        F.when(F.col("needs").isNull(), F.concat(F.lit("unknown call "), "id")))).alias("lost")).join(call_depths(known), key, "left")
     tools = schemas.groupBy("name").agg(F.to_json(F.sort_array(F.collect_set(
         F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type", "required"))))).alias("schema"))
 
-    @F.arrow_udf("struct<arguments:string,errors:array<string>,needs:array<string>>")
-    def checked(arguments: pa.Array, schema: pa.Array) -> pa.Array:
-        rows = [check_arguments(a.as_py(), s.as_py()) for a, s in zip(arguments, schema)]
-        kind = pa.struct([("arguments", pa.string()), ("errors", pa.list_(pa.string())), ("needs", pa.list_(pa.string()))])
-        return pa.array([dict(zip(("arguments", "errors", "needs"), r)) for r in rows], kind)
-
-    def messages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # In this order, the first result of a call comes right after it.
+    in_order = Window.partitionBy("conv_id", "id").orderBy("turn", "place", "digest")
+    is_call = F.col("place") >= 0
+    linked = events.select(
+        "*", F.lag(is_call).over(in_order).alias("after_call"), F.lead(F.struct("place", "turn", "result")).over(in_order).alias("next"),
+        F.max("place").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("called")).where(is_call | ~F.coalesce("after_call", F.lit(False)))
+    answered = F.col("next.place") < 0
+    out = linked.select("*", F.when(is_call, call).alias("call")).join(waits, key, "left").join(tools, "name", "left").select(
+        "conv_id", F.col("id").alias("call_id"), F.when(is_call, F.col("turn")).alias("turn"), "name",
+        F.when(is_call & ~F.coalesce("needing", F.lit(False)), 0).otherwise(F.col("depth")).alias("depth"),
+        F.when(~is_call, F.when(F.col("called") < 0, "orphan").otherwise("surplus")).when(F.col("needing") & F.col("depth").isNull(), "circular")
+        .when(answered, "linked").otherwise("unanswered").alias("status"),
+        F.when(~is_call, F.col("turn")).when(answered, F.col("next.turn")).alias("result_turn"),
+        "lost", is_call.alias("is_call"), "arguments", F.when(~is_call, F.col("result")).when(answered, F.col("next.result")).alias("result"), "schema")
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch]).select(["call_id", "name", "arguments", "result"]).to_pylist()
-            texts = [canonical({"id": r["call_id"], "name": r["name"], "result": r["result"],
-                                "arguments": json.loads(r["arguments"]) if r["arguments"] else None}) for r in rows]
-            yield batch.drop_columns(["arguments", "result"]).append_column("message", pa.array(texts, pa.string()))
-
-    valid = stored(calls.join(tools, "name", "left").withColumn("a", checked("arguments", "schema")).select(
-        "conv_id", "call_id", "turn", "name", "a.*"), "tool-calls")
-    asked = valid.select("conv_id", "call_id", F.explode("needs").alias("needs"))
-    present = asked.join(valid.select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"], "left_semi").select("conv_id", "call_id", "needs")
-    lost = asked.join(present, ["conv_id", "call_id", "needs"], "left_anti").groupBy("conv_id", "call_id").agg(
-        F.sort_array(F.collect_set(F.concat(F.lit("unknown call "), "needs"))).alias("lost"))
-    needing = present.select("conv_id", "call_id").distinct().withColumn("needing", F.lit(True))
-    key = ["conv_id", "call_id"]
-    out = (valid.join(lost, key, "left").join(needing, key, "left").join(call_depths(present), key, "left")
-           .withColumn("known", F.lit(True)).join(first, key, "full").select(
-        "conv_id", "call_id", "turn", "name",
-        F.when(F.col("known") & F.col("needing").isNull(), 0).otherwise(F.col("depth")).alias("depth"),
-        F.when(F.col("known").isNull(), "orphan").when(F.col("needing") & F.col("depth").isNull(), "circular")
-        .when(F.col("result_turn").isNull(), "unanswered").otherwise("linked").alias("status"),
-        F.concat(F.coalesce("errors", F.expr("cast(array() as array<string>)")), F.coalesce("lost", F.expr("cast(array() as array<string>)"))).alias("errors"),
-        "result_turn", "arguments", "result"))
-    kinds = re.sub(r"^struct<|>$", "", out.drop("arguments", "result").schema.simpleString())
-    return out.select(*out.drop("arguments", "result").columns, "arguments", "result").mapInArrow(messages_of, f"{kinds},message:string".replace(":", " "))
+            errors, texts = [], []
+            for r in batch.select(["call_id", "name", "lost", "is_call", "arguments", "result", "schema"]).to_pylist():
+                arguments, wrong, _ = check_arguments(r["arguments"], r["schema"]) if r["is_call"] else (None, [], [])
+                errors.append(wrong + (r["lost"] or []))
+                rest = canonical({"id": r["call_id"], "name": r["name"], "result": r["result"]})
+                texts.append(f'{{"arguments":{arguments or "null"},{rest[1:]}')
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("conv_id", "call_id", "turn", "name", "depth", "status")), pa.array(errors, pa.list_(pa.string())),
+                 batch.column("result_turn"), pa.array(texts, pa.string())],
+                ["conv_id", "call_id", "turn", "name", "depth", "status", "errors", "result_turn", "message"])
+
+    return out.mapInArrow(checked, f"conv_id {said.schema['conv_id'].dataType.simpleString()}, call_id string, turn long, name string, depth int, "
+                                   "status string, errors array<string>, result_turn long, message string")

@@ -82,9 +82,31 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
             (1, 4, "tool", json.dumps({"tool_call_id": "zz", "content": "lost"})), (1, 5, "assistant", None), (1, 6, "assistant", "{broken"),
             (2, 0, "assistant", json.dumps({"tool_calls": [call("a", "add", x={"$result": "b"}, y=True), call("b", "fly", x={"$result": "a"}), call("c", "add", x={"$result": "q"}, y=1)]}))]
     schemas = spark.createDataFrame([("add", "x", "integer", True), ("add", "y", "integer", True)], "name string, parameter string, type string, required boolean")
-    got = {(r.conv_id, r.call_id): r for r in link_tool_calls(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), schemas).collect()}
+    rows = link_tool_calls(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), schemas).collect()
+    surplus = [(r.conv_id, r.call_id, r.turn, r.result_turn, json.loads(r.message)["result"]) for r in rows if r.status == "surplus"]
+    assert surplus == [(1, "a", None, 3, "late")] and len(rows) == 7
+    got = {(r.conv_id, r.call_id): r for r in rows if r.status != "surplus"}
     assert {k: (r.status, r.depth) for k, r in got.items()} == {
         (1, "a"): ("linked", 0), (1, "b"): ("unanswered", 1), (1, "zz"): ("orphan", None),
         (2, "a"): ("circular", None), (2, "b"): ("circular", None), (2, "c"): ("unanswered", 0)}
     assert got[1, "a"].message == '{"arguments":{"x":2,"y":3},"id":"a","name":"add","result":"5"}'
     assert got[2, "a"].errors == ["y is not of type integer"] and got[2, "b"].errors == ["unknown tool"] and got[2, "c"].errors == ["unknown call q"]
+
+
+def test_ids_that_start_anew_keep_every_call(spark):
+    """Made-up turns, each with the ids c0 and c1; c1 uses the result of c0 in its message, c0 that of c0 before."""
+    said = []
+    for t in range(0, 9, 3):
+        before = {"$result": "c0"} if t else 0
+        said += [(1, t, "assistant", json.dumps({"tool_calls": [call("c0", "add", x=before), call("c1", "add", x={"$result": "c0"})]})),
+                 (1, t + 1, "tool", json.dumps({"tool_call_id": "c0", "content": f"r{t}"})), (1, t + 2, "tool", json.dumps({"tool_call_id": "c1", "content": f"s{t}"}))]
+    said += [(1, 9, "tool", json.dumps({"tool_call_id": "c1", "content": "again"})), (2, 0, "tool", json.dumps({"tool_call_id": "d", "content": "early"})),
+             (2, 1, "assistant", json.dumps({"tool_calls": [call("d", "add", x=1), call("d", "add", x=2)]}))]
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "name string, parameter string, type string, required boolean")
+    rows = link_tool_calls(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), schemas).collect()
+    got = sorted((r.conv_id, r.call_id, -1 if r.turn is None else r.turn, r.status, r.depth, r.result_turn, json.loads(r.message)["result"]) for r in rows)
+    assert got == [(1, "c0", 0, "linked", 0, 1, "r0"), (1, "c0", 3, "linked", 1, 4, "r3"), (1, "c0", 6, "linked", 2, 7, "r6"),
+                   (1, "c1", -1, "surplus", None, 9, "again"),
+                   (1, "c1", 0, "linked", 1, 2, "s0"), (1, "c1", 3, "linked", 2, 5, "s3"), (1, "c1", 6, "linked", 3, 8, "s6"),
+                   (2, "d", -1, "orphan", None, 0, "early"), (2, "d", 1, "unanswered", 0, None, None), (2, "d", 1, "unanswered", 0, None, None)]
+    assert not any(r.errors for r in rows)
