@@ -43,7 +43,7 @@ MEASURES = {
     "n_repeat_words": "coalesce(aggregate(repeated, struct(0 AS n, -3 AS last), (seen, i) -> "
                       "struct(seen.n + least(3, i - seen.last) AS n, i AS last), seen -> seen.n), 0)",
     "n_lines": "size(lines)",
-    "n_stop_words": "size(array_intersect(words, array({})))".format(", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))),
+    "n_stop_words": "size(filter(words, w -> w IN ({})))".format(", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))),
 }
 
 
@@ -73,7 +73,8 @@ BASE_RULES = [
 RULES = [
     Rule("word_length", "word_chars", "n_words", 3, 10),
     Rule("symbols", "n_symbols", "n_words", highest=0.1),
-    Rule("stop_words", "n_stop_words", lowest=1),
+    # Prose lies well above this share, lists of names and codes near 0.
+    Rule("stop_words", "n_stop_words", "n_words", lowest=0.05),
     Rule("repeated_lines", "n_dup_lines", "n_lines", highest=0.5),
 ]
 
