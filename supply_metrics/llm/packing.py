@@ -3,8 +3,8 @@
 A document goes to the tier of the shortest window that holds it. Each tier is packed
 from its own documents; what a long window has left is filled from the tiers below,
 and a document is cut only where nothing fits whole. Every window is full, and all
-window sizes are powers of two, so nothing is padded. The windows of each tier are
-dealt in turn to step groups, which so hold the same mix of lengths.
+window sizes are powers of two, so nothing is padded. The windows are dealt to step
+groups of equal size, which so hold a like mix of lengths.
 
 Packing runs within a partition as it is read, with a bounded number of waiting
 documents: it needs no shuffle, and a lost task packs the same rows again. ``docs``
@@ -95,41 +95,66 @@ class Tiers:
             yield window, out
 
 
+Window = tuple[int, list[Piece]]
+
+
+def step_groups(windows: list[Window], step_tokens: int) -> tuple[list[list[Window]], list[Window]]:
+    """Groups of exactly ``step_tokens``, and the windows left over, which hold a like mix of lengths.
+
+    From the longest on, each window goes to the group that is least full for its size. As sizes are
+    powers of two, a group that isn't full has room for it.
+    """
+    full, rest = divmod(sum(w for w, _ in windows), step_tokens)
+    sizes = [step_tokens] * full + [rest]
+    groups: list[list[Window]] = [[] for _ in sizes]
+    filled = [0] * len(sizes)
+    for window in sorted(windows, key=lambda w: -w[0]):
+        i = min((i for i, size in enumerate(sizes) if filled[i] + window[0] <= size), key=lambda i: filled[i] / sizes[i])
+        groups[i].append(window)
+        filled[i] += window[0]
+    return groups[:-1], groups[-1]
+
+
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "window int, step_group long")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, windows: tuple[int, ...] = (2048, 1024, 512, 256),
-                   step_groups: int = 8, with_ids: bool = False) -> DataFrame:
+                   step_tokens: int = 1 << 17, with_ids: bool = False) -> DataFrame:
     """One row for each piece of a document: where it lies in its document and in which sequence.
 
     A document is the ids of its whole text (none for NULL) and ``end_id``; each id lies in
     exactly one piece. Returns ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
     ``window`` (the sequence's length), ``step_group``, and with ``with_ids`` the ids
-    themselves. The last windows of a partition may be shorter than the shortest tier.
+    themselves. Each step group has ``step_tokens`` ids, a partition's last one maybe fewer. The last windows of a partition may be shorter than the shortest tier.
     Repeated rows are packed as often as they come.
     """
     if any(w & (w - 1) for w in windows):
         raise ValueError("window sizes must be powers of two")
+    if step_tokens < 1 or step_tokens % max(windows):
+        raise ValueError("step_tokens must be a multiple of the longest window")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
-        tiers, counts, sequences = Tiers(list(windows)), dict.fromkeys(range(64), 0), 0
+        tiers, sequences, n_groups = Tiers(list(windows)), 0, 0
+        waiting: list[Window] = []
 
         def packed(last: bool = False) -> Iterator[pa.RecordBatch]:
-            nonlocal sequences
+            nonlocal sequences, n_groups, waiting
             rows = []
-            for window, pieces in tiers.pack(last):
-                group = partition * step_groups + counts[window.bit_length()] % step_groups
-                counts[window.bit_length()] += 1
+            groups, waiting = step_groups(waiting + list(tiers.pack(last)), step_tokens)
+            if last and waiting:
+                groups.append(waiting)
+            for group, (window, pieces) in ((n_groups + i, w) for i, g in enumerate(groups) for w in g):
                 offset = 0
                 for p in pieces:
                     ids = p.ids.astype("<u4")
                     rows.append((p.doc_id, p.start, len(ids), zlib.crc32(ids.tobytes()), p.doc_tokens,
-                                 (partition << 40) + sequences, offset, window, group) + ((ids.tolist(),) if with_ids else ()))
+                                 (partition << 40) + sequences, offset, window, (partition << 40) + group) + ((ids.tolist(),) if with_ids else ()))
                     offset += len(ids)
                 sequences += 1
+            n_groups += len(groups)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
