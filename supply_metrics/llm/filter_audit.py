@@ -7,7 +7,6 @@ every order of the filters follows without another look at the documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import permutations
 
 import pyarrow as pa
@@ -26,26 +25,22 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 CONTINUATION = bytes(range(0x80, 0xC0))  # bytes that don't begin a character in UTF-8
 
 
-def with_text_flags(docs: DataFrame) -> DataFrame:
-    """``id``, ``part``, ``text``, flags ``c`` and ``d``, and ``content``, equal for equal texts only."""
-    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.as_py() for t in batch.column("text")]
-            without = lambda t, dropped: len(t.translate(None, dropped))
-            c = [100 * (len(t) - without(t, CAPITALS)) > MAX_CAPITALS_PERCENT * without(t, CONTINUATION) for t in texts]
-            d = [without(t, SYMBOLS) < len(t) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(c, pa.bool_()), pa.array(d, pa.bool_()), pa.array(map(xxh3_128_digest, texts), pa.binary())],
-                ["id", "part", "text", "c", "d", "content"])
+def without(text: bytes, dropped: bytes) -> int:
+    return len(text.translate(None, dropped))
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"), text.alias("text"))
-    return rows.mapInArrow(flag, "id long, part string, text binary, c boolean, d boolean, content binary")
+
+#: What C, D and E need to know of a text; equal texts have equal contents.
+FACTS = {
+    "c": (pa.bool_(), lambda t: 100 * (len(t) - without(t, CAPITALS)) > MAX_CAPITALS_PERCENT * without(t, CONTINUATION)),
+    "d": (pa.bool_(), lambda t: without(t, SYMBOLS) < len(t)),
+    "content": (pa.binary(), xxh3_128_digest),
+}
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``part``, ``failed`` (a letter for each failed filter), ``good``, ``toxic`` and the number ``n`` of such documents."""
-    matrix, _ = term_matrix(with_text_flags(docs))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("part"), "text")
+    matrix, _ = term_matrix(rows, facts=FACTS)
     flags = row_totals(matrix).select("id", "part", "content", F.concat(
         F.when(F.col("n_words") < MIN_WORDS, "A").otherwise(""),
         F.when(100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"), "B").otherwise(""),

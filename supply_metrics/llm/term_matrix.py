@@ -1,81 +1,83 @@
 """A sparse document-term matrix of a whole corpus, in shards.
 
-Each shard holds the rows of one batch of documents in compressed sparse row form:
-``starts`` says where a document's entries begin, ``terms`` names the words by their
-number in one dictionary of the whole corpus, and ``counts`` says how often each occurs.
+Each shard holds the rows of some documents in compressed sparse row form:
+``starts`` says where a document's entries begin, ``counts`` how often each word occurs,
+and ``terms`` where in the shard's ``numbers`` it stands, which number the words alike in
+the whole corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from supply_metrics.llm.storing import stored
 
+SHARD_DOCS = 1000
+#: Columns computed from the text of each document: name to Arrow type and function of the bytes.
+Facts = dict[str, tuple[pa.DataType, Callable[[bytes], object]]]
+
 
 def lists(values: np.ndarray | pa.Array, sizes: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
 
-def local_shards(docs: DataFrame, text: str) -> DataFrame:
-    """One row per batch of documents; ``terms`` are places in the batch's own list ``words``."""
+def shards_of(docs: DataFrame, text: str, facts: Facts) -> DataFrame:
+    """One row for every ``SHARD_DOCS`` documents, with the ``words`` behind its ``numbers``."""
     others = [c for c in docs.columns if c != text]
+    names = [*others, *facts]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        parts = (batch.slice(i, SHARD_DOCS) for batch in batches for i in range(0, batch.num_rows, SHARD_DOCS))
+        for number, batch in enumerate(parts):
+            texts = [value.as_py() or b"" for value in batch.column(text)]
             place: dict[bytes, int] = {}
             terms, counts, sizes = [], [], []
-            for value in batch.column(text):
-                found = Counter((value.as_py() or b"").split())  # bytes split at ASCII white space only
-                terms.extend(place.setdefault(word, len(place)) for word in found)
+            for value in texts:
+                found = Counter(value.split())  # bytes split at ASCII white space only
+                terms.extend([place.setdefault(word, len(place)) for word in found])
                 counts.extend(found.values())
                 sizes.append(len(found))
             shard = (TaskContext.get().partitionId() << 32) + number
-            rows = pa.StructArray.from_arrays([batch.column(c) for c in others], others)
+            rows = pa.StructArray.from_arrays(
+                [*(batch.column(c) for c in others), *(pa.array(map(fact, texts), kind) for kind, fact in facts.values())], names)
             whole = lambda values: lists(values, [len(values)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard]), whole(rows), whole(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))),
-                 whole(pa.array(terms, pa.int32())), whole(pa.array(counts, pa.int64())), whole(pa.array(list(place), pa.binary()))],
-                ["shard", "docs", "starts", "terms", "counts", "words"])
+                 whole(pa.array(terms, pa.int32())), whole(pa.array(counts, pa.int32())), whole(pa.array(list(place), pa.binary())),
+                 whole(pa.array(np.fromiter(map(xxh3_64_intdigest, place), np.uint64, len(place)).view(np.int64)))],
+                ["shard", "docs", "starts", "terms", "counts", "words", "hashes"])
 
-    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
+    row = ", ".join([*(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != text),
+                     *(f"`{name}`: {from_arrow_type(kind).simpleString()}" for name, (kind, _) in facts.items())])
     return docs.mapInArrow(count, f"shard long, docs array<struct<{row}>>, starts array<long>, terms array<int>, "
-                                  "counts array<long>, words array<binary>")
+                                  "counts array<int>, words array<binary>, numbers array<long>")
 
 
-def term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The matrix (``shard``, ``docs``, ``starts``, ``terms``, ``counts``) and its dictionary (``word``, ``term``).
+def term_matrix(docs: DataFrame, text: str = "text", facts: Facts | None = None) -> tuple[DataFrame, DataFrame]:
+    """The matrix, one row per shard, and its dictionary (``number``, ``word``).
 
     Words are maximal runs of other characters than ASCII white space, case kept, as
     UTF-8 bytes. ``docs`` holds the other columns of each document, in the order of
-    ``starts``, which has one entry more than there are documents. A NULL or empty text is a row without entries.
-    A frequent word is looked up once for each shard, not for each document.
-    """
-    shards = stored(local_shards(docs.withColumn(text, F.col(text).cast("string").cast("binary")), text), "term-shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = stored(words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "term-dictionary")
-    numbers = words.join(dictionary, "word").groupBy("shard").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda x: x["term"]).alias("numbers"))
+    ``starts``, which has one entry more than there are documents; ``facts`` adds columns
+    computed from its text. A NULL or empty text is a row without entries.
 
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
-                places, numbers = row["terms"].flatten(), row["numbers"].flatten()
-                terms = numbers.take(places)
-                yield pa.RecordBatch.from_arrays(
-                    [row["shard"], row["docs"], row["starts"], lists(terms, [len(terms)]), row["counts"]], matrix.names)
-
-    matrix = shards.select("shard", "docs", "starts", F.col("terms").cast("array<long>").alias("terms"), "counts").schema
-    found = shards.drop("words").join(numbers, "shard", "left").withColumn("numbers", F.coalesce("numbers", F.array().cast("array<long>")))
-    return found.mapInArrow(renumber, matrix), dictionary
+    A word's number is its 64-bit hash, so all tasks agree on it without a look-up. The
+    dictionary is only computed where it is used. Should two words ever share a number, it
+    shows both, and their entries in a document stay apart.
+    """
+    matrix = stored(shards_of(docs.withColumn(text, F.col(text).cast("string").cast("binary")), text, facts or {}), "term-matrix")
+    dictionary = matrix.select(F.explode(F.arrays_zip("numbers", "words")).alias("w")).select(
+        F.col("w.numbers").alias("number"), F.col("w.words").alias("word")).distinct()
+    return matrix.drop("words"), dictionary
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def row_totals(matrix: DataFrame) -> DataFrame:
         for batch in batches:
             for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
                 starts, counts = row["starts"].flatten().to_numpy(), row["counts"].flatten().to_numpy()
-                before = np.concatenate([[0], np.cumsum(counts)])
+                before = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
                 docs = row["docs"].flatten()
                 yield pa.RecordBatch.from_arrays(
                     [*docs.flatten(), pa.array(before[starts[1:]] - before[starts[:-1]]), pa.array(np.diff(starts))], [*doc.names, "n_words", "n_distinct"])
