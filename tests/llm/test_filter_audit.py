@@ -66,12 +66,12 @@ def test_no_documents(spark):
 def test_matrix_has_one_number_for_each_word(spark):
     docs = spark.createDataFrame([(i, t) for i, t, _ in TEXTS], "name long, text string").repartition(4)
     matrix, dictionary = term_matrix(docs)
-    word = {r.term: bytes(r.word) for r in dictionary.collect()}
+    word = {r.number: bytes(r.word) for r in dictionary.collect()}
     assert len(set(word.values())) == len(word) == len({w for _, t, _ in TEXTS for w in (t or "").encode().split()})
     got = []
     for r in matrix.collect():
         for doc, a, b in zip(r.docs, r.starts, r.starts[1:]):
-            got.append((doc.name or 0, sorted((word[t], n) for t, n in zip(r.terms[a:b], r.counts[a:b]))))
+            got.append((doc.name or 0, sorted((word[r.numbers[t]], n) for t, n in zip(r.terms[a:b], r.counts[a:b]))))
     count = lambda words: sorted((w, words.count(w)) for w in set(words))
     assert sorted(got) == sorted((i or 0, count((t or "").encode().split())) for i, t, _ in TEXTS)
     assert {(r.name, r.n_words, r.n_distinct) for r in row_totals(matrix).collect()} == {
