@@ -67,8 +67,8 @@ def pieces_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def cut(docs: DataFrame, length: int) -> DataFrame:
-    """The pieces of all texts: ``content``, ``holder``, ``start``, ``size`` in bytes, ``key`` and ``piece``, a hash of its bytes."""
-    names = ["content", "holder", "start", "size", "key", "piece"]
+    """The pieces of all texts: ``holder`` and ``content`` of the text, ``start``, ``size``, ``key`` and ``piece``, a hash of its bytes."""
+    names = ["holder", "content", "start", "size", "key", "piece"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
@@ -79,12 +79,12 @@ def cut(docs: DataFrame, length: int) -> DataFrame:
                 for starts, counts, keys in pieces_of(text, length):
                     sizes = counts + length - 1
                     hashes = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
-                    found.append((np.full(len(starts), row), starts, sizes.astype(np.int32), keys, np.array(hashes, np.uint64).view(np.int64)))
+                    found.append((np.full(len(starts), row), starts.astype(np.int32), sizes.astype(np.int32), keys, np.array(hashes, np.uint64).view(np.int64)))
             if found:
                 owner, *columns = (pa.array(np.concatenate(c)) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([batch["content"].take(owner), batch["holder"].take(owner), *columns], names)
+                yield pa.RecordBatch.from_arrays([batch["holder"].take(owner), batch["content"].take(owner), *columns], names)
 
-    return docs.mapInArrow(run, "content binary, holder long, start long, size int, key long, piece long")
+    return docs.mapInArrow(run, "holder long, content long, start int, size int, key long, piece long")
 
 
 def indexed_matches(pieces: DataFrame, length: int) -> DataFrame:
@@ -144,7 +144,7 @@ def counted_matches(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def merged(runs: DataFrame) -> DataFrame:
-    """``content`` and ``repeats``, its ``runs`` (from ``start`` up to ``end``) with those that touch or overlap made one."""
+    """``repeats`` of each text: its ``runs`` (from ``start`` up to ``end``) with those that touch or overlap made one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             repeats = []
@@ -154,9 +154,10 @@ def merged(runs: DataFrame) -> DataFrame:
                 start, end = start[order], np.maximum.accumulate(end[order])
                 first = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
                 repeats.append([{"start": a, "end": b} for a, b in zip(start[first].tolist(), end[np.append(first[1:] - 1, len(end) - 1)].tolist())])
-            yield pa.RecordBatch.from_arrays([batch["content"], pa.array(repeats, batch.schema.field("runs").type)], ["content", "repeats"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["holder"], batch["content"], pa.array(repeats, batch.schema.field("runs").type)], ["holder", "content", "repeats"])
 
-    return runs.mapInArrow(run, f"content binary, repeats {REPEATS}")
+    return runs.mapInArrow(run, f"holder long, content long, repeats {REPEATS}")
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, most_pieces: int | None = None) -> DataFrame:
@@ -171,26 +172,23 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, most_pieces: int | None
     """
     most_pieces = most_pieces or MOST_POSITIONS // (4 * length)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    content = F.unhex(F.md5(text)).alias("content")
-    texts = docs.select(content, F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("holder"), text.cast("binary").alias("text")).where(
-        F.octet_length("text") >= length)
-    # Equal texts have equal pieces: they are kept once, with one document that holds them.
-    places = stored(cut(texts, length).groupBy("content", "start", "size", "key", "piece").agg(
-        F.count("*").alias("copies"), F.min("holder").alias("holder")), "pieces")
-    pieces = stored(places.groupBy("key", "piece").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("content", "holder", "start", "size")).alias("at")), "different-pieces")
+    # Rows that share an id by mistake are told apart by a hash of their text.
+    identity = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("holder"), F.xxhash64(text).alias("content")]
+    texts = docs.select(*identity, text.cast("binary").alias("text")).where(F.octet_length("text") >= length)
+    places = stored(cut(texts, length), "pieces")
+    pieces = stored(places.groupBy("key", "piece").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("holder", "content", "start", "size"))), "different-pieces")
     keys = pieces.groupBy("key").agg(F.count("*").alias("different"), F.sum("copies").alias("n")).where("n > 1").select("key", "different")
-    wanted = pieces.join(stored(keys, "repeated-keys"), "key").groupBy("at.content", "at.holder").agg(
-        F.collect_list(F.struct("key", "piece", "copies", "different", "at.start", "at.size")).alias("wanted"))
-    found = stored(texts.join(wanted, ["content", "holder"]).select(F.explode(F.expr(
-        "transform(wanted, w -> struct(w.key, w.piece, w.copies, w.different, substring(text, int(w.start) + 1, w.size) AS bytes))")).alias("p")).select("p.*"), "piece-bytes")
+    wanted = pieces.join(stored(keys, "repeated-keys"), "key").groupBy("holder", "content").agg(
+        F.collect_list(F.struct("key", "piece", "copies", "different", "start", "size")).alias("wanted"))
+    found = stored(texts.join(wanted, ["holder", "content"]).select(F.explode(F.expr(
+        "transform(wanted, w -> struct(w.key, w.piece, w.copies, w.different, substring(text, w.start + 1, w.size) AS bytes))")).alias("p")).select("p.*"), "piece-bytes")
     matches = indexed_matches(found.where(F.col("different") <= most_pieces), length)
     frequent = found.where(F.col("different") > most_pieces)
     if not frequent.isEmpty():
         matches = matches.unionAll(counted_matches(frequent, length))
-    runs = places.join(stored(matches, "matches"), ["key", "piece"]).groupBy("content").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))).alias("runs"))
-    return docs.select(F.struct(*docs.columns).alias("row"), content).join(stored(merged(runs), "repeats"), "content", "left").select(
+    runs = places.join(stored(matches, "matches"), ["key", "piece"]).groupBy("holder", "content").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("first")).cast("long").alias("start"), (F.col("start") + F.col("last") + length).cast("long").alias("end"))).alias("runs"))
+    return docs.select(F.struct(*docs.columns).alias("row"), *identity).join(stored(merged(runs), "repeats"), ["holder", "content"], "left").select(
         "row", F.coalesce("repeats", F.expr(f"cast(array() AS {REPEATS})")).alias("found")).select("row.*", "found").withColumn(
         "repeats", F.col("found")).drop("found")
 
