@@ -1,12 +1,13 @@
 """Command line for scheduled runs (``spark-submit supply_metrics/__main__.py build ...``).
 
-    python -m supply_metrics build     --raw RAW --out OUT [--run-id ID]
+    python -m supply_metrics build     --raw RAW --out OUT [--run-id ID] [--months N]
     python -m supply_metrics refresh   --out OUT [--months 22 23]
     python -m supply_metrics merge     --raw RAW --out OUT --since 2026-09-01T00:00:00+00:00
     python -m supply_metrics reconcile --raw RAW --out OUT
 
 ``build`` lands the extracts under OUT/bronze, conforms them into OUT/silver,
-builds OUT/gold and writes the exports to OUT/exports. ``refresh`` recomputes
+builds OUT/gold and writes the exports, with the reasons of all dropped rows, to
+OUT/exports. The date dimension covers all months of the facts, or the first N. ``refresh`` recomputes
 months of gold from silver (default: the latest month). ``merge`` merges rows
 extracted after a point in time into stored silver. ``reconcile`` prints the
 stored snapshot against a recomputation from raw and exits non-zero on a
@@ -23,7 +24,6 @@ from pyspark.sql import SparkSession
 
 from supply_metrics.plans import pipeline, reconcile, refresh
 from supply_metrics.sources.extracts import Sources
-from supply_metrics.sources import exports
 from supply_metrics.sources.exports import export_path
 
 
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--raw", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--run-id", default="run-1")
+    b.add_argument("--months", type=int)
     r = sub.add_parser("refresh")
     r.add_argument("--out", required=True)
     r.add_argument("--months", type=int, nargs="*")
@@ -54,14 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"supply-metrics-{args.command}").getOrCreate()
     layers = _layers(args.out)
     if args.command == "build":
-        src = Sources.read(spark, args.raw)
-        pipeline.ingest_bronze(spark, args.raw, layers.bronze, args.run_id)
-        pipeline.build_silver(spark, layers.bronze, layers.silver, src.plants, src.products)
-        pipeline.build_gold(spark, layers.silver, layers.gold)
-        g = pipeline.read_gold(spark, layers.gold)
-        out = export_path(args.out, "exports")
-        exports.write_breakdowns(g, out)
-        exports.write_snapshot_json(pipeline.stored_snapshot(spark, layers.gold), out)
+        pipeline.run_pipeline(spark, args.raw, export_path(args.out, "exports"), args.run_id, layers, args.months)
     elif args.command == "refresh":
         done = refresh.refresh_months(spark, layers.silver, layers.gold, args.months or None)
         print(f"refreshed months {done}")

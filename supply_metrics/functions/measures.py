@@ -32,57 +32,62 @@ BATCH = "batch"
 class Measure:
     """A named aggregate over the in-scope rows of one fact.
 
-    ``sql`` is the aggregate as Spark SQL text with ``{scope}`` standing for
-    the boolean that selects the fact's rows.
+    ``top`` and ``bottom`` are aggregates as Spark SQL text with ``{scope}`` standing
+    for the boolean that selects the fact's rows. The measure is ``factor`` times
+    their quotient, or ``top`` alone. Both can be summed up over parts of the rows.
     """
 
     name: str
     fact: str
-    sql: str
+    top: str
+    bottom: str | None = None
+    factor: str = "100.0D * "
     description: str = ""
 
     def expression(self, scope: str = "true") -> str:
-        return self.sql.format(scope=scope)
+        return self.quotient(self.top.format(scope=scope), (self.bottom or "").format(scope=scope))
+
+    def quotient(self, top: str, bottom: str) -> str:
+        return f"try_divide({self.factor}{top}, {bottom})" if self.bottom else top
 
     def column(self, scope: str | None = None) -> Column:
         return F.expr(self.expression(scope or "true")).alias(self.name)
 
 
-def _share(flag: str) -> str:
-    return f"try_divide(100.0D * count_if(({{scope}}) AND {flag}), count_if({{scope}}))"
+def _share(name: str, fact: str, flag: str, description: str) -> Measure:
+    return Measure(name, fact, f"count_if(({{scope}}) AND {flag})", "count_if({scope})", description=description)
 
 
-def _ratio_of_sums(numerator: str, denominator: str) -> str:
-    return (f"try_divide(100.0D * sum(CASE WHEN {{scope}} THEN {numerator} END), "
-            f"sum(CASE WHEN {{scope}} THEN {denominator} END))")
+def _sum(column: str) -> str:
+    return f"sum(CASE WHEN {{scope}} THEN {column} END)"
 
 
-def _mean(column: str) -> str:
-    return f"avg(CASE WHEN {{scope}} THEN {column} END)"
+def _mean(name: str, fact: str, column: str, description: str) -> Measure:
+    return Measure(name, fact, _sum(column), f"count(CASE WHEN {{scope}} THEN {column} END)", "", description)
 
 
 MEASURES: dict[str, Measure] = {m.name: m for m in [
-    Measure("otif_pct", ORDER_LINE, _share("otif"), "Share of lines on time and in full"),
-    Measure("order_fill_rate_pct", ORDER_LINE, _ratio_of_sums("qty_shipped", "qty_ordered"),
-            "Units shipped per unit ordered, a ratio of sums"),
-    Measure("on_time_delivery_pct", ORDER_LINE, _share("on_time_delivery"),
-            "Share of lines delivered by the promised day"),
-    Measure("in_full_delivery_pct", ORDER_LINE, _share("in_full_delivery"),
-            "Share of lines shipped in full, late or not"),
-    Measure("backorder_rate_pct", ORDER_LINE, _share("backorder"),
-            "Share of lines with nothing shipped"),
-    Measure("rft_pct", BATCH, _share("right_first_time"), "Share of batches right first time"),
-    Measure("batch_mfg_cycle_days", BATCH, _mean("batch_mfg_cycle_days"),
-            "Mean days from batch start to manufacturing end"),
-    Measure("batch_release_cycle_days", BATCH, _mean("batch_release_cycle_days"),
-            "Mean days from manufacturing end to release, released batches only"),
-    Measure("deviation_rate_per_100_batches", BATCH, _share("deviation_flag"),
-            "Batches with at least one deviation per 100 batches"),
+    _share("otif_pct", ORDER_LINE, "otif", "Share of lines on time and in full"),
+    Measure("order_fill_rate_pct", ORDER_LINE, _sum("qty_shipped"), _sum("qty_ordered"),
+            description="Units shipped per unit ordered, a ratio of sums"),
+    _share("on_time_delivery_pct", ORDER_LINE, "on_time_delivery",
+           "Share of lines delivered by the promised day"),
+    _share("in_full_delivery_pct", ORDER_LINE, "in_full_delivery",
+           "Share of lines shipped in full, late or not"),
+    _share("backorder_rate_pct", ORDER_LINE, "backorder",
+           "Share of lines with nothing shipped"),
+    _share("rft_pct", BATCH, "right_first_time", "Share of batches right first time"),
+    _mean("batch_mfg_cycle_days", BATCH, "batch_mfg_cycle_days",
+          "Mean days from batch start to manufacturing end"),
+    _mean("batch_release_cycle_days", BATCH, "batch_release_cycle_days",
+          "Mean days from manufacturing end to release, released batches only"),
+    _share("deviation_rate_per_100_batches", BATCH, "deviation_flag",
+           "Batches with at least one deviation per 100 batches"),
 ]}
 
 COUNTS: dict[str, Measure] = {
-    ORDER_LINE: Measure("n_order_lines", ORDER_LINE, "count_if({scope})", "Number of order lines"),
-    BATCH: Measure("n_batches", BATCH, "count_if({scope})", "Number of batches"),
+    ORDER_LINE: Measure("n_order_lines", ORDER_LINE, "count_if({scope})", description="Number of order lines"),
+    BATCH: Measure("n_batches", BATCH, "count_if({scope})", description="Number of batches"),
 }
 
 LINE_MEASURES = [m for m in MEASURES if MEASURES[m].fact == ORDER_LINE]
@@ -119,6 +124,20 @@ def measures_by(fact_df: DataFrame, fact: str, by: Iterable[str | Column] = (),
     return fact_df.agg(*cols)
 
 
+def sums_by(fact_df: DataFrame, fact: str, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per group with the sums behind the fact's measures, for :func:`measures_of_sums`."""
+    parts = {f"{n}_top": MEASURES[n].top for n in names} | {f"{n}_bottom": MEASURES[n].bottom for n in names}
+    parts[COUNTS[fact].name] = COUNTS[fact].top
+    return fact_df.groupBy(*by).agg(*[F.expr(sql.format(scope="true")).alias(c) for c, sql in parts.items()])
+
+
+def measures_of_sums(fact: str, names: Sequence[str]) -> list[Column]:
+    """Aggregate columns that make measures of larger groups from the rows of :func:`sums_by`."""
+    count = COUNTS[fact].name
+    return [*[F.expr(MEASURES[n].quotient(f"sum({n}_top)", f"sum({n}_bottom)")).alias(n) for n in names],
+            F.expr(f"coalesce(sum({count}), 0L)").alias(count)]
+
+
 def tag_fact(df: DataFrame, fact: str, keep: Iterable[str] = ()) -> DataFrame:
     """Project a fact onto the registry's inputs plus ``keep``, with a fact discriminator."""
     return df.selectExpr(f"'{fact}' AS fact", *[f"`{c}`" for c in keep], *INPUT_COLUMNS[fact])

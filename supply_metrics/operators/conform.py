@@ -61,9 +61,9 @@ def dim_business_unit(customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def dim_date(spark, months: int = 24, month_days: int = MONTH_DAYS) -> DataFrame:
-    """Date spine: day numbers 0 .. months*month_days-1 with their month."""
-    return spark.range(months * month_days).select(
+def dim_date(spark, first_month: int = 0, last_month: int = 23, month_days: int = MONTH_DAYS) -> DataFrame:
+    """Date spine: the day numbers of the months from the first to the last one."""
+    return spark.range(first_month * month_days, (last_month + 1) * month_days).select(
         F.col("id").alias("day_index"), month_of("id", month_days).alias("month_index"))
 
 

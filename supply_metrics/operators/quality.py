@@ -26,8 +26,8 @@ ACCOUNTING_REASONS = ["duplicate", "no_shipment", "no_link", "customer", "batch"
 
 
 def _marker(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
-    """Distinct keys of a table as a lookup (alias, flag=true) for left joins."""
-    return df.select(F.col(key).alias(alias)).distinct().withColumn(flag, F.lit(True))
+    """The keys of a table, which must be unique, as a lookup (alias, flag=true) for left joins."""
+    return df.select(F.col(key).alias(alias), F.lit(True).alias(flag))
 
 
 def _with_all(names: Sequence[str], counts: DataFrame, name_col: str, value_col: str) -> DataFrame:
@@ -95,7 +95,7 @@ def orphan_check(child: DataFrame, ref: str, parent: DataFrame, parent_key: str,
                  name: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key (exact)."""
     refs = child.groupBy(F.col(ref).alias("_ref")).agg(F.count(F.lit(1)).alias("n"))
-    keys = _marker(parent, parent_key, "_ref", "_found")
+    keys = _marker(parent.select(parent_key).distinct(), parent_key, "_ref", "_found")
     j = refs.join(keys, "_ref", "left")
     orphan = F.col("_ref").isNotNull() & F.col("_found").isNull()
     return j.agg(

@@ -17,12 +17,14 @@ explicitly:
    (about a million rows each); other keys join as before.
 
 Whether a dimension is broadcast is left to Spark, which compares its size in bytes
-with the session's threshold.
+with the session's threshold. A broadcast join has no hot keys, so :class:`HotKeys`
+only looks for them where a dimension is too large for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,19 +59,49 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE,
     return {r[key]: salts_for(r["n"], rows_per_salt) for r in rows}
 
 
+class HotKeys:
+    """Hot keys that are looked for when a join needs them, and at most once."""
+
+    def __init__(self, find: Callable[[], dict]):
+        self._find = find
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str) -> HotKeys:
+        return cls(lambda: hot_keys(df, key))
+
+    @cached_property
+    def pieces(self) -> dict:
+        return self._find()
+
+
+def fits_broadcast(dim: DataFrame) -> bool:
+    """Whether Spark would broadcast ``dim`` in a join, by its estimate of the size in bytes."""
+    limit = dim.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
+
+
+def pieces_for(hot: HotKeys | Sequence | Mapping, dim: DataFrame, salts: int = SALTS) -> dict:
+    """Into how many pieces to split each hot key in a join with ``dim``; empty if ``dim`` is broadcast."""
+    if isinstance(hot, HotKeys):
+        return {} if fits_broadcast(dim) else hot.pieces
+    return dict(hot) if isinstance(hot, Mapping) else {k: salts for k in hot}
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str,
-                hot: Sequence | Mapping, salt_from: str, salts: int = SALTS) -> DataFrame:
+                hot: HotKeys | Sequence | Mapping, salt_from: str, salts: int = SALTS) -> DataFrame:
     """``fact.join(dim, key, how)`` with the rows of hot keys spread over several tasks.
 
-    ``hot`` is either the hot keys (each split into ``salts`` pieces) or a
-    mapping from hot key to its number of pieces, as :func:`hot_keys` returns.
+    ``hot`` is either the hot keys (each split into ``salts`` pieces), a
+    mapping from hot key to its number of pieces, as :func:`hot_keys` returns, or
+    :class:`HotKeys`, which count only if ``dim`` is too large to be broadcast.
     ``dim`` must hold at most one row per key (a dimension), so every fact row
     matches exactly the one copy carrying its salt and the result equals the
     plain join. Supported for inner, left and left-semi joins.
     """
-    if not hot:
+    pieces = pieces_for(hot, dim, salts)
+    if not pieces:
         return fact.join(dim, key, how)
-    pieces = dict(hot) if isinstance(hot, Mapping) else {k: salts for k in hot}
     is_hot = F.col(key).isin(list(pieces))
     if len(set(pieces.values())) == 1:
         n = F.lit(next(iter(pieces.values())))

@@ -70,16 +70,16 @@ class Star:
         return flags.gold_batch(self.silver_batch)
 
     @cached_property
-    def hot_customers(self) -> dict:
+    def hot_customers(self) -> skew.HotKeys:
         """Customers with so many lines that their rows are split over several tasks."""
         s = self.sources
-        return skew.hot_keys(s.order_lines, "customer_id")
+        return skew.HotKeys.of(s.order_lines, "customer_id")
 
     @cached_property
-    def hot_batches(self) -> dict:
+    def hot_batches(self) -> skew.HotKeys:
         """Batches with so many lines that their rows are split over several tasks."""
         s = self.sources
-        return skew.hot_keys(s.order_batch_links, "batch_id")
+        return skew.HotKeys.of(s.order_batch_links, "batch_id")
 
     @cached_property
     def _lines_with_unit(self) -> DataFrame:

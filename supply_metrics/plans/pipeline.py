@@ -84,24 +84,25 @@ def bronze_ingest(spark: SparkSession, raw_dir: str, run_id: str = "run-1") -> D
 
 # ---- silver ------------------------------------------------------------------
 
-SILVER_TABLES = ["dim_plant", "dim_product", "dim_business_unit", "dim_customer", "dim_date",
-                 "fact_batch_silver", "fact_order_line_silver"]
+HOT_CUSTOMERS = "hot_customers"
 
 
 def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, plants: DataFrame,
-                 products: DataFrame, months: int = 24, month_days: int = MONTH_DAYS) -> None:
+                 products: DataFrame, months: int | None = 24, month_days: int = MONTH_DAYS) -> None:
     """Conform bronze into five dimensions and two month-partitioned facts."""
     build_silver_from(spark, read_bronze(spark, bronze_dir), silver_dir, plants, products,
                       months, month_days)
 
 
 def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silver_dir: str,
-                      plants: DataFrame, products: DataFrame, months: int = 24,
+                      plants: DataFrame, products: DataFrame, months: int | None = 24,
                       month_days: int = MONTH_DAYS) -> None:
     """Conform extracts (name -> DataFrame) into the stored silver layer.
 
     The batch fact is stored first and the line fact checks batches against the
-    stored table, so the batch dedupe runs once.
+    stored table, so the batch dedupe runs once. The date dimension has ``months``
+    months from day 0 on; with None it spans all months of both facts. Customers with very many
+    lines are stored too if they matter, so no later job counts them again.
     """
     b = extracts
     storage.run_concurrently({
@@ -111,8 +112,6 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
             products.select(*schemas.PRODUCTS.fieldNames()), silver_dir, "dim_product"),
         "dim_customer": lambda: storage.write_table(
             conform.dim_customer(b["customer_accounts"]), silver_dir, "dim_customer"),
-        "dim_date": lambda: storage.write_table(
-            conform.dim_date(spark, months, month_days), silver_dir, "dim_date"),
         "fact_batch_silver": lambda: storage.write_fact(
             conform.silver_batch(b["batch_records"], plants, products, month_days),
             silver_dir, "fact_batch_silver"),
@@ -120,17 +119,36 @@ def build_silver_from(spark: SparkSession, extracts: dict[str, DataFrame], silve
     stored_customers = storage.read_stored(spark, silver_dir, "dim_customer", schemas.DIM_CUSTOMER)
     stored_batches = storage.read_stored(spark, silver_dir, "fact_batch_silver",
                                          schemas.FACT_BATCH_SILVER)
+    hot_customers = skew.HotKeys.of(b["order_lines"], "customer_id")
+    if skew.pieces_for(hot_customers, stored_customers):
+        rows = spark.createDataFrame(list(hot_customers.pieces.items()), "customer_id string, pieces int")
+        storage.write_table(rows.coalesce(1), silver_dir, HOT_CUSTOMERS)
     lines = conform.silver_order_line(
         b["order_lines"], b["shipments"], b["order_batch_links"], stored_customers,
         stored_batches, plants, products, month_days,
-        hot_customers=skew.hot_keys(b["order_lines"], "customer_id"),
-        hot_batches=skew.hot_keys(b["order_batch_links"], "batch_id"))
+        hot_customers=hot_customers, hot_batches=skew.HotKeys.of(b["order_batch_links"], "batch_id"))
     storage.run_concurrently({
         "dim_business_unit": lambda: storage.write_table(
             conform.dim_business_unit(stored_customers), silver_dir, "dim_business_unit"),
         "fact_order_line_silver": lambda: storage.write_fact(
             lines, silver_dir, "fact_order_line_silver"),
     })
+    first, last = (0, months - 1) if months is not None else fact_months(spark, silver_dir)
+    storage.write_table(conform.dim_date(spark, first, last, month_days), silver_dir, "dim_date")
+
+
+def fact_months(spark: SparkSession, silver_dir: str) -> tuple[int, int]:
+    """The first and last month of both stored facts, by their folders; (0, -1) without any."""
+    months = [m for name in schemas.SILVER_FACTS for m in storage.partition_values(spark, silver_dir, name)]
+    return min(months, default=0), max(months, default=-1)
+
+
+def stored_hot_customers(spark: SparkSession, silver_dir: str) -> skew.HotKeys:
+    """Customers with very many lines, as the silver build found them."""
+    def read() -> dict:
+        at = storage.table_dir(silver_dir, HOT_CUSTOMERS)
+        return {r[0]: r[1] for r in spark.read.schema("customer_id string, pieces int").parquet(at).collect()} if storage.exists(spark, at) else {}
+    return skew.HotKeys(read)
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
@@ -154,10 +172,9 @@ def silver_build(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- gold --------------------------------------------------------------------
 
-def gold_facts(silver_lines: DataFrame, silver_batches: DataFrame,
-               customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def gold_facts(silver_lines: DataFrame, silver_batches: DataFrame, customers: DataFrame,
+               hot: skew.HotKeys) -> tuple[DataFrame, DataFrame]:
     """Both gold facts from silver; the customer lookup is broadcast or salted (see skew)."""
-    hot = skew.hot_keys(silver_lines, "customer_id")
     return flags.gold_order_line(silver_lines, customers, hot), flags.gold_batch(silver_batches)
 
 
@@ -165,16 +182,21 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
     """Flag both facts by month and copy the five dimensions, so gold stands alone."""
     s = read_silver(spark, silver_dir)
     lines, batches = gold_facts(s["fact_order_line_silver"], s["fact_batch_silver"],
-                                s["dim_customer"])
+                                s["dim_customer"], stored_hot_customers(spark, silver_dir))
     jobs = {
         "fact_order_line_gold": lambda: storage.write_fact(lines, gold_dir, "fact_order_line_gold"),
         "fact_batch_gold": lambda: storage.write_fact(batches, gold_dir, "fact_batch_gold"),
+        "dimensions": lambda: copy_dimensions(spark, silver_dir, gold_dir),
     }
-    for name in schemas.DIMENSIONS:
-        jobs[name] = lambda name=name: storage.write_table(s[name], gold_dir, name)
     storage.run_concurrently(jobs)
 
 
+def copy_dimensions(spark: SparkSession, from_dir: str, to_dir: str) -> None:
+    """Replace the five dimensions of one layer by those of another."""
+    copy = lambda name, schema: lambda: storage.write_table(storage.read_stored(spark, from_dir, name, schema), to_dir, name)
+    storage.run_concurrently({name: copy(name, schema) for name, schema in schemas.DIMENSIONS.items()})
+
+
 def read_gold(spark: SparkSession, gold_dir: str) -> dict[str, DataFrame]:
     tables = {**schemas.DIMENSIONS, **schemas.GOLD_FACTS}
     return {n: storage.read_stored(spark, gold_dir, n, s) for n, s in tables.items()}
@@ -187,12 +209,13 @@ class Layers:
     gold: str
 
 
-def build_layers(spark: SparkSession, raw_dir: str, run_id: str = "run-1") -> Layers:
-    """Raw -> bronze -> silver -> gold into fresh folders under the shared folder."""
+def build_layers(spark: SparkSession, raw_dir: str, run_id: str = "run-1", layers: Layers | None = None,
+                 months: int | None = 24) -> Layers:
+    """Raw -> bronze -> silver -> gold, into fresh folders under the shared folder unless ``layers`` are given."""
     src = Sources.read(spark, raw_dir)
-    layers = Layers(fresh_dir(spark, "bronze"), fresh_dir(spark, "silver"), fresh_dir(spark, "gold"))
+    layers = layers or Layers(fresh_dir(spark, "bronze"), fresh_dir(spark, "silver"), fresh_dir(spark, "gold"))
     ingest_bronze(spark, raw_dir, layers.bronze, run_id)
-    build_silver(spark, layers.bronze, layers.silver, src.plants, src.products)
+    build_silver(spark, layers.bronze, layers.silver, src.plants, src.products, months)
     build_gold(spark, layers.silver, layers.gold)
     return layers
 
@@ -210,17 +233,18 @@ def stored_snapshot(spark: SparkSession, gold_dir: str) -> DataFrame:
 
 # ---- end to end --------------------------------------------------------------
 
-def run_pipeline(spark: SparkSession, raw_dir: str, export_dir: str,
-                 run_id: str = "run-1") -> Layers:
+def run_pipeline(spark: SparkSession, raw_dir: str, export_dir: str, run_id: str = "run-1",
+                 layers: Layers | None = None, months: int | None = 24) -> Layers:
     """Raw extracts through every layer to the measure snapshot, row accounting and exports."""
-    layers = build_layers(spark, raw_dir, run_id)
+    layers = build_layers(spark, raw_dir, run_id, layers, months)
     g = read_gold(spark, layers.gold)
     b = read_bronze(spark, layers.bronze)
     src = Sources.read(spark, raw_dir)
     s = read_silver(spark, layers.silver)
     accounting = quality.row_accounting(b["order_lines"], b["shipments"], b["order_batch_links"],
                                         s["dim_customer"], s["fact_batch_silver"], src.plants,
-                                        src.products)
+                                        src.products, skew.HotKeys.of(b["order_lines"], "customer_id"),
+                                        skew.HotKeys.of(b["order_batch_links"], "batch_id"))
     exports.write_csv(accounting, export_dir, "row_accounting")
     exports.write_breakdowns(g, export_dir)
     exports.write_snapshot_json(snapshot(g["fact_order_line_gold"], g["fact_batch_gold"]),
@@ -235,6 +259,26 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return exports.read_snapshot_json(spark, export_dir)
 
 
+def build_report(spark: SparkSession, raw_dir: str, months: int = 24) -> DataFrame:
+    """Run the whole pipeline for a calendar of ``months``; rows of each stored table, and those dropped on the way.
+
+    Why rows were dropped stands in the row accounting that is stored with the exports.
+    """
+    layers = run_pipeline(spark, raw_dir, fresh_dir(spark, "exports"), months=months)
+    raw = Sources.read(spark, raw_dir).extracts()
+    tables = {
+        "raw": raw, "bronze": read_bronze(spark, layers.bronze),
+        "silver": read_silver(spark, layers.silver), "gold": read_gold(spark, layers.gold),
+    }
+    counts = _union([df.agg(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
+                     for layer, frames in tables.items() for name, df in frames.items()])
+    came_in = lambda name: raw[name].agg(F.count(F.lit(1)).alias("n_raw"))
+    dropped = came_in("order_lines").withColumn("table_name", F.lit("fact_order_line_silver")).unionByName(
+        came_in("batch_records").withColumn("table_name", F.lit("fact_batch_silver")))
+    return counts.join(dropped, "table_name", "left").select(
+        "layer", "table_name", "n_rows", (F.col("n_raw") - F.col("n_rows")).alias("n_dropped"))
+
+
 BRONZE_INGEST_SQL = """
 SELECT 'customer_accounts' AS table_name, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(NULL AS BIGINT) AS n_distinct_plants FROM customer_accounts
@@ -255,3 +299,24 @@ UNION ALL SELECT 'fact_order_line_silver', count(*) FROM silver_order_line
 GOLD_BUILD_SQL = SILVER_BUILD_SQL.replace("'fact_batch_silver'", "'fact_batch_gold'").replace(
     "'fact_order_line_silver'", "'fact_order_line_gold'")
 END_TO_END_REFRESH_SQL = KPI_ALL_SQL
+BUILD_REPORT_SQL = CONFORMED_STAR_CTES + """
+, raw AS (
+    SELECT 'customer_accounts' AS table_name, count(*) AS n_rows FROM customer_accounts
+    UNION ALL SELECT 'batch_records', count(*) FROM batch_records
+    UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+    UNION ALL SELECT 'shipments', count(*) FROM shipments
+    UNION ALL SELECT 'order_batch_links', count(*) FROM order_batch_links
+), dims AS (
+    SELECT 'dim_plant' AS table_name, count(*) AS n_rows FROM plants
+    UNION ALL SELECT 'dim_product', count(*) FROM products
+    UNION ALL SELECT 'dim_business_unit', count(DISTINCT business_unit) FROM dim_customer
+    UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+    UNION ALL SELECT 'dim_date', 720
+)
+SELECT layer, table_name, n_rows, CAST(NULL AS BIGINT) AS n_dropped FROM raw, (VALUES ('raw'), ('bronze')) AS l(layer)
+UNION ALL SELECT layer, table_name, n_rows, NULL FROM dims, (VALUES ('silver'), ('gold')) AS l(layer)
+UNION ALL SELECT 'silver', 'fact_batch_silver', count(*), (SELECT count(*) FROM batch_records) - count(*) FROM silver_batch
+UNION ALL SELECT 'silver', 'fact_order_line_silver', count(*), (SELECT count(*) FROM order_lines) - count(*) FROM silver_order_line
+UNION ALL SELECT 'gold', 'fact_batch_gold', count(*), NULL FROM gold_batch
+UNION ALL SELECT 'gold', 'fact_order_line_gold', count(*), NULL FROM gold_order_line
+"""

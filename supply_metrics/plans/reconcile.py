@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics import schemas
+from supply_metrics.operators.skew import HotKeys, pieces_for
 from supply_metrics.plans import pipeline
 from supply_metrics.plans.kpis import KPI_ALL_SQL
 from supply_metrics.sources.extracts import Sources
@@ -20,10 +21,12 @@ TOLERANCE = 1e-9
 
 # Spark SQL over the raw tables ({customer_accounts}, {batch_records}, ...);
 # table references are filled in by SparkSession.sql with DataFrame arguments.
+# HOT_CUSTOMERS and HOT_BATCHES are maps that say into how many pieces the lines of a very
+# frequent customer or batch are split; it is then repeated for each piece.
 RECOMPUTE_MEASURES_SPARK_SQL = """
 WITH
 customers AS (
-    SELECT customer_id FROM (
+    SELECT customer_id, explode(sequence(1, coalesce(try_element_at(HOT_CUSTOMERS, customer_id), 1))) AS piece FROM (
         SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC,
             region DESC NULLS LAST, business_unit DESC NULLS LAST) AS rn
         FROM {customer_accounts}) WHERE rn = 1
@@ -68,15 +71,20 @@ links AS (
             ORDER BY extracted_at DESC, batch_id DESC NULLS LAST) AS rn
         FROM {order_batch_links}) WHERE rn = 1
 ),
+batch_pieces AS (
+    SELECT batch_id, explode(sequence(1, coalesce(try_element_at(HOT_BATCHES, batch_id), 1))) AS piece FROM batches
+),
 lines AS (
     SELECT o.qty_ordered, s.qty_shipped,
         s.qty_shipped > 0 AND s.delivery_date_day IS NOT NULL AND o.promised_date_day IS NOT NULL
             AND s.delivery_date_day <= o.promised_date_day AS on_time,
         s.qty_shipped >= o.qty_ordered AS in_full
     FROM orders o JOIN ships s ON s.order_id = o.order_id JOIN links l ON l.order_id = o.order_id
-    WHERE o.customer_id IN (SELECT customer_id FROM customers)
-      AND l.batch_id IN (SELECT batch_id FROM batches)
-      AND o.plant_id IN (SELECT plant_id FROM {plants})
+        LEFT SEMI JOIN customers c ON c.customer_id = o.customer_id
+            AND c.piece = 1 + pmod(hash(o.order_id), coalesce(try_element_at(HOT_CUSTOMERS, o.customer_id), 1))
+        LEFT SEMI JOIN batch_pieces b ON b.batch_id = l.batch_id
+            AND b.piece = 1 + pmod(hash(o.order_id), coalesce(try_element_at(HOT_BATCHES, l.batch_id), 1))
+    WHERE o.plant_id IN (SELECT plant_id FROM {plants})
       AND o.product_id IN (SELECT product_id FROM {products})
       AND o.qty_ordered > 0 AND s.qty_shipped >= 0 AND s.qty_shipped <= o.qty_ordered
 ),
@@ -107,10 +115,26 @@ FROM stacked
 """
 
 
-def recompute(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The nine measures and two counts straight from raw extracts and master data."""
+def pieces_sql(pieces: dict) -> str:
+    """The number of pieces by key as an SQL map."""
+    # Keys in hexadecimal, since braces would be taken for table references.
+    entries = ", ".join(f"string(X'{str(key).encode().hex()}'), {n}" for key, n in pieces.items())
+    return f"cast(map({entries}) AS map<string, int>)"
+
+
+def recompute(spark: SparkSession, sources: Sources, hot_customers: HotKeys | dict | None = None,
+              hot_batches: HotKeys | dict | None = None) -> DataFrame:
+    """The nine measures and two counts straight from raw extracts and master data.
+
+    Customers and batches with very many lines (looked for unless given) are split over several tasks.
+    """
     tables = {**sources.extracts(), "plants": sources.plants, "products": sources.products}
-    out = spark.sql(RECOMPUTE_MEASURES_SPARK_SQL, **tables)
+    hot_customers = hot_customers if hot_customers is not None else HotKeys.of(sources.order_lines, "customer_id")
+    hot_batches = hot_batches if hot_batches is not None else HotKeys.of(sources.order_batch_links, "batch_id")
+    sql = RECOMPUTE_MEASURES_SPARK_SQL.replace(
+        "HOT_CUSTOMERS", pieces_sql(pieces_for(hot_customers, sources.customer_accounts))).replace(
+        "HOT_BATCHES", pieces_sql(pieces_for(hot_batches, sources.batch_records)))
+    out = spark.sql(sql, **tables)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.KPI_SNAPSHOT.fields])
 
 

@@ -10,11 +10,11 @@ and they call for a full rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics import schemas
@@ -34,7 +34,7 @@ def full_rebuild(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
     """Recompute both gold facts from silver and replace every month; dimensions untouched."""
     s = pipeline.read_silver(spark, silver_dir)
     lines, batches = pipeline.gold_facts(s["fact_order_line_silver"], s["fact_batch_silver"],
-                                         s["dim_customer"])
+                                         s["dim_customer"], pipeline.stored_hot_customers(spark, silver_dir))
     storage.run_concurrently({
         "order_line": lambda: storage.write_fact(lines, gold_dir, FACTS["order_line"]),
         "batch": lambda: storage.write_fact(batches, gold_dir, FACTS["batch"]),
@@ -42,15 +42,19 @@ def full_rebuild(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
 
 
 def latest_silver_month(spark: SparkSession, silver_dir: str) -> int | None:
-    """The greatest month of the stored silver line fact (NULL when it is empty)."""
+    """The greatest month of the stored silver line fact (NULL when it is empty).
+
+    Months are tried from the last folder on, so that only one is read, or a few if the last ones are empty.
+    """
     lines = storage.read_stored(spark, silver_dir, "fact_order_line_silver",
                                 schemas.FACT_ORDER_LINE_SILVER)
-    return lines.agg(F.max(MONTH)).first()[0]
+    months = reversed(storage.partition_values(spark, silver_dir, "fact_order_line_silver"))
+    return next((m for m in months if not lines.where(F.col(MONTH) == m).isEmpty()), None)
 
 
 def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
-                   months: Sequence[int] | None = None) -> list[int]:
-    """Recompute the given months (default: latest silver month) of both gold facts.
+                   months: Iterable[int | None] | None = None, facts: Iterable[str] = FACTS) -> list[int | None]:
+    """Recompute the given months (default: latest silver month) of both gold facts, or of some.
 
     Other months keep their files. Rerunning gives the same stored facts.
     Returns the refreshed months.
@@ -58,15 +62,16 @@ def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
     if months is None:
         latest = latest_silver_month(spark, silver_dir)
         months = [] if latest is None else [latest]
-    months = sorted(set(int(m) for m in months))
+    months = sorted(set(months), key=lambda m: (m is None, m))
     if not months:
         return []
     read = lambda name, schema: storage.read_stored(spark, silver_dir, name, schema)
-    in_s = F.col(MONTH).isin(months)
+    in_s = storage.in_partitions(MONTH, months)
     silver_lines = read("fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER).where(in_s)
     silver_batches = read("fact_batch_silver", schemas.FACT_BATCH_SILVER).where(in_s)
     customers = read("dim_customer", schemas.DIM_CUSTOMER)
-    lines, batches = pipeline.gold_facts(silver_lines, silver_batches, customers)
+    lines, batches = pipeline.gold_facts(silver_lines, silver_batches, customers,
+                                         pipeline.stored_hot_customers(spark, silver_dir))
 
     # Gold rows are 1:1 with silver rows, so a month has gold rows exactly when
     # its silver partition has rows.
@@ -76,10 +81,8 @@ def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
             storage.overwrite_months(gold, gold_dir, FACTS[fact], months, present)
         return job
 
-    storage.run_concurrently({
-        "order_line": replace("order_line", silver_lines, lines),
-        "batch": replace("batch", silver_batches, batches),
-    })
+    jobs = {"order_line": replace("order_line", silver_lines, lines), "batch": replace("batch", silver_batches, batches)}
+    storage.run_concurrently({fact: jobs[fact] for fact in facts})
     return months
 
 
@@ -160,17 +163,20 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     * order ids that reference a touched customer or batch in any version,
       since their validity may have changed.
 
-    Only the months holding touched rows are rewritten; they are returned. With
-    ``gold_dir``, the same months of gold are refreshed before a merge counts as
-    done, so a line that moves to another month leaves its old one there too. A
-    merge that was stopped is completed by running it again.
+    Only the months in which rows change are rewritten; they are returned. With
+    ``gold_dir``, the same months of the same gold fact are refreshed before a merge counts
+    as done, so a line that moves to another month leaves its old one there too. Then
+    gold follows the customers (see :func:`follow_dimensions`). A merge that was stopped
+    is completed by running it again.
     """
-    months: set[int] = set()
+    months: set[int | None] = set()
 
-    def rewritten(merged: storage.Merged) -> None:
-        months.update(merged.values)
-        if gold_dir:
-            refresh_months(spark, silver_dir, gold_dir, merged.values)
+    def rewritten(fact: str) -> Callable[[storage.Merged], None]:
+        def refresh(merged: storage.Merged) -> None:
+            months.update(merged.values)
+            if gold_dir:
+                refresh_months(spark, silver_dir, gold_dir, merged.values, [fact])
+        return refresh
 
     shared_dir(spark)
     e = extracts
@@ -185,26 +191,50 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     fresh_batches = conform.silver_batch(
         e["batch_records"].join(late_batches, "batch_id", "left_semi"), plants, products, month_days)
     _merge_fact(spark, silver_dir, "fact_batch_silver", schemas.FACT_BATCH_SILVER, "batch_id",
-                late_batches, fresh_batches, rewritten)
+                late_batches, fresh_batches, rewritten("batch"))
 
     # order lines
     late_ids = (_late(e["order_lines"], since).select("order_id")
                 .unionByName(_late(e["shipments"], since).select("order_id"))
                 .unionByName(_late(e["order_batch_links"], since).select("order_id")))
-    hot = skew.hot_keys(e["order_lines"], "customer_id")
+    hot = skew.HotKeys.of(e["order_lines"], "customer_id")
+    hot_batches = skew.HotKeys.of(e["order_batch_links"], "batch_id")
     by_customer = skew.salted_join(e["order_lines"].select("order_id", "customer_id"),
                                    late_customers, "customer_id", "left_semi", hot,
                                    "order_id").select("order_id")
-    by_batch = e["order_batch_links"].join(late_batches, "batch_id", "left_semi").select("order_id")
+    by_batch = skew.salted_join(e["order_batch_links"], late_batches, "batch_id", "left_semi", hot_batches,
+                                "order_id").select("order_id")
     touched = late_ids.unionByName(by_customer).unionByName(by_batch).distinct().checkpoint()
     batches = storage.read_stored(spark, silver_dir, "fact_batch_silver", schemas.FACT_BATCH_SILVER)
     only = lambda df: df.join(touched, "order_id", "left_semi")
     fresh_lines = conform.silver_order_line(
         only(e["order_lines"]), only(e["shipments"]), only(e["order_batch_links"]),
-        customers, batches, plants, products, month_days)
+        customers, batches, plants, products, month_days, hot, hot_batches)
     _merge_fact(spark, silver_dir, "fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER,
-                "order_id", touched, fresh_lines, rewritten)
-    return sorted(months)
+                "order_id", touched, fresh_lines, rewritten("order_line"))
+    if gold_dir:
+        months.update(follow_dimensions(spark, silver_dir, gold_dir))
+    return sorted(months, key=lambda m: (m is None, m))
+
+
+def follow_dimensions(spark: SparkSession, silver_dir: str, gold_dir: str) -> list[int | None]:
+    """Bring gold's lines and dimensions in step with silver's dimensions; returns the months refreshed.
+
+    Gold's customers still say which unit each line was given. Months with lines of
+    customers whose unit differs now are refreshed first and the dimensions replaced
+    last, so a stopped run finds the same months again.
+    """
+    unit = lambda layer, name: storage.read_stored(spark, layer, "dim_customer", schemas.DIM_CUSTOMER).select(
+        "customer_id", F.col("business_unit").alias(name))
+    moved = unit(silver_dir, "now").join(unit(gold_dir, "before"), "customer_id", "left").where("NOT now <=> before").select("customer_id")
+    months = []
+    if not moved.isEmpty():
+        lines = storage.read_stored(spark, silver_dir, "fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER)
+        theirs = lines.select("customer_id", MONTH).distinct().join(moved, "customer_id", "left_semi")
+        months = [r[0] for r in theirs.select(MONTH).distinct().collect()]
+    refresh_months(spark, silver_dir, gold_dir, months, ["order_line"])
+    pipeline.copy_dimensions(spark, silver_dir, gold_dir)
+    return months
 
 
 def _merge_fact(spark: SparkSession, silver_dir: str, name: str, schema, key: str,
@@ -219,7 +249,7 @@ LATE_FROM = datetime(2026, 9, 1, tzinfo=timezone.utc)
 def _merged_layers(spark: SparkSession, raw_dir: str, since: datetime, before_dir: str | None = None) -> pipeline.Layers:
     """Silver and gold of the rows extracted up to ``since``, with all later rows merged in.
 
-    ``before_dir`` gets a copy of the gold facts as they were before the merge.
+    ``before_dir`` gets a copy of gold as it was before the merge.
     """
     src = Sources.read(spark, raw_dir)
     early = {n: df.where(F.col(EXTRACTED_AT) <= F.lit(since)) for n, df in src.extracts().items()}
@@ -230,6 +260,7 @@ def _merged_layers(spark: SparkSession, raw_dir: str, since: datetime, before_di
         gold = pipeline.read_gold(spark, layers.gold)
         for name in FACTS.values():
             storage.write_fact(gold[name], before_dir, name)
+        pipeline.copy_dimensions(spark, layers.gold, before_dir)
     merge_late_rows(spark, src.extracts(), src.plants, src.products, layers.silver, since, gold_dir=layers.gold)
     return layers
 
@@ -241,13 +272,13 @@ def silver_line_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
-def changed_rows(before: DataFrame, after: DataFrame, fact: str) -> DataFrame:
-    """Per month of a fact: rows before and after, and how many of them the other side lacks."""
+def changed_rows(before: DataFrame, after: DataFrame, label: Column, *by: str) -> DataFrame:
+    """Rows before and after, and how many of them the other side lacks, in all or by columns such as the month."""
     side = lambda df, sign: df.withColumn("sign", F.lit(sign))
     rows = side(before, -1).unionByName(side(after, 1)).groupBy(*before.columns).agg(
         F.count_if(F.col("sign") < 0).alias("n_before"), F.count_if(F.col("sign") > 0).alias("n_after"))
     total = lambda c: F.sum(c).cast("bigint")
-    return rows.groupBy(F.lit(fact).alias("fact"), MONTH).agg(
+    return rows.groupBy(label, *by).agg(
         total("n_before").alias("n_before"), total("n_after").alias("n_after"),
         total(F.greatest(F.col("n_before") - F.col("n_after"), F.lit(0))).alias("n_removed"),
         total(F.greatest(F.col("n_after") - F.col("n_before"), F.lit(0))).alias("n_added"))
@@ -259,7 +290,17 @@ def late_rows_to_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = _merged_layers(spark, raw_dir, LATE_FROM, before_dir)
     after = pipeline.read_gold(spark, layers.gold)
     return reduce(DataFrame.unionByName, [
-        changed_rows(storage.read_stored(spark, before_dir, table, after[table].schema), after[table], fact) for fact, table in FACTS.items()])
+        changed_rows(storage.read_stored(spark, before_dir, table, after[table].schema), after[table], F.lit(fact).alias("fact"), MONTH)
+        for fact, table in FACTS.items()])
+
+
+def gold_star_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What do late rows change in the dimensions of the reporting layer? Rows removed and added per table."""
+    before_dir = fresh_dir(spark, "gold-before-late-rows")
+    after = pipeline.read_gold(spark, _merged_layers(spark, raw_dir, LATE_FROM, before_dir).gold)
+    return reduce(DataFrame.unionByName, [
+        changed_rows(storage.read_stored(spark, before_dir, name, schema), after[name], F.lit(name).alias("table_name"))
+        for name, schema in schemas.DIMENSIONS.items()])
 
 
 GOLD_FULL_REBUILD_SQL = CONFORMED_STAR_CTES + """

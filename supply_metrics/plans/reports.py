@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics.functions.measures import (
-    BATCH, MEASURES, ORDER_LINE, both_facts, measure_columns, measures_by,
-    snapshot_columns,
+    BATCH, MEASURES, ORDER_LINE, both_facts, measures_by, measures_of_sums,
+    snapshot_columns, sums_by,
 )
 from supply_metrics.operators import security
 from supply_metrics.operators.star import Star, attach
@@ -24,23 +24,15 @@ SCORECARD_MEASURES = ["otif_pct", "order_fill_rate_pct", "on_time_delivery_pct",
 
 
 def scorecard(lines: DataFrame) -> DataFrame:
-    """Scorecard measures per order month plus a total row, in one rollup pass.
+    """Scorecard measures per order month plus a total row.
 
-    One out-of-scope placeholder row is stacked under the fact so that the
-    rollup's total row exists even for an empty fact (it then reads
-    n_order_lines 0 and NULL measures); month groups always hold real lines.
+    The lines are summed up once per month; the total comes from these few rows. An
+    empty fact has a total row too, with n_order_lines 0 and NULL measures.
     """
-    spark = lines.sparkSession
-    real = lines.select("month_index", *[c for c in
-                        ("otif", "qty_shipped", "qty_ordered", "on_time_delivery",
-                         "in_full_delivery")], F.lit(True).alias("in_scope"))
-    placeholder = spark.range(1).select(
-        F.lit(None).cast("int").alias("month_index"), F.lit(False).alias("in_scope"))
-    stacked = real.unionByName(placeholder, allowMissingColumns=True)
-    scope = "in_scope"
-    out = stacked.rollup("month_index").agg(
-        (F.grouping("month_index") == 1).alias("is_total"),
-        *measure_columns(ORDER_LINE, SCORECARD_MEASURES, scope))
+    months = sums_by(lines, ORDER_LINE, ["month_index"], SCORECARD_MEASURES)
+    placeholder = lines.sparkSession.range(1).select(F.lit(0).cast("long").alias("n_order_lines"))
+    out = months.unionByName(placeholder, allowMissingColumns=True).rollup("month_index").agg(
+        (F.grouping("month_index") == 1).alias("is_total"), *measures_of_sums(ORDER_LINE, SCORECARD_MEASURES))
     return out.where(F.col("is_total") | (F.col("n_order_lines") > 0)).select(
         "month_index", "is_total", *SCORECARD_MEASURES, "n_order_lines")
 

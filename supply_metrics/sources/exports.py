@@ -2,7 +2,8 @@
 
 CSV values are written exactly as stored: leading and trailing spaces are
 kept (Spark's CSV writer trims them unless told not to) and NULL is an empty
-field. Each export is a folder of part files, written in parallel.
+field. Each export is a folder of part files of bounded length, written and read in
+parallel: a file whose values hold line breaks can't be split on reading.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from supply_metrics.functions.measures import BATCH, ORDER_LINE, measures_by
 
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
+ROWS_PER_FILE = 1_000_000
 BREAKDOWNS = ["kpi_lines_by_plant", "kpi_batch_by_plant", "fact_sample", "dim_plant",
               "dim_product", "dim_business_unit", "dim_customer"]
 SNAPSHOT = "measures_snapshot"
@@ -28,7 +30,7 @@ def export_path(export_dir: str, name: str) -> str:
 
 def write_csv(df: DataFrame, export_dir: str, name: str) -> str:
     path = export_path(export_dir, name)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 

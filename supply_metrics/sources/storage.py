@@ -24,11 +24,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONTH = "month_index"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # the folder of rows whose partition column is NULL
 
 
 def table_dir(layer_dir: str, name: str) -> str:
@@ -73,10 +74,9 @@ def overwrite_partitions(df: DataFrame, layer_dir: str, name: str, column: str,
     emptied by overwriting their folder with an empty result. ``present`` (the
     values ``df`` has rows for) may be given when the caller knows it cheaply,
     e.g. from the partition values of the input; otherwise it is computed.
-    Partition values are integers here (months, hash buckets), whose folder
-    names need no escaping.
+    Partition values are integers here (months, hash buckets) or NULL.
     """
-    values = sorted(set(values))
+    values = set(values)
     path = table_dir(layer_dir, name)
     (df.hint("rebalance", column).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
@@ -86,13 +86,28 @@ def overwrite_partitions(df: DataFrame, layer_dir: str, name: str, column: str,
     empty = df.limit(0).drop(column)
     for v in values:
         if v not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{column}={v}")
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={NO_VALUE if v is None else v}")
 
 
 def overwrite_months(df: DataFrame, layer_dir: str, name: str, months: Iterable[int],
                      present: Iterable[int] | None = None) -> None:
     """Replace the given months of a month-partitioned fact; other months keep their files."""
-    overwrite_partitions(df, layer_dir, name, MONTH, [int(m) for m in months], present)
+    overwrite_partitions(df, layer_dir, name, MONTH, months, present)
+
+
+def in_partitions(column: str, values: Iterable) -> Column:
+    """Whether a row is in one of the partitions; NULL is a partition like any other."""
+    values = set(values)
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
+def partition_values(spark: SparkSession, layer_dir: str, name: str) -> list[int]:
+    """The values of a table's partition folders, NULL aside. Emptied partitions keep their folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(table_dir(layer_dir, name))
+    folders = at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)
+    values = [f.getPath().getName().partition("=")[2] for f in folders]
+    return sorted(int(v) for v in values if v and v != NO_VALUE)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -115,7 +130,7 @@ def merge_by_key(spark: SparkSession, layer_dir: str, name: str, schema: T.Struc
                  then: Callable[[Merged], object] | None = None) -> Merged:
     """Replace the stored rows of touched keys by their fresh rows (absent = deleted).
 
-    Only partitions that held a touched key, or receive a fresh row, are rewritten.
+    Only partitions in which a row changes, comes or goes are rewritten.
     Their new contents are first stored beside the table, then the list of their values,
     and only then is the table overwritten and ``then`` called, e.g. to update what is
     derived from these partitions. A merge that is stopped after the list is stored is
@@ -125,12 +140,14 @@ def merge_by_key(spark: SparkSession, layer_dir: str, name: str, schema: T.Struc
     complete_merge(spark, layer_dir, name, schema, partition, then)
     stored = read_stored(spark, layer_dir, name, schema)
     fresh = fresh.select(*schema.fieldNames()).checkpoint()
-    old = stored.join(touched, key, "left_semi").select(partition)
-    values = [r[partition] for r in old.unionByName(fresh.select(partition)).distinct().collect()]
+    sides = stored.join(touched, key, "left_semi").withColumn("_sign", F.lit(-1)).unionByName(fresh.withColumn("_sign", F.lit(1)))
+    changed = sides.groupBy(*schema.fieldNames()).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+    values = [r[partition] for r in changed.select(partition).distinct().collect()]
     if not values:
         return Merged([], [], None)
-    kept = stored.where(F.col(partition).isin(values)).join(touched, key, "left_anti")
-    write_table(kept.unionByName(fresh), layer_dir, f"{name}_merging")
+    inside = in_partitions(partition, values)
+    kept = stored.where(inside).join(touched, key, "left_anti")
+    write_table(kept.unionByName(fresh.where(inside)), layer_dir, f"{name}_merging")
     _store_open_values(spark, layer_dir, name, partition, values)
     return complete_merge(spark, layer_dir, name, schema, partition, then)
 
