@@ -178,14 +178,19 @@ def gold_facts(silver_lines: DataFrame, silver_batches: DataFrame, customers: Da
     return flags.gold_order_line(silver_lines, customers, hot), flags.gold_batch(silver_batches)
 
 
+def scattered(customers: DataFrame) -> bool:
+    """Whether looking up customers shuffles the lines, so that every task holds lines of every month."""
+    return not skew.fits_broadcast(customers.select("customer_id", "business_unit"))
+
+
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
     """Flag both facts by month and copy the five dimensions, so gold stands alone."""
     s = read_silver(spark, silver_dir)
     lines, batches = gold_facts(s["fact_order_line_silver"], s["fact_batch_silver"],
                                 s["dim_customer"], stored_hot_customers(spark, silver_dir))
     jobs = {
-        "fact_order_line_gold": lambda: storage.write_fact(lines, gold_dir, "fact_order_line_gold"),
-        "fact_batch_gold": lambda: storage.write_fact(batches, gold_dir, "fact_batch_gold"),
+        "fact_order_line_gold": lambda: storage.write_fact(lines, gold_dir, "fact_order_line_gold", scattered(s["dim_customer"])),
+        "fact_batch_gold": lambda: storage.write_fact(batches, gold_dir, "fact_batch_gold", rebalance=False),
         "dimensions": lambda: copy_dimensions(spark, silver_dir, gold_dir),
     }
     storage.run_concurrently(jobs)

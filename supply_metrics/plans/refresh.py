@@ -36,8 +36,8 @@ def full_rebuild(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
     lines, batches = pipeline.gold_facts(s["fact_order_line_silver"], s["fact_batch_silver"],
                                          s["dim_customer"], pipeline.stored_hot_customers(spark, silver_dir))
     storage.run_concurrently({
-        "order_line": lambda: storage.write_fact(lines, gold_dir, FACTS["order_line"]),
-        "batch": lambda: storage.write_fact(batches, gold_dir, FACTS["batch"]),
+        "order_line": lambda: storage.write_fact(lines, gold_dir, FACTS["order_line"], pipeline.scattered(s["dim_customer"])),
+        "batch": lambda: storage.write_fact(batches, gold_dir, FACTS["batch"], rebalance=False),
     })
 
 
@@ -77,8 +77,9 @@ def refresh_months(spark: SparkSession, silver_dir: str, gold_dir: str,
     # its silver partition has rows.
     def replace(fact, silver, gold):
         def job():
-            present = [r[MONTH] for r in silver.select(MONTH).distinct().collect()]
-            storage.overwrite_months(gold, gold_dir, FACTS[fact], months, present)
+            present = lambda: [r[MONTH] for r in silver.select(MONTH).distinct().collect()]
+            scattered = fact == "order_line" and pipeline.scattered(customers)
+            storage.overwrite_partitions(gold, gold_dir, FACTS[fact], MONTH, months, present, scattered)
         return job
 
     jobs = {"order_line": replace("order_line", silver_lines, lines), "batch": replace("batch", silver_batches, batches)}

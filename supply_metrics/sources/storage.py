@@ -55,46 +55,46 @@ def write_table(df: DataFrame, layer_dir: str, name: str, partition_by: str | No
     return path
 
 
-def write_fact(df: DataFrame, layer_dir: str, name: str) -> str:
+def write_fact(df: DataFrame, layer_dir: str, name: str, rebalance: bool = True) -> str:
     """Replace a month-partitioned fact (every month is rewritten; vanished months disappear).
 
+    Without ``rebalance`` each task writes the months it holds, which suits rows that come
+    straight from files by month.
     An unfinished merge into the fact is void then.
     """
     if exists(df.sparkSession, table_dir(layer_dir, f"{name}_merging_values")):
         _store_open_values(df.sparkSession, layer_dir, name, MONTH, [])
-    return write_table(df, layer_dir, name, MONTH, rebalance=True)
+    return write_table(df, layer_dir, name, MONTH, rebalance)
 
 
 def overwrite_partitions(df: DataFrame, layer_dir: str, name: str, column: str,
-                         values: Iterable, present: Iterable | None = None) -> None:
+                         values: Iterable, present: Iterable | Callable[[], Iterable] | None = None,
+                         rebalance: bool = True) -> None:
     """Replace the given partitions of a table, leaving every other partition's files alone.
 
     ``df`` must hold only rows of those partition values. Partitions with rows
     are replaced by one dynamic-overwrite write; partitions without rows are
     emptied by overwriting their folder with an empty result. ``present`` (the
     values ``df`` has rows for) may be given when the caller knows it cheaply,
-    e.g. from the partition values of the input; otherwise it is computed.
+    e.g. from the partition values of the input; otherwise it is computed. A
+    function for it runs beside the write.
     Partition values are integers here (months, hash buckets) or NULL.
     """
     values = set(values)
     path = table_dir(layer_dir, name)
-    (df.hint("rebalance", column).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    find = present if callable(present) else lambda: present
     if present is None:
-        present = [r[column] for r in df.select(column).distinct().collect()]
-    present = set(present)
+        find = lambda: [r[column] for r in df.select(column).distinct().collect()]
+    rows = df.hint("rebalance", column) if rebalance else df
+    done = run_concurrently({"present": find, "write": lambda: rows.write.mode("overwrite")
+                             .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)})
+    present = set(done["present"])
     empty = df.limit(0).drop(column)
     for v in values:
         if v not in present:
             empty.write.mode("overwrite").parquet(f"{path}/{column}={NO_VALUE if v is None else v}")
 
 
-def overwrite_months(df: DataFrame, layer_dir: str, name: str, months: Iterable[int],
-                     present: Iterable[int] | None = None) -> None:
-    """Replace the given months of a month-partitioned fact; other months keep their files."""
-    overwrite_partitions(df, layer_dir, name, MONTH, months, present)
-
-
 def in_partitions(column: str, values: Iterable) -> Column:
     """Whether a row is in one of the partitions; NULL is a partition like any other."""
     values = set(values)
