@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,7 +25,7 @@ from supply_metrics.llm.storing import table
 from supply_metrics.llm.vocabulary import vocabulary_path
 
 SPACE = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 NEVER = float("-inf")
 
 
@@ -33,6 +34,7 @@ class PieceModel(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.before: dict[str, tuple[int, ...]] = {}
         self.library = model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -40,6 +42,11 @@ class PieceModel(dict):
         self.scores = {p: model.get_score(i) for p, i in self.pieces.items()}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.longest = max(map(len, self.pieces))
+        self.signs = {p for p in self.pieces if len(p) == 1}
+        self.endings = Automaton()
+        for p in self.pieces:
+            self.endings.add_word(p, p)
+        self.endings.make_automaton()
         self.written = [b""] * size
         for p, i in self.pieces.items():
             self.written[i] = p.replace(SPACE, " ").encode()
@@ -84,30 +91,47 @@ class PieceModel(dict):
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, each given out once no later sign can change it."""
         last, done, size = {0: ""}, 0, len(text)
-        pieces, follows, longest = self.pieces, self.follows, self.longest
+        follows, longest = self.follows, self.longest
+        matches = self.endings.iter(text)  # by end, the longest first, which is most often the right one
+        at, piece = next(matches, (size, ""))
         for end in range(1, size + 1):
-            for start in range(end - 1, max(end - longest, done) - 1, -1):
-                piece = text[start:end]
-                if (piece in pieces or end - start == 1) and follows(last[start], piece):
-                    last[end] = piece
-                    break
+            found = None
+            while at == end - 1:
+                if found is None and (before := last.get(end - len(piece))) is not None and follows(before, piece):
+                    found = piece
+                at, piece = next(matches, (size, ""))
+            last[end] = found or text[end - 1]  # a sign that is no piece stands alone
             if end == size or end % longest == 0:
                 open_ends = {end} if end == size else {p for p in last if p > end - longest}
                 while len(open_ends) > 1:
                     latest = max(open_ends)
                     open_ends.remove(latest)
                     open_ends.add(latest - len(last[latest]))
-                at = meeting = open_ends.pop()
+                back = meeting = open_ends.pop()
                 path = []
-                while at > done:
-                    path.append(last[at])
-                    at -= len(last[at])
+                while back > done:
+                    path.append(last[back])
+                    back -= len(last[back])
                 yield from reversed(path)
                 done = meeting
                 if end < size:
                     last = {p: piece for p, piece in last.items() if p >= done}
 
+    def within_window(self, word: str) -> tuple[int, ...]:
+        """The ids of a word that the window holds whole and whose signs all are pieces."""
+        last, settled, follows = [""] * (len(word) + 1), -1, self.follows
+        for at, piece in self.endings.iter(word):
+            if at != settled and follows(last[at + 1 - len(piece)], piece):
+                last[at + 1], settled = piece, at
+        path, at = [], len(word)
+        while at:
+            path.append(self.pieces[last[at]])
+            at -= len(last[at])
+        return tuple(path[::-1])
+
     def ids(self, word: str) -> tuple[int, ...]:
+        if len(word) <= 4 * self.longest and self.signs.issuperset(word):
+            return self.within_window(word)
         found: list[int] = []
         for p in self.search(word):
             if p in self.pieces:
@@ -117,9 +141,10 @@ class PieceModel(dict):
         return tuple(found)  # unlike lists, many remembered tuples of numbers cost the garbage collector nothing
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.ids(word)
+        ids = self.before.get(word) or self.ids(word)
         if len(word) <= 4 * self.longest:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED:  # words used since the last time stay
+                self.before = dict(self)
                 self.clear()
             self[word] = ids
         return ids

@@ -10,14 +10,20 @@ therefore comes first. Ids may start anew with each message.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from supply_metrics.llm.storing import stored
 
+#: Needs of a conversation that one task may hold.
+MOST_NEEDS = 200_000
 CALLS = "struct<tool_calls:array<struct<id:string,name:string,arguments:string>>>"
 RESULT = "struct<tool_call_id:string,content:string>"
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
@@ -25,7 +31,7 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no white space, so that equal values have equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def needed_calls(value: object) -> list[str]:
@@ -38,11 +44,19 @@ def needed_calls(value: object) -> list[str]:
 
 
 def check_arguments(arguments: str | None, schema: str | None) -> tuple[str | None, list[str], list[str]]:
-    """The arguments as canonical JSON, what is wrong with them, and the calls that they need."""
+    """The arguments as canonical JSON, what is wrong with them, and the calls that they need.
+
+    Numbers beyond double precision, half characters and very deep nesting have no such JSON.
+    """
     try:
-        values = json.loads(arguments or "{}")
+        found = checked_values(json.loads(arguments or "{}"), schema)
+        found[0].encode()
+        return found
     except (ValueError, RecursionError):
         return None, ["arguments are not JSON"], []
+
+
+def checked_values(values: object, schema: str | None) -> tuple[str, list[str], list[str]]:
     if not isinstance(values, dict):
         return canonical(values), ["arguments are not an object"], []
     needs = sorted(set(needed_calls(values)))
@@ -81,12 +95,49 @@ def needed_by_calls(calls: DataFrame) -> DataFrame:
     return rows.withColumn("needs", F.coalesce(before, F.min("made").over(of_id))).where("rank != 1").select("conv_id", "call", "id", "needs")
 
 
-def call_depths(needs: DataFrame) -> DataFrame:
+def depths_of(needs: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, int]:
+    """The depth of each call that needs others, from pairs of a call and one that it needs."""
+    waits, needed_by = Counter(), defaultdict(list)
+    for call, needed in set(needs):
+        waits[call] += 1
+        needed_by[needed].append(call)
+    depth, ready = {}, [c for c in needed_by if c not in waits]
+    for call in ready:  # grows while calls become ready, each after all that it needs
+        for waiting in needed_by.get(call, ()):
+            depth[waiting] = max(depth.get(waiting, 0), depth.get(call, 0) + 1)
+            waits[waiting] -= 1
+            if not waits[waiting]:
+                ready.append(waiting)
+    return {c: d for c, d in depth.items() if not waits[c]}
+
+
+def call_depths(needs: DataFrame, most_needs: int = MOST_NEEDS) -> DataFrame:
     """``conv_id``, ``call``, ``depth`` of calls that need others: one more than the deepest of them.
 
-    Each round settles the calls whose needs are settled, as many rounds as the longest
-    chain has links. Calls in or behind a circle get no row.
+    Calls in or behind a circle get no row. Each conversation is ordered in one pass; those
+    with over ``most_needs`` needs are ordered by joins, since no task should hold them.
     """
+    sizes = needs.groupBy("conv_id").count()
+    large = stored(sizes.where(F.col("count") > most_needs).select("conv_id"), "long-conversations")
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches for r in b.to_pylist())
+        for conversation, group in groupby(rows, lambda r: r["conv_id"]):
+            found = depths_of((tuple(r["call"].values()), tuple(r["needs"].values())) for r in group)
+            if found:
+                calls = [dict(zip(names, c)) for c in found]
+                yield pa.RecordBatch.from_pylist([{"conv_id": conversation, "call": c, "depth": d} for c, d in zip(calls, found.values())], schema)
+
+    call = needs.schema["call"].dataType
+    names = call.names
+    schema = to_arrow_schema(StructType([needs.schema["conv_id"], needs.schema["call"], StructField("depth", IntegerType())]))
+    short = needs.join(large, "conv_id", "left_anti").repartition("conv_id").sortWithinPartitions("conv_id").mapInArrow(
+        order, f"conv_id {needs.schema['conv_id'].dataType.simpleString()}, call {call.simpleString()}, depth int")
+    return short if large.isEmpty() else short.unionByName(depths_by_joins(needs.join(large, "conv_id", "left_semi")))
+
+
+def depths_by_joins(needs: DataFrame) -> DataFrame:
+    """The same for conversations of any length, in as many rounds as the longest chain has links."""
     key = ["conv_id", "call"]
     open_needs, settled, depth = stored(needs.distinct(), "call-needs"), None, 0
     while not open_needs.isEmpty():
@@ -136,17 +187,20 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     # In this order, the first result of a call comes right after it.
     in_order = Window.partitionBy("conv_id", "id").orderBy("turn", "place", "digest")
     is_call = F.col("place") >= 0
-    linked = events.select(
-        "*", F.lag(is_call).over(in_order).alias("after_call"), F.lead(F.struct("place", "turn", "result")).over(in_order).alias("next"),
-        F.max("place").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("called")).where(is_call | ~F.coalesce("after_call", F.lit(False)))
-    answered = F.col("next.place") < 0
+    numbered = events.select(
+        "*", F.coalesce(F.lag(is_call).over(in_order), F.lit(False)).alias("after_call"),
+        F.count_if(is_call).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("nth"))
+    answers_of = numbered.where(~is_call & F.col("after_call")).select("conv_id", "id", "nth", F.struct("turn", "result").alias("answer"))
+    linked = numbered.where(is_call).join(answers_of.hint("shuffle_hash"), ["conv_id", "id", "nth"], "left").unionByName(
+        numbered.where(~is_call & ~F.col("after_call")), allowMissingColumns=True)
+    answered = F.col("answer").isNotNull()
     out = linked.select("*", F.when(is_call, call).alias("call")).join(waits, key, "left").join(tools, "name", "left").select(
         "conv_id", F.col("id").alias("call_id"), F.when(is_call, F.col("turn")).alias("turn"), "name",
         F.when(is_call & ~F.coalesce("needing", F.lit(False)), 0).otherwise(F.col("depth")).alias("depth"),
-        F.when(~is_call, F.when(F.col("called") < 0, "orphan").otherwise("surplus")).when(F.col("needing") & F.col("depth").isNull(), "circular")
+        F.when(~is_call, F.when(F.col("nth") == 0, "orphan").otherwise("surplus")).when(F.col("needing") & F.col("depth").isNull(), "circular")
         .when(answered, "linked").otherwise("unanswered").alias("status"),
-        F.when(~is_call, F.col("turn")).when(answered, F.col("next.turn")).alias("result_turn"),
-        "lost", is_call.alias("is_call"), "arguments", F.when(~is_call, F.col("result")).when(answered, F.col("next.result")).alias("result"), "schema")
+        F.when(~is_call, F.col("turn")).when(answered, F.col("answer.turn")).alias("result_turn"),
+        "lost", is_call.alias("is_call"), "arguments", F.when(~is_call, F.col("result")).when(answered, F.col("answer.result")).alias("result"), "schema")
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

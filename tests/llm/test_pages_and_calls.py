@@ -1,10 +1,11 @@
 """Page text and tool calls over small made-up rows."""
 
 import json
+import time
 
 from supply_metrics.llm.html_tree import page_blocks
 from supply_metrics.llm.html_wrappers import extract_text, infer_wrappers, main_text
-from supply_metrics.llm.tool_calls import link_tool_calls
+from supply_metrics.llm.tool_calls import call_depths, link_tool_calls
 
 
 def page(i):
@@ -21,17 +22,37 @@ def test_template_text_is_told_apart(spark):
 
 
 def test_template_decides_on_marked_pages(spark):
-    """Headlines before the article and bodies beside article cards stay; fixed text inside the article goes."""
+    """Headlines before the article and recurring text inside it stay; so do bodies beside article cards, but not the cards."""
     html = ("<main><h1>Headline {0}</h1><article><h5>Read by thousands</h5><p>Body {0}.</p><p>More {0}.</p></article></main>",
             "<div class=content><h1>Headline {0}</h1><p>Body {0}.</p></div><article><h3>Card {0}</h3></article>")
     rows = [(10 * k + i, f"https://h{k}.example/{i}", html[k].format(i)) for k in range(2) for i in range(8)] + [
         (90 + k, f"https://alone{k}.example/", html[k].format(9)) for k in range(2)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[4] == "Headline 4\n\nBody 4.\n\nMore 4."
-    assert got[14] == "Headline 4\n\nBody 4.\n\nCard 4"
+    assert got[4] == "Headline 4\n\nRead by thousands\n\nBody 4.\n\nMore 4."
+    assert got[14] == "Headline 4\n\nBody 4."
     assert got[90] == "Headline 9\n\nRead by thousands\n\nBody 9.\n\nMore 9." and got[91] == "Headline 9\n\nBody 9.\n\nCard 9"
 
 
+def test_recurring_headings_stay_and_boxes_beside_the_article_go(spark):
+    recipe = ("<nav>Menu</nav><h1>Dish {0}</h1><article><h2>Ingredients</h2><ul><li>{0} eggs<li>Salt</ul><h2>Method</h2><p>Beat {0} eggs for {0} minutes.</p>"
+              "</article><div class='rail'><p>Also read: dish {1}</p></div><footer>Imprint</footer>")
+    rows = [(i, f"https://recipes.example/{i}", recipe.format(i + 100, i + 101)) for i in range(6)] + [(9, "https://alone.example/", recipe.format(109, 110))]
+    for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        n = r.page_id + 100
+        heading = f"Dish {n}\n\n" if r.page_id < 9 else ""  # a host of one page has no template to tell its heading by
+        assert r.text == f"{heading}Ingredients\n\n{n} eggs\n\nSalt\n\nMethod\n\nBeat {n} eggs for {n} minutes."
+
+
+def test_broken_pages_take_seconds(spark):
+    pages = ["<div>x" * 100_000, "<a " * 350_000, "<script " * 100_000, '<a "' * 250_001, "</ " * 300_000, "<p>one<h2>two" * 20_000,
+             "<article><p>Text</p>" + "</b>" * 100_000 + "<div>" * 100_000]
+    rows = [(i + 10 * copy, "https://broken.example/", x + str(copy)) for i, x in enumerate(pages) for copy in range(4)]
+    start = time.monotonic()
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)).collect()}
+    assert time.monotonic() - start < 120
+    assert got[0].startswith("x\n\nx") and got[1] == "" and got[6].startswith("Text")
+
+
 def test_parts_of_a_single_page_are_its_own(spark):
     extra = {3: "<table><tr><td>Only here</td></tr></table>", 5: "<blockquote>Quoted once</blockquote>", 6: "<section><h3>Aside</h3><p>One more.</p></section>"}
     html = {i: page(i).replace("</h2>", f"</h2>{extra.get(i, '')}") for i in range(8)}
@@ -110,3 +131,21 @@ def test_ids_that_start_anew_keep_every_call(spark):
                    (1, "c1", 0, "linked", 1, 2, "s0"), (1, "c1", 3, "linked", 2, 5, "s3"), (1, "c1", 6, "linked", 3, 8, "s6"),
                    (2, "d", -1, "orphan", None, 0, "early"), (2, "d", 1, "unanswered", 0, None, None), (2, "d", 1, "unanswered", 0, None, None)]
     assert not any(r.errors for r in rows)
+
+
+def test_bad_arguments_are_errors_and_long_chains_are_ordered(spark):
+    """Made-up calls: half an emoji, deep nesting and a number beyond double precision; then a chain of 200 calls."""
+    bad = ['{"x": "\\ud83d"}', '{"x": ' + "[" * 1500 + "]" * 1500 + "}", '{"x": 1e999}', "NaN"]
+    said = [(1, i, "assistant", json.dumps({"tool_calls": [{"id": f"b{i}", "name": "add", "arguments": a}]})) for i, a in enumerate(bad)]
+    said += [(2, i, "assistant", json.dumps({"tool_calls": [call(f"c{i}", "add", x={"$result": f"c{i - 1}"} if i else 0)]})) for i in range(200)]
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "name string, parameter string, type string, required boolean")
+    rows = link_tool_calls(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"), schemas).collect()
+    assert [(r.errors, json.loads(r.message)["arguments"]) for r in rows if r.conv_id == 1] == [(["arguments are not JSON"], None)] * 4
+    assert sorted((r.turn, r.depth) for r in rows if r.conv_id == 2) == [(i, i) for i in range(200)]
+
+
+def test_joins_order_calls_like_one_pass(spark):
+    needs = [(c, (i,), (i - d,)) for c in range(3) for i in range(1, 8) for d in (1, 2) if i >= d] + [(1, (20,), (21,)), (1, (21,), (20,)), (1, (22,), (20,))]
+    table = spark.createDataFrame(needs, "conv_id int, call struct<turn: long>, needs struct<turn: long>")
+    one, many = (sorted(map(tuple, call_depths(table, most).collect())) for most in (1000, 1))
+    assert one == many == [(c, (i,), i) for c in range(3) for i in range(1, 8)]
