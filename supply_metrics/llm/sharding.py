@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from supply_metrics.llm.storing import stored, table
 from supply_metrics.session import fresh_dir
+from supply_metrics.sources.storage import exists
 
 SLOTS = 8192
 #: Bytes of a stored record besides its text.
@@ -60,23 +61,34 @@ def store_version(slot_map: DataFrame, path: str, version: int) -> DataFrame:
     return slot_map.sparkSession.read.schema("virtual_slot int, shard int").parquet(at)
 
 
+def newest_map(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """The last stored version and its map, if ``path`` has any."""
+    if not exists(spark, path):
+        return None
+    versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(path)
+    last = versions.agg(F.max("version")).first()[0]
+    return None if last is None else (last, versions.where(F.col("version") == last).drop("version"))
+
+
 def assign_shards(docs: DataFrame, shards: int, map_path: str, slots: int = SLOTS) -> DataFrame:
     """One row per row of ``docs``: its shard among ``shards`` of nearly equal bytes, and its place there.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and ``RECORD_BYTES``; none for
     NULL), ``text_crc32``, ``law`` ("bytes"), ``shard``, ``slot`` (place in the shard,
     without gaps from 0), ``grown_shard`` (NULL: sizes decide, not the key alone) and
-    ``virtual_slot``. Stores the first map and the balanced one as versions 1 and 2 in
-    ``map_path``. Rows of one id share a virtual slot.
+    ``virtual_slot``. Edits the newest map in ``map_path``, or a first one that deals out
+    ``slots`` slots in turn, and stores it as the next version. Rows of one id share a virtual slot.
     """
+    spark = docs.sparkSession
+    version, known = newest_map(spark, map_path) or (1, store_version(first_map(spark, shards, slots), map_path, 1))
+    slots = known.count()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), slot_of("doc_id", slots).alias("virtual_slot"),
     ), "record-sizes")
     totals = rows.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    first = store_version(first_map(docs.sparkSession, shards, slots), map_path, 1)
-    current = store_version(rebalance(first, totals, shards), map_path, 2)
+    current = store_version(rebalance(known, totals, shards), map_path, version + 1)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = current.join(totals.select("virtual_slot", "n"), "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))

@@ -22,8 +22,10 @@ from supply_metrics.llm.components import connected_components
 from supply_metrics.llm.storing import stored, table
 
 TABLES = 8
-#: E8 points that together name a cell; more of them keep cells small in larger tables.
+#: E8 points that together name a cell, at least.
 POINTS = 2
+#: Vectors of a cell on average, at most, and by how much one more point divides the cells.
+CELL_ROWS, FINER = 1000, 160
 #: Neighbouring cells in which a vector is entered besides its own.
 PROBES = 6
 #: Lattice steps for a unit of distance: a pair at the threshold moves by about a quarter of a cell.
@@ -84,6 +86,14 @@ def lattice_cells(unit: np.ndarray, tables: int = TABLES, points: int = POINTS,
     return np.concatenate([own[:, :, None], own[:, :, None] + moved[np.arange(tables)[None, :, None], nearest]], axis=2)
 
 
+def points_for(vectors: int) -> int:
+    """Points that keep cells small however many vectors there are. Each further point comes with ``TABLES`` more tables."""
+    points = POINTS
+    while vectors > CELL_ROWS * FINER ** points:
+        points += 1
+    return points
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
@@ -92,15 +102,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, piece_ro
     links lead to, and ``kept`` marks the vector that has it. Without links are vectors
     with a NULL label and those that are NULL, empty, all zero or hold NULL or
     non-finite components. Vectors of different lengths don't link. Equal vectors are
-    compared once; a repeated row counts as another vector. Links are counted exactly
+    compared once; a repeated row counts as another vector, and so does one of the same id under another label. Links are counted exactly
     within each group that the lattice has connected.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label"), F.col("embedding").cast("array<double>"))
     usable = F.expr("""coalesce(label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')), false)""")
     classes = stored(
-        rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("kind", F.xxhash64("label", F.size("embedding"))), "vector-classes")
+        rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"kind": F.xxhash64("label", F.size("embedding")), "node": F.monotonically_increasing_id()}), "vector-classes")
+    points = points_for(classes.count())
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +120,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, piece_ro
             for length in np.unique(lengths):
                 same = rows.filter(pa.array(lengths == length))
                 for part in (same.slice(i, 1000) for i in range(0, len(same), 1000)):
-                    cells = lattice_cells(unit_vectors(part["embedding"], len(part)))
+                    cells = lattice_cells(unit_vectors(part["embedding"], len(part)), TABLES * (points - 1), points)
                     each = cells.shape[1] * cells.shape[2]
                     own = np.zeros(cells.shape, np.int8)
                     own[:, :, 0] = 1
@@ -139,11 +150,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, piece_ro
             yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(linked @ copies)], ["node", "n"])
 
     links = in_blocks(meeting, ["kind", "cell"], "node", piece_rows).mapInArrow(connect, "a long, b long")
-    components = stored(connected_components(links, "a", "b"), "vector-components")
+    grouped = stored(connected_components(links, "a", "b"), "vector-groups")
+    smallest = grouped.join(classes.select("node", "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    components = stored(grouped.join(smallest, "component"), "vector-components")
     members = classes.select("node", "embedding", "copies").join(components, "node")
     counts = in_blocks(members, ["component"], "node", piece_rows).mapInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    found = classes.select("label", "embedding", "node", "copies").join(components, "node", "left").join(counts, "node", "left").select(
-        "label", "embedding", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("component", "node").alias("component"))
+    found = classes.select("label", "embedding", "node", "first_id", "copies").join(components, "node", "left").join(counts, "node", "left").select(
+        "label", "embedding", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("component_id", "first_id").alias("component"))
     return rows.withColumn("usable", usable).join(found.withColumn("usable", F.lit(True)), ["usable", "label", "embedding"], "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from supply_metrics.llm.blocks import spanning_links
 from supply_metrics.llm.components import connected_components
 from supply_metrics.llm.simhash import keep_one_of_each, near_duplicates
-from supply_metrics.llm.vector_duplicates import near_duplicate_vectors
+from supply_metrics.llm.vector_duplicates import TABLES, lattice_cells, near_duplicate_vectors, points_for
 
 
 def components(n, linked):
@@ -100,3 +100,20 @@ def test_vectors_equal_brute_force(spark, piece_rows):
         assert (got[r[0]].n_links, got[r[0]].component_id, got[r[0]].kept) == (near[k].sum(), good[root[k]][0], root[k] == k)
     assert near.sum() > 100
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(101, 109))
+
+
+def test_an_id_under_two_labels_is_two_vectors(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (1, [0.0, 1.0], 1), (3, [0.01, 1.0], 1), (4, [1.0, 0.0], 1)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 0, 4)]
+
+
+def test_close_vectors_meet_in_finer_cells():
+    assert [points_for(n) for n in (10, 10**7, 10**9, 10**11)] == [2, 2, 3, 4]
+    random = np.random.default_rng(5)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in random.normal(size=(2, 500, 64)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for points in (2, 3, 4):
+        x, y = (lattice_cells(v, TABLES * (points - 1), points) for v in (a, b))
+        assert ((x[:, :, :1] == y) | (y[:, :, :1] == x)).any(axis=(1, 2)).mean() > 0.95
