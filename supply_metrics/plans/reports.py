@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics.functions.measures import (
-    BATCH, MEASURES, ORDER_LINE, both_facts, measures_by, measures_of_sums,
+    BATCH, MEASURES, ORDER_LINE, both_facts, measure_columns, measures_by, measures_of_sums,
     snapshot_columns, sums_by,
 )
 from supply_metrics.operators import security

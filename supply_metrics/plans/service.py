@@ -112,6 +112,36 @@ def lead_time_review(spark: SparkSession, raw_dir: str) -> DataFrame:
     return lead_times(star.gold_order_line, star.sources.products, star.sources.family_lead_times)
 
 
+def change_drivers(lines: DataFrame) -> DataFrame:
+    """What moved OTIF since the month before, per plant and product family, in percentage points.
+
+    ``lines`` have their ``family``. A segment moves the total by its own performance, at its
+    mean share of all lines, and by its share, as far as it is better or worse than the
+    total. Both effects of all segments add up to the change. Months without lines in
+    the month before are left out.
+    """
+    counts = lines.groupBy("month_index", "plant_id", "family").agg(F.count(F.lit(1)).alias("n"), F.count_if("otif").alias("good"))
+    # Each month's counts stand once for it and once as those before the next month.
+    sides = counts.selectExpr("""inline(array(
+        struct(month_index, plant_id, family, 0L AS n0, 0L AS good0, n AS n1, good AS good1),
+        struct(month_index + 1 AS month_index, plant_id, family, n AS n0, good AS good0, 0L AS n1, 0L AS good1)))""")
+    both = sides.groupBy("month_index", "plant_id", "family").agg(*[F.sum(c).alias(c) for c in ("n0", "good0", "n1", "good1")])
+    totals = both.selectExpr("*", *[f"sum({c}) OVER (PARTITION BY month_index) AS all_{c}" for c in ("n0", "good0", "n1", "good1")])
+    shares = totals.where("all_n0 > 0 AND all_n1 > 0").selectExpr(
+        "month_index", "plant_id", "family", "n0 AS n_before", "n1 AS n_after", "n0 / all_n0 AS w0", "n1 / all_n1 AS w1",
+        "100D * if(n0 > 0, try_divide(good0, n0), good1 / n1) AS r0", "100D * if(n1 > 0, try_divide(good1, n1), good0 / n0) AS r1",
+        "50D * (all_good0 / all_n0 + all_good1 / all_n1) AS middle")
+    return shares.selectExpr(
+        "month_index", "plant_id", "family", "n_before", "n_after", "(w0 + w1) / 2 * (r1 - r0) AS performance_effect",
+        "(w1 - w0) * ((r0 + r1) / 2 - middle) AS mix_effect")
+
+
+def kpi_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which plants and product families moved OTIF since the month before, by performance and by share of orders?"""
+    star = Star.read(spark, raw_dir)
+    return change_drivers(attach(star.gold_order_line, ORDER_LINE, ["family"], {"product": star.sources.products}))
+
+
 CUSTOMER_SERVICE_LEVEL_SQL = CONFORMED_STAR_CTES + """
 SELECT customer_id, month_index, count(*) AS n_order_lines,
     count(*) FILTER (WHERE otif) AS n_otif_lines,
@@ -152,3 +182,23 @@ SELECT family, count(*) AS n_order_lines, count(cycle) AS n_delivered, avg(cycle
     (SELECT min(days) FROM needed n WHERE n.family = cycles.family) AS needed_lead_days
 FROM cycles GROUP BY family, lead_days
 """
+KPI_CHANGE_DRIVERS_SQL = CONFORMED_STAR_CTES + """
+, segments AS (
+    SELECT f.month_index, f.plant_id, p.family, count(*) AS n, 100.0::DOUBLE * count(*) FILTER (WHERE otif) / count(*) AS r
+    FROM gold_order_line f JOIN products p ON p.product_id = f.product_id
+    GROUP BY f.month_index, f.plant_id, p.family
+), months AS (
+    SELECT month_index, count(*) AS n, 100.0::DOUBLE * count(*) FILTER (WHERE otif) / count(*) AS r
+    FROM gold_order_line GROUP BY month_index
+), pairs AS (
+    SELECT coalesce(a.month_index, b.month_index + 1) AS month_index, coalesce(a.plant_id, b.plant_id) AS plant_id,
+        coalesce(a.family, b.family) AS family, coalesce(b.n, 0) AS n0, coalesce(a.n, 0) AS n1,
+        coalesce(b.r, a.r) AS r0, coalesce(a.r, b.r) AS r1
+    FROM segments a FULL JOIN segments b
+        ON b.month_index = a.month_index - 1 AND b.plant_id = a.plant_id AND b.family = a.family
+)
+SELECT s.month_index, s.plant_id, s.family, s.n0 AS n_before, s.n1 AS n_after,
+    (s.n0::DOUBLE / b.n + s.n1::DOUBLE / a.n) / 2 * (s.r1 - s.r0) AS performance_effect,
+    (s.n1::DOUBLE / a.n - s.n0::DOUBLE / b.n) * ((s.r0 + s.r1) / 2 - (a.r + b.r) / 2) AS mix_effect
+FROM pairs s JOIN months a ON a.month_index = s.month_index JOIN months b ON b.month_index = s.month_index - 1
+"""

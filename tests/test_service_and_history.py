@@ -17,6 +17,7 @@ CASES = [
     (service.customer_service_level, service.CUSTOMER_SERVICE_LEVEL_SQL),
     (service.order_backlog_by_month, service.ORDER_BACKLOG_BY_MONTH_SQL),
     (service.lead_time_review, service.LEAD_TIME_REVIEW_SQL),
+    (service.kpi_change_drivers, service.KPI_CHANGE_DRIVERS_SQL),
     (history.dim_customer_history, history.DIM_CUSTOMER_HISTORY_SQL),
     (history.recall_trace, history.RECALL_TRACE_SQL),
     (history.dim_date_coverage, history.DIM_DATE_COVERAGE_SQL),
@@ -83,3 +84,10 @@ def test_lead_time_that_most_lines_keep(spark):
         return service.lead_times(lines, products, leads, percent).first()
     assert (needed(50).n_delivered, needed(50).within_lead_pct) == (3, 25.0)
     assert [needed(p).needed_lead_days for p in (25, 50, 75, 80)] == [0, 2, 4, None]
+
+
+def test_change_drivers_add_up_to_the_change(spark, small_dir):
+    effects = service.kpi_change_drivers(spark, small_dir).groupBy("month_index").agg({"performance_effect": "sum", "mix_effect": "sum"}).collect()
+    otif = {r.month_index: r.otif_pct for r in kpis.kpi_lines_by_month(spark, small_dir).collect()}
+    assert {r[0] for r in effects} == {m for m in otif if m - 1 in otif}
+    assert all(r[1] + r[2] == pytest.approx(otif[r[0]] - otif[r[0] - 1]) for r in effects)
