@@ -3,13 +3,15 @@
     python -m supply_metrics build     --raw RAW --out OUT [--run-id ID] [--months N]
     python -m supply_metrics refresh   --out OUT [--months 22 23]
     python -m supply_metrics merge     --raw RAW --out OUT --since 2026-09-01T00:00:00+00:00
+    python -m supply_metrics rejected  --raw RAW --out OUT
     python -m supply_metrics reconcile --raw RAW --out OUT
 
 ``build`` lands the extracts under OUT/bronze, conforms them into OUT/silver,
 builds OUT/gold and writes the exports, with the reasons of all dropped rows, to
 OUT/exports. The date dimension covers all months of the facts, or the first N. ``refresh`` recomputes
 months of gold from silver (default: the latest month). ``merge`` merges rows
-extracted after a point in time into stored silver. ``reconcile`` prints the
+extracted after a point in time into stored silver. ``rejected`` stores the rows
+that reach no report, with their faults, under OUT/rejected. ``reconcile`` prints the
 stored snapshot against a recomputation from raw and exits non-zero on a
 mismatch. The session comes from the environment (spark-submit settings).
 """
@@ -22,7 +24,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from supply_metrics.plans import pipeline, reconcile, refresh
+from supply_metrics.operators.star import Star
+from supply_metrics.plans import pipeline, reconcile, refresh, rejects
 from supply_metrics.sources.extracts import Sources
 from supply_metrics.sources.exports import export_path
 
@@ -47,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("--raw", required=True)
     m.add_argument("--out", required=True)
     m.add_argument("--since", required=True, type=datetime.fromisoformat)
+    x = sub.add_parser("rejected")
+    x.add_argument("--raw", required=True)
+    x.add_argument("--out", required=True)
     c = sub.add_parser("reconcile")
     c.add_argument("--raw", required=True)
     c.add_argument("--out", required=True)
@@ -64,6 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         done = refresh.merge_late_rows(spark, src.extracts(), src.plants, src.products, layers.silver,
                                        args.since, gold_dir=layers.gold)
         print(f"merged late rows into months {done}")
+    elif args.command == "rejected":
+        rows = rejects.store_rejected(Star.read(spark, args.raw), export_path(args.out, "rejected"))
+        print(f"stored {rows.count()} rejected rows")
     elif args.command == "reconcile":
         stored = pipeline.stored_snapshot(spark, layers.gold)
         result = reconcile.reconcile(stored, reconcile.recompute_from_raw(spark, args.raw))

@@ -81,15 +81,14 @@ def promise_check(lines: DataFrame, products: DataFrame, lead_times: DataFrame)
         F.coalesce(gap == 0, F.lit(False)).alias("matches_lead_time"))
 
 
-def lane_check(lines: DataFrame, plants: DataFrame, customers: DataFrame,
-               lanes: DataFrame, hot_customers: Collection = ()) -> DataFrame:
-    """Expected delivery day of shipped lines from the plant-to-customer lane transit time.
+def with_transit(lines: DataFrame, plants: DataFrame, customers: DataFrame,
+                 lanes: DataFrame, hot_customers: Collection = ()) -> DataFrame:
+    """Lines with plant region, customer region and the transit days between them (NULL without a lane).
 
     The customer's region is matched to the lanes' own spelling of the region,
     trimmed and case-insensitively; one spelling per normalized region is kept
     so the lookup can never multiply lines.
     """
-    shipped = lines.where(F.col("shipped"))
     lane_regions = (lanes.groupBy(normalized("customer_region").alias("region_key"))
                     .agg(F.min("customer_region").alias("customer_region")))
     cust = (customers.select("customer_id", normalized("region").alias("region_key"))
@@ -97,8 +96,14 @@ def lane_check(lines: DataFrame, plants: DataFrame, customers: DataFrame,
     plant = plants.select("plant_id", F.col("region").alias("plant_region"))
     lane = (lanes.groupBy("plant_region", "customer_region")
             .agg(F.min("transit_days").alias("transit_days")))
-    x = salted_join(shipped.join(plant, "plant_id", "left"), cust, "customer_id", "left",
-                    hot_customers, "order_id").join(lane, ["plant_region", "customer_region"], "left")
+    return salted_join(lines.join(plant, "plant_id", "left"), cust, "customer_id", "left",
+                       hot_customers, "order_id").join(lane, ["plant_region", "customer_region"], "left")
+
+
+def lane_check(lines: DataFrame, plants: DataFrame, customers: DataFrame,
+               lanes: DataFrame, hot_customers: Collection = ()) -> DataFrame:
+    """Expected delivery day of shipped lines from the plant-to-customer lane transit time."""
+    x = with_transit(lines.where(F.col("shipped")), plants, customers, lanes, hot_customers)
     expected = F.col("ship_date_day") + F.col("transit_days")
     return x.select(
         "order_id", "plant_region", "customer_region", "transit_days", "ship_date_day",

@@ -15,3 +15,5 @@ def test_build_refresh_reconcile(spark, small_dir):
     assert main(["refresh", "--out", out, "--months", "22", "23"]) == 0
     assert main(["reconcile", "--raw", small_dir, "--out", out]) == 0
     assert main(["merge", "--raw", small_dir, "--out", out, "--since", "2026-09-01T00:00:00+00:00"]) == 0
+    assert main(["rejected", "--raw", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(f"{out}/rejected/rejected_rows").where("source = 'batch'").count() > 0
