@@ -78,7 +78,7 @@ def overwrite_partitions(df: DataFrame, layer_dir: str, name: str, column: str,
     values ``df`` has rows for) may be given when the caller knows it cheaply,
     e.g. from the partition values of the input; otherwise it is computed. A
     function for it runs beside the write.
-    Partition values are integers here (months, hash buckets) or NULL.
+    Partition values are integers here (months) or NULL.
     """
     values = set(values)
     path = table_dir(layer_dir, name)

@@ -7,53 +7,26 @@ touched. No watermark is set: a row arriving however late still competes, so
 state holds one row per key ever seen (use the RocksDB state store provider
 at scale).
 
-Each micro-batch's survivors are merged into a stored table hash-partitioned
-by key into buckets: only the buckets holding touched keys are rewritten, and
-replaying a micro-batch writes the same rows again.
+Each micro-batch only adds a folder with the survivors it found and rewrites nothing
+stored before; a replayed one replaces its own folder. Readers choose the
+survivor among a key's few stored rows, which is always the last one emitted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from supply_metrics import schemas
 from supply_metrics.operators.conform import SHIPMENT_DAY_COLUMNS
+from supply_metrics.operators.survivor import survivors
 from supply_metrics.session import fresh_dir, shared_dir
 from supply_metrics.sources import storage
 from supply_metrics.streaming.sources import extract_stream, streaming_session, survivor_struct
 
-BUCKET = "bucket"
-
-
-def bucket_of(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def current_table_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-
-
-def table_buckets(spark: SparkSession, table_dir: str, name: str, schema: T.StructType,
-                  requested: int | None) -> int:
-    """The bucket count of a current-row table, fixed when the table is created.
-
-    A new table records its count (``requested``, or four per core of the
-    cluster) in a small properties data set beside it; a restarted job reads
-    it back, so keys keep hashing to the same buckets even if the cluster
-    size changed. Asking for a different count for an existing table fails.
-    """
-    props = storage.table_dir(table_dir, f"{name}_properties")
-    stored = spark.read.schema("n_buckets int").json(props).first() if storage.exists(spark, props) else None
-    if stored is not None:
-        if requested and requested != stored["n_buckets"]:
-            raise ValueError(f"{name} was created with {stored['n_buckets']} buckets, not {requested}")
-        return stored["n_buckets"]
-    n = requested or 4 * spark.sparkContext.defaultParallelism
-    storage.create_empty(spark, table_dir, name, current_table_schema(schema), BUCKET)
-    spark.createDataFrame([(n,)], "n_buckets int").coalesce(1).write.mode("overwrite").json(props)
-    return n
+BATCH = "batch_id"
 
 
 def current_rows_stream(stream: DataFrame, key: str, nan_columns: list[str] = ()) -> DataFrame:
@@ -61,47 +34,39 @@ def current_rows_stream(stream: DataFrame, key: str, nan_columns: list[str] = ()
     return stream.groupBy(key).agg(F.max(survivor_struct(stream, key, nan_columns)).alias("s"))
 
 
-def merge_current(spark: SparkSession, table_dir: str, name: str, schema: T.StructType,
-                  key: str, n_buckets: int):
-    """A foreachBatch function merging emitted survivors into the bucketed table."""
-    stored_schema = current_table_schema(schema)
-    columns = schema.fieldNames()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(key, "s.*").select(*columns).withColumn(BUCKET, bucket_of(key, n_buckets))
-        rows = rows.checkpoint()
-        storage.merge_by_key(spark, table_dir, name, stored_schema, key, BUCKET,
-                             rows.select(key), rows)
+def add_survivors(table_dir: str, name: str, key: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that stores a micro-batch's survivors in a folder of their own."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(key, "s.*").select(*schemas.EXTRACTS[name].fieldNames())
+        rows.write.mode("overwrite").parquet(f"{storage.table_dir(table_dir, name)}/{BATCH}={batch_id}")
 
-    return merge
+    return add
 
 
 def keep_current_rows(spark: SparkSession, source_dir: str, name: str, table_dir: str,
-                      checkpoint_dir: str, n_buckets: int | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
+                      checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every arrived file of an extract into its current-row table, then stop.
 
-    A micro-batch rewrites only the buckets holding keys it touched, so more
-    buckets mean smaller rewrites for small batches. The default is four per
-    core of the cluster; the count must stay fixed for the table's life.
+    The table belongs to its checkpoint: with a new one, begin a new table.
     """
     shared_dir(spark)
-    schema = schemas.EXTRACTS[name]
     key = schemas.EXTRACT_KEYS[name]
-    n_buckets = table_buckets(spark, table_dir, name, schema, n_buckets)
+    if not storage.exists(spark, storage.table_dir(table_dir, name)):
+        storage.create_empty(spark, table_dir, name, schemas.EXTRACTS[name])
     nan = SHIPMENT_DAY_COLUMNS if name == "shipments" else []
     stream = extract_stream(spark, source_dir, name, max_files_per_trigger)
     q = (current_rows_stream(stream, key, nan).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(merge_current(spark, table_dir, name, schema, key, n_buckets))
+         .foreachBatch(add_survivors(table_dir, name, key))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_current(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    schema = schemas.EXTRACTS[name]
-    return storage.read_stored(spark, table_dir, name, current_table_schema(schema)).select(
-        *schema.fieldNames())
+    """The current row of each key."""
+    stored = (spark.read.schema(schemas.EXTRACTS[name]).option("recursiveFileLookup", "true")
+              .parquet(storage.table_dir(table_dir, name)))
+    return survivors(stored, schemas.EXTRACT_KEYS[name])
 
 
 def stream_dedupe_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:

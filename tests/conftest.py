@@ -11,6 +11,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -70,6 +71,8 @@ def duck(sql: str, base_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from supply_metrics.operators import queues
 from supply_metrics.operators.star import Star
 from supply_metrics.plans import allocation, conformed, kpis, lateness, rejects, restatement
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
     (restatement.kpi_restatement, restatement.KPI_RESTATEMENT_SQL),
@@ -22,12 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, raw_dir, query, sql):
-    actual, expected = query(spark, raw_dir).toPandas(), duck(sql, raw_dir)
-    for frame in (actual, expected):
-        if "faults" in frame:
-            frame["faults"] = frame["faults"].map(",".join)
-    assert len(actual)
-    assert_same_rows(actual, expected)
+    assert_matches_sql(query(spark, raw_dir), sql, raw_dir)
 
 
 def test_causes_explain_all_that_otif_lacks(spark, small_dir):

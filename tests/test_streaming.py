@@ -42,6 +42,10 @@ def _land(landing_dir: str, arrivals: list[dict], first: int, last: int) -> None
             pq.write_table(table, os.path.join(d, f"part-{i:03d}.parquet"))
 
 
+def _files(folder: str) -> set[str]:
+    return {os.path.join(at, f) for at, _, files in os.walk(_local(folder)) for f in files if f.endswith(".parquet")}
+
+
 @pytest.fixture()
 def landing_dir(spark):
     d = _local(fresh_dir(spark, "landing"))
@@ -69,15 +73,25 @@ def test_current_shipments_with_restart(spark, odd_dir, landing_dir):
     arrivals = _arrivals(odd_dir, ["shipments"])
     table, ck = fresh_dir(spark, "current"), fresh_dir(spark, "ck")
     _land(landing_dir, arrivals, 0, 3)
-    current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck, n_buckets=4,
-                                   max_files_per_trigger=1)
+    current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck, max_files_per_trigger=1)
+    before = _files(table)
     _land(landing_dir, arrivals, 3, N_FILES)
-    current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck, n_buckets=4)
+    current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck)
+    assert before < _files(table)  # new rows only add files
     got = current_rows.read_current(spark, table, "shipments").toPandas()
     assert_same_rows(got, duck(current_rows.STREAM_DEDUPE_SHIPMENTS_SQL, odd_dir))
-    # the bucket count is fixed by the table, not by the restarted job
-    with pytest.raises(ValueError):
-        current_rows.keep_current_rows(spark, landing_dir, "shipments", table, ck, n_buckets=5)
+
+
+def test_a_replayed_micro_batch_replaces_itself(spark, small_dir):
+    table = fresh_dir(spark, "current")
+    rows = current_rows.current_rows_stream(Sources.read(spark, small_dir).shipments, "order_id", ["ship_date_day", "delivery_date_day"])
+    add = current_rows.add_survivors(table, "shipments", "order_id")
+    for batch in (0, 1, 1):
+        add(rows, batch)
+    stored = spark.read.parquet(f"{table}/shipments")
+    assert stored.count() == 2 * rows.count()
+    assert_same_rows(current_rows.read_current(spark, table, "shipments").toPandas(),
+                     duck(current_rows.STREAM_DEDUPE_SHIPMENTS_SQL, small_dir))
 
 
 def test_stream_dedupe_query(spark, small_dir):
