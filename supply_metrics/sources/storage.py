@@ -116,6 +116,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a single file, not a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return exists(spark, path) and at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile()
+
+
 @dataclass(frozen=True)
 class Merged:
     """What a merge rewrote: the partition values, those left with rows, and their new rows."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from supply_metrics import schemas
 from supply_metrics.functions.columns import nan_as_null
 from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.session import recommended_conf
+from supply_metrics.sources import storage
 from supply_metrics.sources.extracts import table_path
 
 
@@ -31,11 +30,6 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     return child
 
 
-def _is_single_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isfile(local)
-
-
 def extract_stream(spark: SparkSession, source_dir: str, name: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of ``<source_dir>/<name>.parquet`` as a stream of arriving files.
@@ -49,7 +43,7 @@ def extract_stream(spark: SparkSession, source_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(source_dir, name)
-    if _is_single_file(path):
+    if storage.is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
     return reader.parquet(path)
 

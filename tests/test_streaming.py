@@ -99,6 +99,12 @@ def test_stream_dedupe_query(spark, small_dir):
                        current_rows.STREAM_DEDUPE_SHIPMENTS_SQL, small_dir)
 
 
+def test_single_files_in_another_store_are_streamed(spark, small_dir):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.extracts.link./in", f"file://{small_dir}")
+    assert_matches_sql(current_rows.stream_dedupe_shipments(spark, "viewfs://extracts/in"),
+                       current_rows.STREAM_DEDUPE_SHIPMENTS_SQL, small_dir)
+
+
 def test_monthly_kpis_with_restart_and_late_rows(spark, odd_dir, landing_dir):
     names = list(kpi_by_month.STREAMS)
     arrivals = _arrivals(odd_dir, names)
