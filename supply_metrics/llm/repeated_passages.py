@@ -67,8 +67,12 @@ def pieces_of(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def cut(docs: DataFrame, length: int) -> DataFrame:
-    """The pieces of all texts: ``holder`` and ``content`` of the text, ``start``, ``size``, ``key`` and ``piece``, a hash of its bytes."""
-    names = ["holder", "content", "start", "size", "key", "piece"]
+    """The pieces of all texts: ``holder`` and ``content`` of the text, ``start``, ``size``, ``key`` and ``piece``, a hash of its bytes.
+
+    ``recurs`` says that a piece may hold one of its strings twice, as where bytes recur at
+    short intervals. Then the bytes that all its strings share also stand before their place.
+    """
+    names = ["holder", "content", "start", "size", "key", "piece", "recurs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
@@ -79,12 +83,14 @@ def cut(docs: DataFrame, length: int) -> DataFrame:
                 for starts, counts, keys in pieces_of(text, length):
                     sizes = counts + length - 1
                     hashes = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
-                    found.append((np.full(len(starts), row), starts.astype(np.int32), sizes.astype(np.int32), keys, np.array(hashes, np.uint64).view(np.int64)))
+                    recurs = [text.find(text[a + n - 1:a + length], a, a + length - 1) >= 0 for a, n in zip(starts.tolist(), counts.tolist())]
+                    found.append((np.full(len(starts), row), starts.astype(np.int32), sizes.astype(np.int32), keys, np.array(hashes, np.uint64).view(np.int64),
+                                  np.array(recurs)))
             if found:
                 owner, *columns = (pa.array(np.concatenate(c)) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays([batch["holder"].take(owner), batch["content"].take(owner), *columns], names)
 
-    return docs.mapInArrow(run, "holder long, content long, start int, size int, key long, piece long")
+    return docs.mapInArrow(run, "holder long, content long, start int, size int, key long, piece long, recurs boolean")
 
 
 def indexed_matches(pieces: DataFrame, length: int) -> DataFrame:
@@ -176,8 +182,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, most_pieces: int | None
     identity = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("holder"), F.xxhash64(text).alias("content")]
     texts = docs.select(*identity, text.cast("binary").alias("text")).where(F.octet_length("text") >= length)
     places = stored(cut(texts, length), "pieces")
-    pieces = stored(places.groupBy("key", "piece").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("holder", "content", "start", "size"))), "different-pieces")
-    keys = pieces.groupBy("key").agg(F.count("*").alias("different"), F.sum("copies").alias("n")).where("n > 1").select("key", "different")
+    pieces = stored(places.groupBy("key", "piece").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("holder", "content", "start", "size", "recurs"))), "different-pieces")
+    keys = pieces.groupBy("key").agg(F.count("*").alias("different"), F.sum("copies").alias("n"), F.max("recurs").alias("recurs")).where("n > 1 OR recurs").select("key", "different")
     wanted = pieces.join(stored(keys, "repeated-keys"), "key").groupBy("holder", "content").agg(
         F.collect_list(F.struct("key", "piece", "copies", "different", "start", "size")).alias("wanted"))
     found = stored(texts.join(wanted, ["holder", "content"]).select(F.explode(F.expr(

@@ -66,5 +66,15 @@ def test_equals_a_count_of_all_strings(spark, most_pieces):
     assert sorted((str(r.doc_id), r.text or "", r.content, [tuple(x) for x in r.repeats], bytes(r.left)) for r in got) == sorted(expected)
 
 
+def test_bytes_that_recur_at_short_intervals_are_found_in_a_single_text(spark):
+    random.seed(4)
+    noise = lambda n: "".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    texts = [noise(80) + noise(k) * (100 // k + 1) + noise(80) for k in range(5, 40)]
+    rows = find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 60).collect()
+    got = {r.doc_id: {p for x in r.repeats for p in range(x.start, x.end)} for r in rows}
+    assert got == {i: set(np.flatnonzero(gone).tolist()) for i, gone in enumerate(removed([t.encode() for t in texts], 60))}
+    assert all(got.values())
+
+
 def test_no_documents(spark):
     assert find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
