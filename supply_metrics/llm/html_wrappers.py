@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,6 @@ HELD_HOSTS = 5000
 #: with marked content, or into any.
 SECTIONS = {"body", "main", "article", "section", "div"}
 MOST_IF_MARKED, MOST = 0.5, 0.8
-#: Pairs of parts that are compared at most to align two elements in the best way.
-MOST_PAIRS = 1_000_000
 
 
 class Part:
@@ -91,44 +91,56 @@ def repeats_folded(parts: Iterable[Part]) -> list[Part]:
     return out
 
 
+def shared_names(a: list[str], b: list[str]) -> Callable[[int, int], int]:
+    """A function of i and j: how many names ``a[i:]`` and ``b[j:]`` share in order.
+
+    The counts for one i are a row of bits, from the end of ``b`` on, clear where a name adds to
+    the count. Of all rows only some are kept; those between are made again when the first is asked for.
+    """
+    places: dict[str, int] = {}
+    for k, name in enumerate(reversed(b)):
+        places[name] = places.get(name, 0) | 1 << k
+    every, step = (1 << len(b)) - 1, isqrt(len(a)) + 1
+
+    def rows(start: int, stop: int, row: int) -> Iterator[int]:
+        for i in range(stop - 1, start - 1, -1):
+            met = row & places.get(a[i], 0)
+            row = (row + met | row - met) & every
+            yield row
+
+    kept = {len(a): every} | {i: row for i, row in zip(range(len(a) - 1, -1, -1), rows(0, len(a), every)) if i % step == 0}
+
+    @lru_cache(2)
+    def between(start: int) -> list[int]:
+        stop = min(start + step, len(a))
+        return [kept[stop], *rows(start, stop, kept[stop])][::-1]
+
+    def shared(i: int, j: int) -> int:
+        left = len(b) - j
+        return left - (between(i - i % step)[i % step] & (1 << left) - 1).bit_count()
+
+    return shared
+
+
 def aligned(a: list[Part], b: list[Part]) -> list[Part]:
-    """Parts of both lists in order: matched ones merged, others optional."""
-    if [p.name for p in a] == [p.name for p in b]:
+    """Parts of both lists in order: as many as possible matched and merged, others optional."""
+    names = [p.name for p in a], [p.name for p in b]
+    if names[0] == names[1]:
         return [merged(x, y) for x, y in zip(a, b)]
-    if len(a) * len(b) > MOST_PAIRS:
-        return aligned_in_order(a, b)
-    common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            common[i][j] = common[i + 1][j + 1] + 1 if a[i].name == b[j].name else max(common[i + 1][j], common[i][j + 1])
+    shared = shared_names(*names)
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i].name == b[j].name:
             out.append(merged(a[i], b[j]))
             i, j = i + 1, j + 1
         else:
-            first = j == len(b) or i < len(a) and common[i + 1][j] >= common[i][j + 1]
+            first = j == len(b) or i < len(a) and shared(i + 1, j) >= shared(i, j + 1)
             p = a[i] if first else b[j]
             i, j = i + first, j + (not first)
             out.append(Part(p.name, p.parts, p.text, p.many, True, p.pages))
     return repeats_folded(out)
 
 
-def aligned_in_order(a: list[Part], b: list[Part]) -> list[Part]:
-    """The same for very long lists: each part of ``a`` meets the next one of its name in ``b``, if it is near."""
-    out, j = [], 0
-    optional = lambda p: Part(p.name, p.parts, p.text, p.many, True, p.pages)
-    for p in a:
-        k = next((k for k in range(j, min(j + 10, len(b))) if b[k].name == p.name), None)
-        if k is None:
-            out.append(optional(p))
-        else:
-            out.extend(map(optional, b[j:k]))
-            out.append(merged(p, b[k]))
-            j = k + 1
-    return repeats_folded([*out, *map(optional, b[j:])])
-
-
 def page_wrapper(blocks: list[Block]) -> Part:
     """The wrapper of a single page: all of its text is fixed, by hash."""
     texts = [xxh64_hexdigest(b.text) for b in blocks]

@@ -1,10 +1,11 @@
 """Page text and tool calls over small made-up rows."""
 
 import json
+import random
 import time
 
 from supply_metrics.llm.html_tree import page_blocks
-from supply_metrics.llm.html_wrappers import extract_text, infer_wrappers, main_text
+from supply_metrics.llm.html_wrappers import Part, aligned, extract_text, infer_wrappers, main_text, shared_names
 from supply_metrics.llm.tool_calls import call_depths, link_tool_calls
 
 
@@ -21,6 +22,25 @@ def test_template_text_is_told_apart(spark):
     assert got[4] == "Story 4\n\nPart 4.0 of the story.\n\nPart 4.1 of the story."
 
 
+def test_elements_of_any_length_are_aligned_in_the_best_way():
+    for repeats in (5, 2000):
+        common, extra = ["h2", "p"] * repeats, ["ul", "table"] * 10
+        parts = aligned([Part(n) for n in common], [Part(n) for n in extra + common])
+        assert [(p.name, p.maybe) for p in parts] == [(n, True) for n in extra] + [(n, False) for n in common]
+
+
+def test_shared_names_equal_a_table_of_all_pairs():
+    random.seed(5)
+    for _ in range(200):
+        a, b = (random.choices("abcd", k=random.randint(0, 20)) for _ in range(2))
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i in reversed(range(len(a))):
+            for j in reversed(range(len(b))):
+                table[i][j] = table[i + 1][j + 1] + 1 if a[i] == b[j] else max(table[i + 1][j], table[i][j + 1])
+        shared = shared_names(a, b)
+        assert [[shared(i, j) for j in range(len(b) + 1)] for i in range(len(a) + 1)] == table
+
+
 def test_template_decides_on_marked_pages(spark):
     """Headlines before the article and recurring text inside it stay; so do bodies beside article cards, but not the cards."""
     html = ("<main><h1>Headline {0}</h1><article><h5>Read by thousands</h5><p>Body {0}.</p><p>More {0}.</p></article></main>",
