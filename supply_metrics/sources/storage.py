@@ -122,6 +122,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder, in any store that Spark reads; 0 if nothing is there."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(at).getLength() if exists(spark, path) else 0
+
+
 @dataclass(frozen=True)
 class Merged:
     """What a merge rewrote: the partition values, those left with rows, and their new rows."""

@@ -72,7 +72,7 @@ def read_current(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 def stream_dedupe_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The current shipment row per order line, maintained from the shipment stream."""
     table_dir, ck = fresh_dir(spark, "current-rows"), fresh_dir(spark, "dedupe-checkpoint")
-    keep_current_rows(streaming_session(spark), raw_dir, "shipments", table_dir, ck)
+    keep_current_rows(streaming_session(spark, raw_dir, ["shipments"]), raw_dir, "shipments", table_dir, ck)
     return read_current(spark, table_dir, "shipments")
 
 

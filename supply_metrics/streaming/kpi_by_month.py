@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from supply_metrics import schemas
 from supply_metrics.functions.measures import ORDER_LINE, measures_by
 from supply_metrics.operators import conform, flags
+from supply_metrics.operators.skew import HotKeys
 from supply_metrics.operators.survivor import EXTRACTED_AT
 from supply_metrics.session import fresh_dir, shared_dir
 from supply_metrics.sources import storage
@@ -73,8 +74,9 @@ def lines_from_state(state: DataFrame, customers: DataFrame, batches: DataFrame,
     matched = present.select("order_id", *[
         F.col(f"{survivor}.{field}") for survivor in ("o", "s", "l")
         for field in state.schema[survivor].dataType.fieldNames() if field != EXTRACTED_AT])
-    valid = conform.validate_lines(matched, customers, batches, plants, products,
-                                   with_business_unit=True)
+    valid = conform.validate_lines(matched, customers, batches, plants, products, with_business_unit=True,
+                                   hot_customers=HotKeys.of(matched, "customer_id"),
+                                   hot_batches=HotKeys.of(matched, "batch_id"))
     return flags.flag_lines(valid)
 
 
@@ -125,6 +127,6 @@ def read_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_kpi_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly delivery measures maintained from the order, shipment and link streams."""
     table_dir, ck = fresh_dir(spark, "stream-kpis"), fresh_dir(spark, "stream-kpis-checkpoint")
-    stream = streaming_session(spark)
+    stream = streaming_session(spark, raw_dir, STREAMS)
     maintain_kpis_by_month(stream, raw_dir, Sources.read(stream, raw_dir), table_dir, ck)
     return read_kpis(spark, table_dir)

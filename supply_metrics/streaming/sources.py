@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,21 @@ from supply_metrics.sources import storage
 from supply_metrics.sources.extracts import table_path
 
 
-def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+#: Bytes of arrived files whose keys one state partition takes; a task sorts that many rows at once.
+STATE_BYTES = 16 << 20
+
+
+def streaming_session(spark: SparkSession, source_dir: str, names: Iterable[str]) -> SparkSession:
     """A child session (same cluster) whose shuffle partitions size a new stream's state.
 
     A stateful stream keeps the number of state partitions it started with for
     its whole life. Starting it from a child session sizes that number to the
-    cluster's parallelism (or ``state_partitions``) without changing the
-    caller's session settings. Its state lies on disk, not in the heap.
+    files that have arrived for the extracts ``names``, and at least to the cluster's
+    parallelism, without changing the caller's session settings. Its state lies on disk, not in the heap.
     """
     child = spark.newSession()
-    n = state_partitions or spark.sparkContext.defaultParallelism
+    size = sum(storage.size(spark, table_path(source_dir, name)) for name in names)
+    n = max(spark.sparkContext.defaultParallelism, -(-size // STATE_BYTES))
     child.conf.set("spark.sql.shuffle.partitions", str(n))
     for name, value in recommended_conf().items():
         if name.startswith("spark.sql.streaming.stateStore."):

@@ -13,7 +13,7 @@ from supply_metrics.operators.star import Star
 from supply_metrics.plans import kpis
 from supply_metrics.session import fresh_dir
 from supply_metrics.sources.extracts import Sources
-from supply_metrics.streaming import current_rows, kpi_by_month, landing
+from supply_metrics.streaming import current_rows, kpi_by_month, landing, sources
 from tests.conftest import assert_matches_sql, assert_same_rows, duck
 
 N_FILES = 4
@@ -53,6 +53,13 @@ def landing_dir(spark):
     return d
 
 
+def test_state_partitions_grow_with_the_arrived_files(spark, small_dir, monkeypatch):
+    partitions = lambda: int(sources.streaming_session(spark, small_dir, ["shipments"]).conf.get("spark.sql.shuffle.partitions"))
+    assert partitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sources, "STATE_BYTES", os.path.getsize(f"{small_dir}/shipments.parquet") // 1000)
+    assert partitions() >= 1000
+
+
 def test_landing_survives_restarts(spark, odd_dir, landing_dir):
     arrivals = _arrivals(odd_dir, list(schemas.EXTRACTS))
     bronze, ck = fresh_dir(spark, "bronze"), fresh_dir(spark, "ck")
