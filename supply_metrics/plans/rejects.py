@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supply_metrics.operators import conform
-from supply_metrics.operators.skew import salted_join
+from supply_metrics.operators.skew import HotKeys, salted_join
 from supply_metrics.operators.star import Star
 from supply_metrics.plans.star_sql import CONFORMED_STAR_CTES
-from supply_metrics.session import fresh_dir
+from supply_metrics.session import fresh_dir, stored
 from supply_metrics.sources import storage
 
 TABLE = "rejected_rows"
@@ -64,11 +64,18 @@ def rejected(star: Star) -> DataFrame:
     batches = conform.batch_survivors(s.batch_records).select("batch_id", "plant_id", "product_id")
     orders = conform.order_survivors(s.order_lines)
 
-    def with_meant(rows: DataFrame) -> DataFrame:
-        return (rows.join(meant_ids(rows, s.plants, "plant_id"), "plant_id", "left")
-                .join(meant_ids(rows, s.products, "product_id"), "product_id", "left"))
+    # A few plants and products hold all lines. Stored, their ids have a known size, so Spark can
+    # broadcast them instead of gathering the lines of each; large ones are split.
+    used = lambda key: s.order_lines.select(key).unionByName(s.batch_records.select(key))
+    meant = {key: stored(meant_ids(used(key), master, key), f"meant-{key}") for key, master in (("plant_id", s.plants), ("product_id", s.products))}
+    hot = {key: HotKeys.of(s.order_lines, key) for key in meant}
 
-    batches = with_meant(batches).selectExpr("*", f"NOT ({DOMAIN_SQL}) AS _batch_kept", f"{DOMAIN_MENDABLE_SQL} AS _batch_mendable")
+    def with_meant(rows: DataFrame, salt_from: str) -> DataFrame:
+        for key in meant:
+            rows = salted_join(rows, meant[key], key, "left", hot[key], salt_from)
+        return rows
+
+    batches = with_meant(batches, "batch_id").selectExpr("*", f"NOT ({DOMAIN_SQL}) AS _batch_kept", f"{DOMAIN_MENDABLE_SQL} AS _batch_mendable")
     ships = conform.shipment_survivors(s.shipments).selectExpr("order_id", "qty_shipped", "true AS _shipment")
     links = conform.link_survivors(s.order_batch_links).selectExpr("order_id", "batch_id", "true AS _link")
     lines = orders.join(ships, "order_id", "left").join(links, "order_id", "left")
@@ -76,8 +83,7 @@ def rejected(star: Star) -> DataFrame:
                         star.hot_customers, "order_id")
     lines = salted_join(lines, batches.select("batch_id", "_batch_kept", "_batch_mendable"), "batch_id", "left",
                         star.hot_batches, "order_id")
-    lines = (lines.join(meant_ids(s.order_lines, s.plants, "plant_id"), "plant_id", "left")
-             .join(meant_ids(s.order_lines, s.products, "product_id"), "product_id", "left"))
+    lines = with_meant(lines, "order_id")
     found = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in FAULTS.items())
     lines = (lines.withColumn("faults", F.expr(f"array_compact(array({found}))")).where("size(faults) > 0")
              .withColumns({"source": F.lit("order_line"), "id": F.col("order_id"), "mendable": F.expr(

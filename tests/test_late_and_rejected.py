@@ -92,6 +92,14 @@ def test_risk_without_history(spark, small_dir):
     assert rows and {r.late_risk for r in rows} == {0.5}
 
 
+def test_rejected_rows_are_found_without_gathering_a_plants_lines(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    plan = rejects.rejected(Star.read(session, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan
+    assert "hashpartitioning(plant_id" not in plan and "hashpartitioning(product_id" not in plan
+
+
 def test_meant_ids_are_unique_matches(spark):
     used = spark.createDataFrame([("A1",), (" a1",), ("b2",), ("B2 ",), ("c",), (None,), ("a1 ",)], "k string")
     master = spark.createDataFrame([("A1",), ("B2",), ("b2",)], "k string")
