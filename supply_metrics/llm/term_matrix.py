@@ -3,7 +3,8 @@
 Each shard holds the rows of some documents in compressed sparse row form:
 ``starts`` says where a document's entries begin, ``counts`` how often each word occurs,
 and ``terms`` where in the shard's ``numbers`` it stands, which number the words alike in
-the whole corpus.
+the whole corpus. A shard is a row, and Spark holds many rows at once, so shards are cut by
+the size of their texts.
 """
 
 from __future__ import annotations
@@ -13,15 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from supply_metrics.llm.storing import stored
-
-SHARD_DOCS = 1000
+SHARD_BYTES = 1 << 18
 #: Columns computed from the text of each document: name to Arrow type and function of the bytes.
 Facts = dict[str, tuple[pa.DataType, Callable[[bytes], object]]]
 
@@ -30,13 +30,21 @@ def lists(values: np.ndarray | pa.Array, sizes: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
 
+def cut(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Slices whose texts have about ``SHARD_BYTES``, but for a single longer one at the end."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    window = np.concatenate([[0], ends[:-1]]) // SHARD_BYTES
+    borders = [0, *(np.flatnonzero(np.diff(window)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(borders, borders[1:]) if b > a)
+
+
 def shards_of(docs: DataFrame, text: str, facts: Facts) -> DataFrame:
-    """One row for every ``SHARD_DOCS`` documents, with the ``words`` behind its ``numbers``."""
+    """One row for each slice of documents that :func:`cut` gives, with the ``words`` behind its ``numbers``."""
     others = [c for c in docs.columns if c != text]
     names = [*others, *facts]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(i, SHARD_DOCS) for batch in batches for i in range(0, batch.num_rows, SHARD_DOCS))
+        parts = (part for batch in batches for part in cut(batch, text))
         for number, batch in enumerate(parts):
             texts = [value.as_py() or b"" for value in batch.column(text)]
             place: dict[bytes, int] = {}
@@ -68,13 +76,14 @@ def term_matrix(docs: DataFrame, text: str = "text", facts: Facts | None = None)
     Words are maximal runs of other characters than ASCII white space, case kept, as
     UTF-8 bytes. ``docs`` holds the other columns of each document, in the order of
     ``starts``, which has one entry more than there are documents; ``facts`` adds columns
-    computed from its text. A NULL or empty text is a row without entries.
+    computed from its text. A NULL or empty text is a row without entries. Nothing is
+    stored: each use of the matrix or the dictionary reads the texts, shard by shard.
 
     A word's number is its 64-bit hash, so all tasks agree on it without a look-up. The
     dictionary is only computed where it is used. Should two words ever share a number, it
     shows both, and their entries in a document stay apart.
     """
-    matrix = stored(shards_of(docs.withColumn(text, F.col(text).cast("string").cast("binary")), text, facts or {}), "term-matrix")
+    matrix = shards_of(docs.withColumn(text, F.col(text).cast("string").cast("binary")), text, facts or {})
     dictionary = matrix.select(F.explode(F.arrays_zip("numbers", "words")).alias("w")).select(
         F.col("w.numbers").alias("number"), F.col("w.words").alias("word")).distinct()
     return matrix.drop("words"), dictionary
@@ -94,4 +103,4 @@ def row_totals(matrix: DataFrame) -> DataFrame:
                     [*docs.flatten(), pa.array(before[starts[1:]] - before[starts[:-1]]), pa.array(np.diff(starts))], [*doc.names, "n_words", "n_distinct"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in doc)
-    return matrix.mapInArrow(total, f"{fields}, n_words long, n_distinct long")
+    return matrix.select("docs", "starts", "counts").mapInArrow(total, f"{fields}, n_words long, n_distinct long")

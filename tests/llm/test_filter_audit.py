@@ -3,7 +3,7 @@
 from itertools import permutations
 
 from supply_metrics.llm.filter_audit import filter_interactions
-from supply_metrics.llm.term_matrix import row_totals, term_matrix
+from supply_metrics.llm.term_matrix import SHARD_BYTES, row_totals, term_matrix
 
 LONG = " ".join(f"word{i}" for i in range(250))
 TEXTS = [
@@ -76,3 +76,12 @@ def test_matrix_has_one_number_for_each_word(spark):
     assert sorted(got) == sorted((i or 0, count((t or "").encode().split())) for i, t, _ in TEXTS)
     assert {(r.name, r.n_words, r.n_distinct) for r in row_totals(matrix).collect()} == {
         (i, len((t or "").encode().split()), len(set((t or "").encode().split()))) for i, t, _ in TEXTS}
+
+
+def test_long_texts_lie_in_many_shards(spark):
+    # Made-up texts of 100 kB each: a shard is one row in memory, so its size may not depend on the number of documents.
+    docs = spark.range(40).selectExpr("id AS name", "repeat(concat('word', id, ' '), 100000 div length(concat('word', id, ' '))) AS text").coalesce(1)
+    matrix, _ = term_matrix(docs)
+    held = [r.n for r in matrix.selectExpr("size(docs) AS n").collect()]
+    assert sum(held) == 40 and max(held) <= SHARD_BYTES // 90_000 + 1
+    assert {(r.name, r.n_words, r.n_distinct) for r in row_totals(matrix).collect()} == {(i, 100_000 // len(f"word{i} "), 1) for i in range(40)}
