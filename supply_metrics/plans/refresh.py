@@ -133,7 +133,7 @@ def audited_refresh(spark: SparkSession, silver_dir: str, gold_dir: str,
     """
     table, copy_dir = FACTS["order_line"], fresh_dir(spark, "before-refresh")
     read = lambda layer: storage.read_stored(spark, layer, table, schemas.FACT_ORDER_LINE_GOLD)
-    storage.write_fact(read(gold_dir), copy_dir, table)
+    storage.write_fact(read(gold_dir), copy_dir, table, rebalance=False)
     refresh_months(spark, silver_dir, gold_dir, months)
     return partition_diff(storage.month_digest(read(copy_dir)), storage.month_digest(read(gold_dir)))
 
@@ -171,12 +171,14 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     is completed by running it again.
     """
     months: set[int | None] = set()
+    refreshed: set[int | None] = set()  # gold's months of lines, which have the new customers' units then
 
     def rewritten(fact: str) -> Callable[[storage.Merged], None]:
         def refresh(merged: storage.Merged) -> None:
             months.update(merged.values)
             if gold_dir:
                 refresh_months(spark, silver_dir, gold_dir, merged.values, [fact])
+                refreshed.update(merged.values if fact == "order_line" else [])
         return refresh
 
     shared_dir(spark)
@@ -214,16 +216,17 @@ def merge_late_rows(spark: SparkSession, extracts: dict[str, DataFrame], plants:
     _merge_fact(spark, silver_dir, "fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER,
                 "order_id", touched, fresh_lines, rewritten("order_line"))
     if gold_dir:
-        months.update(follow_dimensions(spark, silver_dir, gold_dir))
+        months.update(follow_dimensions(spark, silver_dir, gold_dir, refreshed))
     return sorted(months, key=lambda m: (m is None, m))
 
 
-def follow_dimensions(spark: SparkSession, silver_dir: str, gold_dir: str) -> list[int | None]:
+def follow_dimensions(spark: SparkSession, silver_dir: str, gold_dir: str, refreshed: Iterable[int | None] = ()) -> list[int | None]:
     """Bring gold's lines and dimensions in step with silver's dimensions; returns the months refreshed.
 
     Gold's customers still say which unit each line was given. Months with lines of
     customers whose unit differs now are refreshed first and the dimensions replaced
-    last, so a stopped run finds the same months again.
+    last, so a stopped run finds the same months again. Months of lines ``refreshed`` since
+    silver's customers were last written are in step already.
     """
     unit = lambda layer, name: storage.read_stored(spark, layer, "dim_customer", schemas.DIM_CUSTOMER).select(
         "customer_id", F.col("business_unit").alias(name))
@@ -232,7 +235,7 @@ def follow_dimensions(spark: SparkSession, silver_dir: str, gold_dir: str) -> li
     if not moved.isEmpty():
         lines = storage.read_stored(spark, silver_dir, "fact_order_line_silver", schemas.FACT_ORDER_LINE_SILVER)
         theirs = lines.select("customer_id", MONTH).distinct().join(moved, "customer_id", "left_semi")
-        months = [r[0] for r in theirs.select(MONTH).distinct().collect()]
+        months = [r[0] for r in theirs.select(MONTH).distinct().collect() if r[0] not in refreshed]
     refresh_months(spark, silver_dir, gold_dir, months, ["order_line"])
     pipeline.copy_dimensions(spark, silver_dir, gold_dir)
     return months
@@ -260,7 +263,7 @@ def _merged_layers(spark: SparkSession, raw_dir: str, since: datetime, before_di
     if before_dir:
         gold = pipeline.read_gold(spark, layers.gold)
         for name in FACTS.values():
-            storage.write_fact(gold[name], before_dir, name)
+            storage.write_fact(gold[name], before_dir, name, rebalance=False)
         pipeline.copy_dimensions(spark, layers.gold, before_dir)
     merge_late_rows(spark, src.extracts(), src.plants, src.products, layers.silver, since, gold_dir=layers.gold)
     return layers

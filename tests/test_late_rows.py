@@ -68,6 +68,22 @@ def test_gold_follows_a_customer_to_another_unit(spark, small_dir):
         assert "BU-NEW" in {r[0] for r in gold["dim_business_unit"].collect()}
 
 
+def test_a_month_is_refreshed_once_for_new_lines_and_new_units(spark, small_dir, monkeypatch):
+    layers, src = pipeline.build_layers(spark, small_dir), Sources.read(spark, small_dir)
+    line = pipeline.read_gold(spark, layers.gold)["fact_order_line_gold"].where("business_unit = 'BU-EMEA' and qty_ordered > 1").orderBy("order_id").first()
+    moved = src.customer_accounts.where(F.col("customer_id") == line.customer_id).limit(1).withColumns(
+        {"extracted_at": F.lit(LATE), "business_unit": F.lit("BU-NEW")})
+    again = refresh.conform.order_survivors(src.order_lines).where(F.col("order_id") == line.order_id).withColumns(
+        {"extracted_at": F.lit(LATE), "qty_ordered": F.col("qty_ordered") + 1})
+    src = src.replace(customer_accounts=src.customer_accounts.unionByName(moved), order_lines=src.order_lines.unionByName(again))
+    months, refreshing = [], refresh.refresh_months
+    monkeypatch.setattr(refresh, "refresh_months", lambda *a: months.extend(a[3]) or refreshing(*a))
+    merge(spark, layers, src)
+    assert line.month_index in months and len(months) == len(set(months))
+    stored = pipeline.read_gold(spark, layers.gold)["fact_order_line_gold"]
+    assert_same_rows(stored.orderBy("order_id").toPandas(), Star(src).gold_order_line.select(*stored.columns).orderBy("order_id").toPandas())
+
+
 def test_rows_without_an_order_day_can_be_merged(spark, tmp_path):
     schema = "k string, v long, month_index int"
     frame = lambda rows: spark.createDataFrame(rows, schema)
